@@ -1,0 +1,30 @@
+"""Append-only tables that remember what a job has already received.
+
+Their files are sorted by a `day` column. A batch concerns few days, so a filter on these lets Parquet's statistics
+skip nearly all of the history, however long it has grown, while a row of any age can still be found.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from thermoline.sources.store import TableStore
+
+
+def on_days_of(log: DataFrame, wanted: DataFrame, day: str = "day") -> DataFrame:
+    """The rows of `log` on the days that occur in `wanted`, null being a day too. The calendar bounds that list."""
+    numbers = [row[0] for row in wanted.select(F.unix_date(day)).distinct().collect()]
+    days = ", ".join(f"date_from_unix_date({number})" for number in numbers if number is not None)
+    return log.filter(f"{day} IN ({days or 'NULL'})" + (f" OR {day} IS NULL" if None in numbers else ""))
+
+
+def append_by_day(store: TableStore, name: str, rows: DataFrame, day: str = "day") -> DataFrame:
+    """Append `rows` to a log and return them as stored."""
+    return store.append(name, rows.sortWithinPartitions(day))
+
+
+def append_unseen(store: TableStore, name: str, rows: DataFrame, key: str, day: str = "day") -> DataFrame:
+    """Append one of each row whose `key` is not in the log yet, and return those. Rows that share a key are copies."""
+    unseen = rows.distinct()
+    if name in store:
+        unseen = unseen.join(on_days_of(store.read(name), rows, day), key, "left_anti").select(*rows.columns)
+    return append_by_day(store, name, unseen, day)
