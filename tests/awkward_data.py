@@ -11,6 +11,7 @@ from tests.support import at
 from thermoline.schemas import SCHEMAS
 
 ODD_TEXT = ["", " padded ", 'a "quoted", name', "two\nlines", "冷凍", "back\\slash"]
+_DAMAGED_FIELDS = ["", " 1", "1e3", "1.", "2024-02-30", "2024-03-10 24:00:00", "yes", 'a"b', '"a"b', "a,b", '"a,""b"']
 _SECONDS = [0, 0, 0, 0, 0, 0.000001, 5, 50, 60, 60.9, 61, 100, 300, 300.000001, 899.999999]
 _OFFSETS = [0, 0, 0, 0, 0.5, -0.5, 0.01, 1.5, 3, -3, 3.01, 6, -7, 120]
 
@@ -130,6 +131,5 @@ class _Maker:
         if self.random.random() < 0.3:
             fields = [f'"{field}"' for field in fields]
         if self.random.random() < 0.35:
-            damage = ["", " 1", "1e3", "1.", "2024-02-30", "2024-03-10 24:00:00", "yes", 'a"b', '"a"b', "a,b", '"a,""b"']
-            fields[self.random.randrange(len(fields))] = self.pick(damage)
+            fields[self.random.randrange(len(fields))] = self.pick(_DAMAGED_FIELDS)
         return ",".join(fields)

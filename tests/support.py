@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,33 @@ def at(minutes: float = 0, seconds: float = 0) -> datetime:
     return START + timedelta(minutes=minutes, seconds=seconds)
 
 
+def record(table: str, *values) -> dict:
+    """Values for the leading columns of a table."""
+    return dict(zip(SCHEMAS[table].names, values))
+
+
+def reading(key: str, leg: str, device: str, time: datetime | None, value: float | None = 5.0, unit="C") -> dict:
+    return record("sensor_readings", key, leg, device, time, time, value, unit)
+
+
+def leg(key: str, shipment: str = "S1") -> dict:
+    """An hour's leg of 100 km."""
+    return record("shipment_legs", key, shipment, 1, "D1", 100.0, at(0), at(60), True, False)
+
+
+def clean_tables() -> dict[str, list[dict]]:
+    """Tables that pass every check: one shipment, safe from 2 to 8 degrees, with one sound leg and one at risk."""
+    return {
+        "products": [record("products", "P1", "Curd", 2.0, 8.0)],
+        "carriers": [record("carriers", "C1", "Haulage", "diesel", 0.9)],
+        "routes": [record("routes", "R1", "A", "B", "truck", 200.0)],
+        "shipments": [record("shipments", "S1", "P1", "R1", "C1", START.date())],
+        "shipment_legs": [leg("L1"), leg("L2")],
+        "sensor_readings": [reading("M1", "L1", "D1", at(0)), reading("M2", "L2", "D1", at(0), 50.0, "F")],
+        "shipment_events": [record("shipment_events", "E1", "S1", "L1", "picked_up", at(0), at(1))],
+    }
+
+
 def arrow_table(table: str, records: Records) -> pa.Table:
     """Records as an input table. Columns that a record leaves out are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[table]))
@@ -85,6 +114,14 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     assert_same_rows(rows_of(result), sql_rows(source, sql))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 _HASHED_FEATURES = 2**14
 _ROWS_PER_TASK = 100_000
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 25
 
 
 def hash_features(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -50,6 +50,6 @@ def with_prediction(training: DataFrame, rows: DataFrame, name: str, penalty: fl
 
 
 def _labelled(training: DataFrame) -> tuple[DataFrame, Row]:
-    examples = training.filter("label IS NOT NULL").selectExpr(training.columns[0], "double(label) AS label", "features")
+    examples = training.selectExpr(training.columns[0], "double(label) AS label", "features").dropna(subset="label")
     summary = ("count(*) AS n", "nvl(sum(label), 0) AS total", "min(label) < max(label) AS varies")
     return examples, examples.selectExpr(*summary).first()

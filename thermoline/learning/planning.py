@@ -22,7 +22,7 @@ _TRANSPORT = ["route_id", "carrier_id", "mode", "fuel_type"]
 def learn_dispatch_risk(
     summary: DataFrame, products: DataFrame, routes: DataFrame, carriers: DataFrame, cutoff: date
 ) -> DataFrame:
-    """Learn from the verdicts on shipments before `cutoff`, and give each later one its probability of being at risk."""
+    """Learn from the verdicts on shipments before `cutoff`, and give each later one its probability of risk."""
     width = "safe_temp_max_c - safe_temp_min_c"
     shipments = materialize(
         _with_transport(summary, routes, carriers)

@@ -10,7 +10,7 @@ from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.scratch import materialize
 
 CLIP_DEVIATIONS = 3
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def offset_quartiles(offsets: DataFrame) -> DataFrame:
@@ -39,12 +39,11 @@ def robust_device_drift(offsets: DataFrame, rules: Rules = DEFAULT_RULES, max_pa
     The offsets are partitioned by device once. Each pass revisits only the devices that still have an outlier.
     """
     values = _known_offsets(offsets)
-    by_device = OrderedGroups.of(values.select("device_id", millionths("offset_c").alias("x")), "device_id", ["x"])
+    whole = values.select("device_id", millionths("offset_c").alias("x"))
     carried = ("device_id", "readings", "legs_observed")
     unsettled = _sizes(values).selectExpr(*carried, "double('-Infinity') AS low", "double('Infinity') AS high")
     settled = []
-    by_device.frame.persist()
-    try:
+    with OrderedGroups.of(whole, "device_id", ["x"]).cached() as by_device:
         for passes in range(max_passes + 1):
             remaining = by_device.join(unsettled).rows().filter("x BETWEEN low AND high")
             state = materialize(_with_clip_bounds(remaining.groupBy(*carried).agg(*_moments())))
@@ -53,8 +52,6 @@ def robust_device_drift(offsets: DataFrame, rules: Rules = DEFAULT_RULES, max_pa
             unsettled = state.filter(has_outlier).select(*carried, "low", "high")
             if unsettled.isEmpty():
                 break
-    finally:
-        by_device.frame.unpersist()
     is_biased = mean_reaches("total", "n", rules.drift_limit_c)
     return union_all(settled).select(
         *carried,
@@ -77,8 +74,6 @@ def cross_calibrate(measured: DataFrame, iterations: int = 10) -> DataFrame:
         .groupBy("device_id", "shipment_id")
         .agg(F.expr("avg(deviation_from_midpoint_c) AS observed"))
     )
-    by_shipment = OrderedGroups.of(observations, "shipment_id", ["device_id"])
-    by_device = OrderedGroups.of(observations, "device_id", ["shipment_id"])
     devices = observations.groupBy("device_id").agg(
         F.expr("count(*) AS shipments_observed"), F.expr("avg(observed) AS raw_offset_c")
     )
@@ -89,10 +84,14 @@ def cross_calibrate(measured: DataFrame, iterations: int = 10) -> DataFrame:
         return residuals.agg(F.expr("sum(observed - estimate) / (count(*) + 1) AS estimate"))
 
     biases = devices.selectExpr("device_id", "0D AS estimate")
-    for done in range(1, iterations + 1):
-        biases = explain_rest(by_shipment, explain_rest(by_device, biases, "shipment_id"), "device_id")
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            biases = materialize(biases)
+    with (
+        OrderedGroups.of(observations, "shipment_id", ["device_id"]).cached() as by_shipment,
+        OrderedGroups.of(observations, "device_id", ["shipment_id"]).cached() as by_device,
+    ):
+        for left in reversed(range(iterations)):
+            biases = explain_rest(by_shipment, explain_rest(by_device, biases, "shipment_id"), "device_id")
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+                biases = materialize(biases)
     return devices.join(biases.withColumnRenamed("estimate", "bias_c"), "device_id")
 
 

@@ -1,16 +1,14 @@
 """Running many data checks as one job."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.text import sql_string
-from thermoline.operators.relational import union_all
-
-Tables = Mapping[str, DataFrame]
+from thermoline.operators.relational import Tables, union_all
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoline.functions.temperature import from_fahrenheit
 from thermoline.functions.times import elapsed
+from thermoline.operators.cleaning import with_predecessor
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.schemas import UNKNOWN
@@ -37,9 +38,9 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
 
 def check_reading_spacing(timelines: OrderedGroups, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Readings that follow their predecessor, of the same leg and device, within the duplicate gap."""
-    paired = timelines.with_previous("reading_ts", "prev_reading_ts", within=["device_id"])
     return (
-        paired.rows()
+        with_predecessor(timelines, rules)
+        .rows()
         .filter(elapsed("1 SECOND", "prev_reading_ts", "reading_ts") <= rules.duplicate_gap_seconds)
         .select("leg_id", "device_id", "reading_ts", "prev_reading_ts")
     )

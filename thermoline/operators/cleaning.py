@@ -13,20 +13,28 @@ def leg_timelines(readings: DataFrame, sized_by: DataFrame | None = None) -> Ord
     return OrderedGroups.of(readings, "leg_id", ["reading_ts", "reading_id"], sized_by)
 
 
+def echo_reach(rules: Rules) -> str:
+    """The shortest gap between two readings that are not echoes, as a SQL interval."""
+    return f"INTERVAL {rules.duplicate_gap_seconds + 1} SECONDS"
+
+
+def with_predecessor(timelines: OrderedGroups, rules: Rules = DEFAULT_RULES) -> OrderedGroups:
+    """Add `prev_reading_ts`, of the same device on the same leg. Beyond the `echo_reach` it may be null."""
+    return timelines.with_previous("reading_ts", "prev_reading_ts", within=["device_id"], reach=echo_reach(rules))
+
+
 def mark_duplicates(timelines: OrderedGroups, rules: Rules = DEFAULT_RULES) -> OrderedGroups:
-    """Add `prev_reading_ts`, of the same device on the same leg, and `is_duplicate`.
+    """Add `is_duplicate`: whether a reading follows its predecessor, kept or not, within the gap in whole seconds.
 
-    A reading is a duplicate if it follows that predecessor, kept or not, within the gap in whole seconds. A chain of
-    echoes thus leaves only its first reading. Readings without a time are never duplicates.
+    A chain of echoes thus leaves only its first reading. Readings without a time are never duplicates.
     """
-    too_soon = f"reading_ts - prev_reading_ts < INTERVAL {rules.duplicate_gap_seconds + 1} SECONDS"
-    paired = timelines.with_previous("reading_ts", "prev_reading_ts", within=["device_id"])
-    return paired.with_columns(is_duplicate=F.expr(f"({too_soon}) IS TRUE"))
+    too_soon = F.expr(f"(reading_ts - prev_reading_ts < {echo_reach(rules)}) IS TRUE")
+    return with_predecessor(timelines, rules).with_columns(is_duplicate=too_soon).drop("prev_reading_ts")
 
 
 def drop_duplicates(timelines: OrderedGroups, rules: Rules = DEFAULT_RULES) -> OrderedGroups:
     """The timelines without the readings that `mark_duplicates` marks."""
-    return mark_duplicates(timelines, rules).filter("NOT is_duplicate").drop("prev_reading_ts", "is_duplicate")
+    return mark_duplicates(timelines, rules).filter("NOT is_duplicate").drop("is_duplicate")
 
 
 def dedup_readings(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -42,22 +42,35 @@ def drift_verdict(rules: Rules) -> dict[str, Column]:
     }
 
 
-def device_drift(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One verdict per device, from `offset_totals` per leg and device. Every reading weighs the same."""
-    return (
-        totals.filter("has_listed_product")
-        .groupBy("device_id")
-        .agg(
-            F.expr("count(*) AS legs_observed"),
-            F.expr("sum(offset_readings) AS offset_readings"),
-            F.expr("sum(offset_millionths) AS offset_millionths"),
-        )
-        .withColumns(drift_verdict(rules))
-        .drop("offset_readings", "offset_millionths")
+def offsets_per_leg(measured: DataFrame, *more: Column) -> DataFrame:
+    """One row per leg and device with its `readings`, `offset_totals` and any `more` aggregates."""
+    return measured.groupBy("leg_id", "device_id").agg(
+        F.expr("count(*) AS readings"),
+        F.expr("bool_or(has_listed_product) AS has_listed_product"),
+        *offset_totals(),
+        *more,
     )
 
 
+def judge_devices(per_leg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every device of `offsets_per_leg` with its totals and verdict. Only legs with a listed product are evidence."""
+    totals = per_leg.groupBy("device_id").agg(
+        F.expr("sum(readings) AS readings"),
+        F.expr("count_if(has_listed_product) AS legs_observed"),
+        F.expr("sum(offset_readings) FILTER (WHERE has_listed_product) AS offset_readings"),
+        F.expr("sum(offset_millionths) FILTER (WHERE has_listed_product) AS offset_millionths"),
+    )
+    return totals.withColumns(drift_verdict(rules))
+
+
+def device_drift(per_leg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The verdict on each device for which there is evidence. Every reading weighs the same, whatever its leg."""
+    assessed = judge_devices(per_leg, rules).filter("legs_observed > 0")
+    return assessed.select("device_id", "legs_observed", "avg_deviation_c", "is_drift_flagged")
+
+
 def flag_drifted(rows: DataFrame, drift: DataFrame) -> DataFrame:
     """Add the verdict on each row's device as `is_drift_flagged`, false where there is none. No row is removed."""
-    flagged = drift.filter("is_drift_flagged").select("device_id", "is_drift_flagged")
+    # As an expression the key hands no filter down to the readings, so both sides can share one shuffle of them.
+    flagged = drift.selectExpr("IF(is_drift_flagged, device_id, NULL) AS device_id", "is_drift_flagged")
     return lookup(rows, flagged, "device_id").selectExpr(*rows.columns, "is_drift_flagged IS TRUE AS is_drift_flagged")

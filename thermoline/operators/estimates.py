@@ -14,13 +14,14 @@ _DISTINCT_LOG2_ENTRIES = 14
 
 def approx_excursions_by_product(fact: DataFrame) -> DataFrame:
     """Median and 90th percentile of minutes out of range per product, with the exact count and maximum."""
-    spread = _quantiles(scored_minutes(fact), ["product_id"], "minutes_out_of_range", median_minutes=0.5, p90_minutes=0.9)
+    legs = scored_minutes(fact)
+    spread = _quantiles(legs, ["product_id"], "minutes_out_of_range", median_minutes=0.5, p90_minutes=0.9)
     return spread.withColumnsRenamed({"n_rows": "legs", "largest": "max_minutes"})
 
 
-def approx_temperature_quantiles(judged: DataFrame) -> DataFrame:
+def approx_temperature_quantiles(flagged: DataFrame) -> DataFrame:
     """The spread of trusted Celsius readings per product and carrier."""
-    trusted = judged.filter("NOT is_drift_flagged AND temperature_value IS NOT NULL")
+    trusted = flagged.filter("NOT is_drift_flagged AND temperature_value IS NOT NULL")
     spread = _quantiles(trusted, ["product_id", "carrier_id"], "temperature_value_c", p01_c=0.01, p50_c=0.5, p99_c=0.99)
     return spread.withColumnRenamed("n_rows", "readings").drop("largest")
 
@@ -31,7 +32,8 @@ def approx_ingest_lag(readings: DataFrame, events: DataFrame) -> DataFrame:
         readings.selectExpr("'sensor_readings' AS feed", "reading_ts AS happened_at", "ingested_at")
         .union(events.selectExpr("'shipment_events'", "event_ts", "ingested_at"))
         .dropna()
-        .withColumns({"ingest_date": F.to_date("ingested_at"), "lag": elapsed("1 SECOND", "happened_at", "ingested_at")})
+        .withColumn("ingest_date", F.to_date("ingested_at"))
+        .withColumn("lag", elapsed("1 SECOND", "happened_at", "ingested_at"))
     )
     spread = _quantiles(lags, ["feed", "ingest_date"], "lag", p50_seconds=0.5, p95_seconds=0.95, p99_seconds=0.99)
     return spread.withColumnRenamed("largest", "max_lag_seconds")

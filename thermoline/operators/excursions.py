@@ -3,24 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.operators.cleaning import normalize_units
+from thermoline.operators.cleaning import leg_timelines, normalize_units
 from thermoline.operators.drift import flag_drifted
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.scoring import EXPOSED_MINUTES, range_deviation
 from thermoline.rules import DEFAULT_RULES, Rules
+from thermoline.sources.scratch import materialize
 
-_IS_EXCURSION = "(deviation_c > 0 AND NOT is_drift_flagged) IS TRUE"
 
+def excursion_readings(intervals: OrderedGroups, drift: DataFrame) -> OrderedGroups:
+    """The timelines of the timed, trusted readings outside the safe range, each with its `place` among all readings.
 
-def excursion_episodes(judged: OrderedGroups) -> DataFrame:
-    """One row per run of consecutive trusted readings outside the safe range. Any other reading ends a run."""
-    # Readings of one run have the same number of interruptions before them.
-    numbered = (
-        judged.filter("reading_ts IS NOT NULL")
-        .with_running(interruptions=("sum", f"IF({_IS_EXCURSION}, 0, 1)"))
-        .filter(_IS_EXCURSION)
-        .with_previous("interruptions", "prev_interruptions")
-        .with_running(episode_no=("sum", "IF(interruptions = prev_interruptions, 0, 1)"))
+    These are few, so they are picked out before the drift verdicts are looked up.
+    """
+    placed = intervals.filter("reading_ts IS NOT NULL").with_running(place=("sum", "1")).rows()
+    outside = placed.filter("deviation_c > 0").selectExpr(
+        "leg_id",
+        "shipment_id",
+        "product_id",
+        "device_id",
+        "reading_id",
+        "reading_ts",
+        "place",
+        "deviation_c",
+        f"nvl({EXPOSED_MINUTES}, 0) AS minutes",
+    )
+    return leg_timelines(materialize(flag_drifted(outside, drift).filter("NOT is_drift_flagged")))
+
+
+def excursion_episodes(excursions: OrderedGroups) -> DataFrame:
+    """One row per run of consecutive `excursion_readings`. Any other reading ends a run; a gap in time does not."""
+    numbered = excursions.with_previous("place", "prev_place").with_running(
+        episode_no=("sum", "IF(place = prev_place + 1, 0, 1)")
     )
     return (
         numbered.rows()
@@ -29,20 +43,19 @@ def excursion_episodes(judged: OrderedGroups) -> DataFrame:
             F.expr("min(reading_ts) AS start_ts"),
             F.expr("max(reading_ts) AS last_reading_ts"),
             F.expr("count(*) AS readings"),
-            F.expr(f"sum(nvl({EXPOSED_MINUTES}, 0)) AS minutes"),
+            F.expr("sum(minutes) AS minutes"),
             F.expr("max(deviation_c) AS peak_deviation_c"),
         )
     )
 
 
-def spoilage_alerts(judged: OrderedGroups, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each leg at risk, the reading whose minutes took its time out of range past the threshold."""
+def spoilage_alerts(excursions: OrderedGroups, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each leg at risk, the one of its `excursion_readings` that took its time out of range past the threshold."""
     limit = rules.risk_threshold_minutes
     return (
-        judged.filter(_IS_EXCURSION)
-        .with_running(minutes_at_trigger=("sum", EXPOSED_MINUTES))
+        excursions.with_running(minutes_at_trigger=("sum", "minutes"))
         .rows()
-        .filter(f"minutes_at_trigger > {limit} AND minutes_at_trigger - {EXPOSED_MINUTES} <= {limit}")
+        .filter(f"minutes_at_trigger > {limit} AND minutes_at_trigger - minutes <= {limit}")
         .selectExpr(
             "leg_id",
             "shipment_id",

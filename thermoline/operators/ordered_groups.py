@@ -1,39 +1,28 @@
 """Ordered window functions that stay parallel when one group holds a large share of all rows.
 
-A window sorts each group in one task, and salting would break the order. So a sample first looks for hot groups:
+A window sorts each group in one task, and salting would break the order. So the plan depends on `HotGroups`:
 
 * Usually there are none. The rows are then shuffled once, and any number of windows and joins on the key reuse that.
-* Otherwise Spark's range partitioner cuts the hot groups into consecutive slices. Windows run per slice, and what a
-  slice needs from its neighbours (their last value, first value or running total) is carried over through a table
-  with one row per slice.
+* Otherwise the hot groups are cut into consecutive slices. Windows run per slice, and what a slice needs from its
+  neighbours (their last value, first value or running total) is carried over through a table with a row per slice.
 
-The sample only chooses the plan. Both plans return the same rows.
+Both plans return the same rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from thermoline.operators.hot_groups import SLICE, HotGroups
 from thermoline.operators.relational import matching
 from thermoline.sources.scratch import materialize
 
-# A group is hot when it exceeds both this many rows and this share of all rows (by default one task's fair share).
-HOT_ROWS_SETTING = "spark.thermoline.hotGroup.minRows"
-HOT_SHARE_SETTING = "spark.thermoline.hotGroup.minShare"
-_DEFAULT_HOT_ROWS = 100_000
-_SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP = 200
-_SLICES_PER_TASK = 4
-
-_SLICE = "_slice"
-_UNSLICED = -1
-
-# How a running aggregate of the earlier slices combines with the one inside a slice. Either may be null.
+# How a running aggregate inside a slice combines with that of the earlier slices. Either may be null.
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
     "min": "least({0}, {1})",
@@ -41,35 +30,6 @@ _COMBINE = {
 }
 
 
-def find_hot_groups(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The keys that are too large for one task, each with the number of slices that it should be cut into.
-
-    Fewer than 1 / share groups can exceed a given share of the rows, which bounds what is collected.
-    """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-    min_share = float(settings.get(HOT_SHARE_SETTING, None) or 1 / int(settings.get("spark.sql.shuffle.partitions")))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP / min_rows)
-    largest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg(F.expr("count(*) AS _size"), F.expr("grouping_id() = 1 AS _is_total"))
-        .filter(f"_size > {min_rows * fraction}")
-        .orderBy(F.desc("_size"))
-        .limit(math.ceil(1 / min_share) + 1)
-        .collect()
-    )
-    if not largest:
-        return {}
-    task_size = max(min_rows * fraction, largest[0]["_size"] * min_share)
-    return {
-        value: math.ceil(_SLICES_PER_TASK * size / task_size)
-        for value, size, is_total in largest
-        if size > task_size and not is_total
-    }
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `key`, null being a key too, and sorted ascending by `order` with nulls first.
@@ -80,33 +40,34 @@ class OrderedGroups:
     frame: DataFrame
     key: str
     order: tuple[str, ...]
-    slices: DataFrame | None = None
+    hot: HotGroups | None = None
+    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], sized_by: DataFrame | None = None) -> OrderedGroups:
-        """Distribute `rows` by group.
+        """Group and order `rows`.
 
         Looking for hot groups reads the key column once. If `rows` is costly to compute, pass as `sized_by` a cheap
         frame in which the same groups are at least as large.
         """
-        hot = find_hot_groups(rows if sized_by is None else sized_by, key)
-        if not hot:
-            return cls(rows.repartition(key), key, tuple(order))
-        is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(list(hot.keys() - {None})))
-        # The partition of origin spreads exact copies, which no column tells apart. Range bounds come from a random
-        # sample, so the slices are stored: every later step has to see the same ones.
-        sliced = materialize(
-            rows.filter(is_hot)
-            .withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(sum(hot.values()), key, *order, "_origin")
-            .drop("_origin")
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        frame = rows.filter(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED)).unionByName(sliced)
-        return cls(frame.repartition(key, _SLICE), key, tuple(order), sliced.select(key, _SLICE).distinct())
+        hot = HotGroups.find(rows if sized_by is None else sized_by, key)
+        return cls(hot.with_slice(rows, order) if hot else rows, key, tuple(order), hot)
 
     def rows(self) -> DataFrame:
-        return self.frame if self.slices is None else self.frame.drop(_SLICE)
+        return self.frame.drop(SLICE) if self.hot else self.frame
+
+    def spread(self) -> OrderedGroups:
+        """Shuffle the rows by group, or slice, unless that has been done. Windows and joins begin with this."""
+        return self if self.is_spread else replace(self, frame=self.frame.repartition(*self._partition), is_spread=True)
+
+    @contextmanager
+    def cached(self) -> Iterator[OrderedGroups]:
+        """The rows, spread and held by the executors for a loop of joins. Lost partitions are computed again."""
+        held = self.spread().transform(lambda rows: rows.sortWithinPartitions(*self._partition).persist())
+        try:
+            yield held
+        finally:
+            held.frame.unpersist()
 
     def transform(self, step: Callable[..., DataFrame], *arguments) -> OrderedGroups:
         """Apply a step that adds columns or removes rows, and leaves the existing columns as they are."""
@@ -122,70 +83,76 @@ class OrderedGroups:
         return replace(self, frame=self.frame.drop(*columns))
 
     def join(self, table: DataFrame, how: str = "inner") -> OrderedGroups:
-        """Attach a table with one row per key without moving the rows; a hot key's row goes to each of its slices."""
-        if self.slices is not None:
-            # The number of slices is bounded by the number of tasks, whatever the size of the data.
-            table = table.join(F.broadcast(self.slices), self.key, "left").fillna({_SLICE: _UNSLICED})
-        return replace(self, frame=self.frame.join(table, self._partition, how))
-
-    def with_previous(self, column: str, name: str, within: Sequence[str] = ()) -> OrderedGroups:
-        """Add the preceding row's `column` as `name`."""
+        """Attach a table with one row per key, without moving the rows again."""
+        table = self.hot.for_every_slice(table) if self.hot else table
+        # The rows are partitioned by the key and mostly sorted by it, so merging is cheapest at any size.
+        return self.spread().transform(lambda rows: rows.join(table.hint("merge"), self._partition, how))
+
+    def with_previous(
+        self, column: str, name: str, within: Sequence[str] = (), reach: str | None = None
+    ) -> OrderedGroups:
+        """Add the preceding row's `column` as `name`.
+
+        If `column` leads the order, `reach` may give a distance from which on the value is of no interest and can be
+        left null. Few values then have to cross from one slice to the next.
+        """
         last = f"max({column})" if column == self.order[0] else f"max_by({column}, {self._position})"
-        return self._with_neighbour(column, name, within, F.lag, last)
+        needed = f"_lowest - _carried < {reach}" if reach else "true"
+        return self._with_neighbour(column, name, within, F.lag, last, needed)
 
     def with_next(self, column: str, name: str, within: Sequence[str] = ()) -> OrderedGroups:
         """Add the following row's `column` as `name`."""
         smallest = f"IF(count({column}) = count(*), min({column}), NULL)"
         first = smallest if column == self.order[0] else f"min_by({column}, {self._position})"
-        return self._with_neighbour(column, name, within, F.lead, first)
+        return self._with_neighbour(column, name, within, F.lead, first, "true")
 
     def with_running(
         self, within: Sequence[str] = (), include_current: bool = True, **totals: tuple[str, str]
     ) -> OrderedGroups:
         """Add running aggregates, each given as `name=(function, expression)` with 'sum', 'min' or 'max'."""
         so_far = self._window(within).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-        aggregates = {name: F.expr(f"{function}({value})") for name, (function, value) in totals.items()}
-        frame = self.frame.withColumns({name: total.over(so_far) for name, total in aggregates.items()})
-        if self.slices is not None:
-            earlier = self._across_slices(within).rowsBetween(Window.unboundedPreceding, -1)
-            carried = {name: F.expr(f"{function}({name})").over(earlier) for name, (function, _) in totals.items()}
-            combined = {
-                name: F.expr(_COMBINE[function].format(name, f"_carried.{name}"))
-                for name, (function, _) in totals.items()
-            }
-            frame = self._join_carried(frame, within, aggregates, carried).withColumns(combined).drop("_carried")
-        return replace(self, frame=frame)
+        aggregates = {name: f"{function}({value})" for name, (function, value) in totals.items()}
+        running = self.spread().with_columns(**{name: F.expr(total).over(so_far) for name, total in aggregates.items()})
+        if not self.hot:
+            return running
+        functions = {name: function for name, (function, _) in totals.items()}
+        earlier = self._across_slices(within).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(*(F.expr(f"{how}({name})").over(earlier).alias(name) for name, how in functions.items()))
+        combined = {name: F.expr(_COMBINE[how].format(name, f"_carried.{name}")) for name, how in functions.items()}
+        carried = self._per_slice(within, aggregates).withColumn("_carried", before)
+        return running._join_carried(carried, within).with_columns(**combined).drop("_carried")
 
     def _with_neighbour(
-        self, column: str, name: str, within: Sequence[str], shift: Callable[..., Column], edge: str
+        self, column: str, name: str, within: Sequence[str], shift: Callable[..., Column], edge: str, needed: str
     ) -> OrderedGroups:
-        """`edge` aggregates a slice to the value that the adjoining slice sees."""
+        """`edge` aggregates a slice to the value that the adjoining one sees, which is carried where `needed`."""
         window = self._window(within)
-        if self.slices is None:
-            return self.with_columns(**{name: shift(column).over(window)})
-        # The struct tells a neighbour whose value is null from no neighbour in this slice.
-        frame = self.frame.withColumn("_near", shift(F.struct(column)).over(window))
-        carried = {name: shift(name).over(self._across_slices(within))}
-        frame = self._join_carried(frame, within, {name: F.expr(edge)}, carried)
-        frame = frame.withColumn(name, F.expr(f"IF(_near IS NULL, _carried.{name}, _near.{column})"))
-        return replace(self, frame=frame.drop("_near", "_carried"))
-
-    def _join_carried(
-        self, frame: DataFrame, within: Sequence[str], per_slice: Mapping[str, Column], carried: Mapping[str, Column]
-    ) -> DataFrame:
-        """Aggregate each slice, evaluate `carried` over these aggregates, and attach that as the struct `_carried`."""
-        at = [*self._partition, *within]
-        table = (
-            self.frame.filter(f"{_SLICE} <> {_UNSLICED}")
-            .groupBy(*at)
-            .agg(*(value.alias(name) for name, value in per_slice.items()))
-            .select(*at, F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried"))
+        if not self.hot:
+            return self.spread().with_columns(**{name: shift(column).over(window)})
+        carried = (
+            self._per_slice(within, {"_edge": edge, "_lowest": f"min({column})"})
+            .withColumn("_carried", shift("_edge").over(self._across_slices(within)))
+            .filter(needed)
         )
-        return matching(frame, materialize(table), at, "left")
+        return (
+            self.spread()
+            .with_columns(_near=shift(column).over(window), _has_near=shift(SLICE).over(window))
+            ._join_carried(carried, within)
+            .with_columns(**{name: F.expr("nvl2(_has_near, _near, _carried)")})
+            .drop("_near", "_has_near", "_carried")
+        )
+
+    def _per_slice(self, within: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+        slices = self.frame.filter(self.hot.is_hot).groupBy(*self._partition, *within)
+        return slices.agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
+
+    def _join_carried(self, carried: DataFrame, within: Sequence[str]) -> OrderedGroups:
+        at = [*self._partition, *within]
+        return self.transform(matching, materialize(carried.select(*at, "_carried")), at, "left")
 
     @property
     def _partition(self) -> list[str]:
-        return [self.key] if self.slices is None else [self.key, _SLICE]
+        return [self.key, SLICE] if self.hot else [self.key]
 
     @property
     def _position(self) -> str:
@@ -195,4 +162,4 @@ class OrderedGroups:
         return Window.partitionBy(*self._partition, *within).orderBy(*self.order)
 
     def _across_slices(self, within: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(self.key, *within).orderBy(_SLICE)
+        return Window.partitionBy(self.key, *within).orderBy(SLICE)

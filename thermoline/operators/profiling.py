@@ -1,18 +1,16 @@
 """Measuring how much of each kind of defect the raw data holds."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.times import elapsed
 from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.relational import union_all
+from thermoline.operators.relational import Tables, union_all
 
 READING_CADENCE_MINUTES = 15
 
 
-def profile_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
+def profile_volumes(tables: Tables) -> DataFrame:
     """`table_name, n_rows, n_columns` of each table, counted in one job."""
     tagged = union_all(rows.selectExpr(f"{no} AS table_no") for no, rows in enumerate(tables.values()))
     counts = tagged.selectExpr(*(f"count_if(table_no = {no}) AS rows_{no}" for no in range(len(tables))))
@@ -30,7 +28,9 @@ def profile_missing_refs(shipments: DataFrame) -> DataFrame:
     )
 
 
-def profile_dropouts(deduped: OrderedGroups, legs: DataFrame, cadence_minutes: int = READING_CADENCE_MINUTES) -> DataFrame:
+def profile_dropouts(
+    deduped: OrderedGroups, legs: DataFrame, cadence_minutes: int = READING_CADENCE_MINUTES
+) -> DataFrame:
     """Per leg: the readings expected at the cadence, those observed, the shortfall and the longest silence."""
     observed = (
         deduped.with_previous("reading_ts", "prev_reading_ts")
@@ -65,15 +65,14 @@ def profile_duplicates(marked: DataFrame) -> DataFrame:
     )
 
 
-def profile_drift(drift: DataFrame, flagged: DataFrame) -> DataFrame:
-    """One row: devices assessed and flagged, and all readings against those of flagged devices."""
-    devices = drift.selectExpr("true AS is_device", "is_drift_flagged")
-    readings = flagged.selectExpr("false AS is_device", "is_drift_flagged")
-    return devices.union(readings).selectExpr(
-        "count_if(is_device) AS devices_assessed",
-        "count_if(is_device AND is_drift_flagged) AS devices_flagged",
-        "count_if(NOT is_device) AS readings",
-        "count_if(NOT is_device AND is_drift_flagged) AS flagged_readings",
+def profile_drift(devices: DataFrame) -> DataFrame:
+    """One row from `judge_devices`: devices assessed and flagged, and all readings against those of flagged devices."""
+    return devices.selectExpr(
+        "count_if(legs_observed > 0) AS devices_assessed",
+        "count_if(is_drift_flagged) AS devices_flagged",
+        "nvl(sum(readings), 0) AS readings",
+        # Readings without a device id are assessed together, but that verdict is held against none of them.
+        "nvl(sum(IF(is_drift_flagged AND device_id IS NOT NULL, readings, 0)), 0) AS flagged_readings",
     )
 
 

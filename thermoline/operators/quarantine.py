@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from thermoline.operators.check_suite import Check, Tables
+from thermoline.operators.check_suite import Check
 from thermoline.operators.ordered_groups import OrderedGroups
+from thermoline.operators.relational import Tables
 
 
 def with_quarantine_reason(rows: DataFrame, checks: Sequence[Check], kept_parents: Tables) -> DataFrame:

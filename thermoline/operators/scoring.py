@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from thermoline.functions.temperature import distance_outside
 from thermoline.functions.times import elapsed
 from thermoline.operators.cleaning import normalize_units
-from thermoline.operators.drift import flag_drifted, offset_totals, with_midpoint_offset
+from thermoline.operators.drift import flag_drifted, offsets_per_leg, with_midpoint_offset
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.schemas import UNKNOWN
@@ -71,15 +71,6 @@ def leg_ranges(legs: DataFrame, shipments: DataFrame, products: DataFrame) -> Da
     )
 
 
-def reading_intervals(timelines: OrderedGroups, legs: DataFrame) -> OrderedGroups:
-    """Attach `legs` and add the whole minutes until the leg's next reading, of any device, or until its end.
-
-    Readings of other legs drop out. The interval is negative for a last reading taken after the leg's end.
-    """
-    timed = timelines.with_next("reading_ts", "next_reading_ts").join(legs)
-    return timed.with_columns(**{INTERVAL: elapsed("1 MINUTE", "reading_ts", "coalesce(next_reading_ts, leg_end_ts)")})
-
-
 def range_deviation(readings: DataFrame) -> DataFrame:
     """Add `deviation_c`, the distance outside the safe range, to Celsius readings that carry that range."""
     return readings.withColumn(
@@ -87,20 +78,25 @@ def range_deviation(readings: DataFrame) -> DataFrame:
     )
 
 
-def measure_readings(deduped: OrderedGroups, ranges: DataFrame) -> OrderedGroups:
-    """Deduplicated timelines with their `leg_ranges`, Celsius value, interval, deviation and midpoint offset."""
-    timed = reading_intervals(deduped, ranges)
-    return timed.transform(normalize_units).transform(range_deviation).transform(with_midpoint_offset)
+def measure_readings(deduped: OrderedGroups, ranges: DataFrame, how: str = "inner") -> OrderedGroups:
+    """Join readings to `leg_ranges`, and add their Celsius value, deviation and midpoint offset."""
+    ranged = deduped.join(ranges, how)
+    return ranged.transform(normalize_units).transform(range_deviation).transform(with_midpoint_offset)
+
+
+def reading_intervals(deduped: OrderedGroups, ranges: DataFrame) -> OrderedGroups:
+    """`measure_readings`, with the whole minutes until the leg's next reading, of any device, or until its end.
+
+    The interval is negative for a last reading taken after the leg's end.
+    """
+    measured = measure_readings(deduped.with_next("reading_ts", "next_ts"), ranges)
+    return measured.with_columns(**{INTERVAL: elapsed("1 MINUTE", "reading_ts", "nvl(next_ts, leg_end_ts)")})
 
 
-def device_leg_totals(measured: DataFrame) -> DataFrame:
-    """Reduce measured readings to one row per leg and device."""
-    return measured.groupBy("leg_id", "device_id").agg(
-        F.expr("count(*) AS readings"),
-        F.expr(f"sum({EXPOSED_MINUTES}) AS exposed_minutes"),
-        F.expr("max(deviation_c) AS peak_deviation_c"),
-        F.expr("bool_or(has_listed_product) AS has_listed_product"),
-        *offset_totals(),
+def device_leg_totals(intervals: DataFrame) -> DataFrame:
+    """Reduce `reading_intervals` to one row per leg and device, with all that drift and score depend on."""
+    return offsets_per_leg(
+        intervals, F.expr(f"sum({EXPOSED_MINUTES}) AS exposed_minutes"), F.expr("max(deviation_c) AS peak_deviation_c")
     )
 
 

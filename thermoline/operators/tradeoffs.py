@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from thermoline.functions.times import elapsed
 from thermoline.functions.verdicts import VERDICT_COUNTS, risk_rate, sums, verdict_counts
-from thermoline.operators.relational import union_all
 from thermoline.operators.reports import route_carrier_rates
-from thermoline.sources.scratch import materialize
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
-_HOPS_PER_CHECKPOINT = 4
 
 
 def route_tradeoff(fact: DataFrame, routes: DataFrame) -> DataFrame:
@@ -93,65 +90,7 @@ def lane_tradeoff_frontier(fact: DataFrame, routes: DataFrame, carriers: DataFra
     )
 
 
-def route_links(tradeoff: DataFrame, routes: DataFrame) -> DataFrame:
-    """The routes with known places, risk and emissions, as chains of one hop. Points are at-risk legs per thousand."""
-    return (
-        tradeoff.join(routes, "route_id")
-        .dropna(subset=["origin", "destination", "risk_rate", "emissions_kg_per_shipment"])
-        .selectExpr(
-            "origin",
-            "destination",
-            "(1000 * at_risk_legs) div (legs - unscoreable_legs) AS risk_points",
-            "1L AS hops",
-            "emissions_kg_per_shipment AS emissions_kg",
-            "route_id AS route_chain",
-        )
-    )
-
-
-def safest_route_chains(links: DataFrame) -> DataFrame:
-    """The best chain of `route_links` between any two places: fewest points, then hops, then least emissions.
-
-    Every part of a best chain is itself a best chain. So only the longest ones found so far are extended, and the
-    search ends when none of that length is best.
-    """
-    best = links = materialize(_best_per_pair(links))
-    length = 1
-    while not (frontier := best.filter(f"hops = {length}")).isEmpty():
-        candidates = [best]
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            frontier = _best_per_pair(_extended(frontier, links))
-            candidates.append(frontier)
-        best = materialize(_best_per_pair(union_all(candidates)))
-        length += _HOPS_PER_CHECKPOINT
-    return best
-
-
 def _options(pairs: DataFrame, routes: DataFrame, carriers: DataFrame) -> DataFrame:
     """The rated pairs of a listed route and a listed carrier. The master data bounds their number."""
     factors = carriers.selectExpr("carrier_id", "emissions_factor_kg_co2_per_km AS kg_per_km")
     return pairs.filter("risk_rate IS NOT NULL").join(routes, "route_id").join(factors, "carrier_id")
-
-
-def _extended(chains: DataFrame, links: DataFrame) -> DataFrame:
-    return (
-        chains.alias("chain")
-        .join(links.alias("link"), F.expr("chain.destination = link.origin"))
-        .selectExpr(
-            "chain.origin",
-            "link.destination",
-            "chain.risk_points + link.risk_points AS risk_points",
-            "chain.hops + link.hops AS hops",
-            "chain.emissions_kg + link.emissions_kg AS emissions_kg",
-            "chain.route_chain || '>' || link.route_chain AS route_chain",
-        )
-    )
-
-
-def _best_per_pair(chains: DataFrame) -> DataFrame:
-    return (
-        chains.filter("origin <> destination")
-        .groupBy("origin", "destination")
-        .agg(F.expr("min(struct(risk_points, hops, emissions_kg, route_chain)) AS best"))
-        .selectExpr("origin", "destination", "best.*")
-    )

@@ -1,11 +1,12 @@
 """Comparing the star schema with the raw tables and with the known cooling failures."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.operators.profiling import profile_volumes
+from thermoline.operators.relational import Tables
 
 SWEEP_THRESHOLDS = (0, 15, 30, 45, 60, 90, 120, 240)
 
@@ -55,7 +56,7 @@ def risk_threshold_sweep(fact: DataFrame, thresholds: Sequence[int] = SWEEP_THRE
     )
 
 
-def reconcile_star(raw: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_star(raw: Tables, gold: Tables) -> DataFrame:
     """Five counts of the star schema beside what the raw tables lead one to expect."""
     counted = {
         **{name: raw[name] for name in ("shipment_legs", "products", "routes", "carriers")},

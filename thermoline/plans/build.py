@@ -1,15 +1,13 @@
 """Building, checking and publishing the star schema."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.operators.check_suite import Tables
 from thermoline.operators.profiling import profile_volumes
-from thermoline.operators.relational import literal_rows
+from thermoline.operators.relational import Tables, literal_rows
 from thermoline.plans.models import LAYERS, Models
 from thermoline.plans.quality import quality_report
 from thermoline.rules import DEFAULT_RULES, Rules
@@ -54,7 +52,7 @@ class Outcome:
     failed_checks: int
 
 
-def publish_views(models: Mapping[str, DataFrame], layer: str, target: Target = Target()) -> None:
+def publish_views(models: Tables, layer: str, target: Target = Target()) -> None:
     """Make a layer's models readable by name in the session's SQL, without storing them."""
     for name, rows in models.items():
         rows.createOrReplaceTempView(target.sql_name(layer, name))
@@ -145,7 +143,8 @@ def publish_if_clean(spark: SparkSession, source: str, destination: str, rules:
     report = literal_rows(
         spark,
         [(attempt, model, rows, failed_checks, not failed_checks, live.get(model)) for model, rows in built.items()],
-        "attempt bigint, model string, candidate_rows bigint, failed_checks bigint, published boolean, live_rows bigint",
+        "attempt bigint, model string, candidate_rows bigint, failed_checks bigint, published boolean, "
+        "live_rows bigint",
     )
     return Outcome(report, failed_checks)
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.operators.check_suite import Tables
 from thermoline.operators.profiling import profile_volumes
+from thermoline.operators.relational import Tables
 from thermoline.operators.reports import new_risk_flags
 from thermoline.plans.build import CHECK_RESULTS, rebuild
 from thermoline.plans.landing import copy_missing_tables, merge_batch, unloaded_lines
@@ -75,4 +75,5 @@ def _counts(state: Tables, value: str) -> DataFrame:
         not_at_risk="NOT spoilage_risk_flag",
         unscoreable="spoilage_risk_flag IS NULL",
     )
-    return sizes.selectExpr("'rows' AS section", "table_name AS item", f"n_rows AS {value}").union(checks).union(verdicts)
+    rows = sizes.selectExpr("'rows' AS section", "table_name AS item", f"n_rows AS {value}")
+    return rows.union(checks).union(verdicts)

@@ -8,10 +8,10 @@ These steps only change a `TableStore`; the caller publishes it.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermoline.operators import drift, scoring
-from thermoline.operators.check_suite import Tables
-from thermoline.operators.relational import lookup, matching
+from thermoline.operators.relational import Tables, lookup, matching
 from thermoline.plans.models import FACT, Models
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.day_logs import append_by_day, on_days_of
@@ -19,57 +19,56 @@ from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
 
 READING_HISTORY = "reading_history"
+LEG_DAYS = "leg_days"
 DEVICE_LEG_TOTALS = "device_leg_totals"
 DEVICE_DRIFT = "device_drift"
 
 
-def unseen_readings(store: TableStore, readings: DataFrame, raw: Tables) -> DataFrame:
-    """The readings whose ids the store has not taken in yet. This makes it harmless to deliver a batch twice."""
-    if READING_HISTORY not in store:
-        return readings
-    seen = on_days_of(store.read(READING_HISTORY), _with_ship_day(readings.select("leg_id").distinct(), raw))
-    return readings.join(seen.select("reading_id").distinct().hint("rebalance"), "reading_id", "left_anti")
+def extend_history(store: TableStore, readings: DataFrame, skip_known: bool = True) -> DataFrame:
+    """Add `readings` to the history, and return all readings of the legs that they touch.
 
-
-def extend_history(store: TableStore, readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> Models:
-    """Add `readings` to the history, and return the models over all readings of the legs that they touch."""
-    earlier = store.read(READING_HISTORY) if READING_HISTORY in store else None
-    touched = added = append_by_day(store, READING_HISTORY, _with_ship_day(readings, raw))
-    if earlier is not None:
-        legs = added.select("leg_id").distinct()
-        touched = added.unionByName(lookup(on_days_of(earlier, added), legs, "leg_id", "left_semi"))
-    return Models({**raw, "sensor_readings": touched.drop("day")}, rules)
+    `skip_known` leaves out ids that an earlier batch brought, so that delivering a batch twice changes nothing. A
+    caller that never repeats a batch turns it off, and a copy then counts wherever it arrives.
+    """
+    readings = readings.filter("leg_id IS NOT NULL").withColumn("day", F.to_date("reading_ts"))
+    earlier = readings.limit(0)
+    if READING_HISTORY in store:
+        legs = materialize(readings.select("leg_id").distinct())
+        days = store.read(LEG_DAYS).join(legs, "leg_id", "left_semi")
+        earlier = materialize(on_days_of(store.read(READING_HISTORY), days).join(legs, "leg_id", "left_semi"))
+        if skip_known:
+            readings = lookup(readings, earlier.select("reading_id").distinct(), "reading_id", "left_anti")
+    added = append_by_day(store, READING_HISTORY, readings)
+    store.append(LEG_DAYS, added.select("leg_id", "day").distinct())
+    return added.unionByName(earlier).drop("day")
 
 
 def refresh_drift(store: TableStore, readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Take in `readings` and upsert the verdicts on their devices. Returns the legs whose score may have changed."""
-    measured = extend_history(store, readings, raw, rules).measured.rows()
-    touched = store.upsert(DEVICE_LEG_TOTALS, scoring.device_leg_totals(measured), ["leg_id"])
+    """Measure the legs of `readings`, as `extend_history` gives them, and upsert the verdicts on their devices.
+
+    Returns the legs whose score may have changed.
+    """
+    intervals = Models({**raw, "sensor_readings": readings}, rules).intervals.rows()
+    touched = store.upsert(DEVICE_LEG_TOTALS, scoring.device_leg_totals(intervals), ["leg_id"])
     if DEVICE_DRIFT not in store:
         store.replace(DEVICE_DRIFT, drift.device_drift(touched, rules))
         return touched.select("leg_id").distinct()
     totals, before = store.read(DEVICE_LEG_TOTALS), store.read(DEVICE_DRIFT)
     evidence = matching(totals, touched.select("device_id").distinct(), ["device_id"])
     verdicts = store.upsert(DEVICE_DRIFT, drift.device_drift(evidence, rules), ["device_id"])
-    flipped = drift.flag_drifted(verdicts.selectExpr("device_id", "is_drift_flagged IS TRUE AS now"), before).filter(
-        "is_drift_flagged <> now"
-    )
-    return touched.select("leg_id").union(lookup(totals, flipped, "device_id", "left_semi").select("leg_id")).distinct()
+    now = verdicts.selectExpr("device_id", "is_drift_flagged IS TRUE AS is_now_flagged")
+    flipped = drift.flag_drifted(now, before).filter("is_drift_flagged <> is_now_flagged")
+    rescored = lookup(totals, flipped, "device_id", "left_semi")
+    return touched.select("leg_id").union(rescored.select("leg_id")).distinct()
 
 
 def refresh_fact(store: TableStore, readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """Take in `readings` and upsert the affected legs of the fact table. The first call scores every leg."""
+    """`refresh_drift`, then upsert the affected legs of the fact table. The first call scores every leg."""
     affected = refresh_drift(store, readings, raw, rules)
     legs, totals = raw["shipment_legs"], store.read(DEVICE_LEG_TOTALS)
     if FACT in store:
         affected = materialize(affected)
         legs, totals = legs.join(affected, "leg_id", "left_semi"), totals.join(affected, "leg_id", "left_semi")
+    context = scoring.leg_context(legs, raw["shipments"])
     excursions = scoring.leg_excursions(totals, store.read(DEVICE_DRIFT))
-    scored = scoring.shipment_conditions(scoring.leg_context(legs, raw["shipments"]), excursions, raw["carriers"], rules)
-    store.upsert(FACT, scored, ["leg_id"])
-
-
-def _with_ship_day(readings: DataFrame, raw: Tables) -> DataFrame:
-    """File readings under their shipment's date, which keeps each leg together. Those of unknown legs never count."""
-    days = scoring.leg_context(raw["shipment_legs"], raw["shipments"]).selectExpr("leg_id", "ship_date AS day")
-    return readings.join(days, "leg_id")
+    store.upsert(FACT, scoring.shipment_conditions(context, excursions, raw["carriers"], rules), ["leg_id"])

@@ -6,8 +6,7 @@ These steps only change a `TableStore`. The caller publishes it, so a batch is a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.operators.check_suite import Tables
-from thermoline.operators.relational import lookup, union_all
+from thermoline.operators.relational import Tables, lookup, union_all
 from thermoline.schemas import SCHEMAS, key_of
 from thermoline.session import for_each
 from thermoline.sources.landing import LANDING_TABLES, LINE_COLUMNS, validate_lines, with_typed_fields
@@ -72,7 +71,7 @@ def _merge_table(store: TableStore, table: str, accepted: DataFrame) -> DataFram
     winners = accepted.groupBy(key).agg(
         F.expr(f"max_by({record}, line_id) AS new"), F.expr("max(line_id) AS line_id"), F.expr("count(*) AS versions")
     )
-    known = store.read(table).join(accepted.select(key), key, "left_semi")
+    known = lookup(store.read(table), accepted.select(key).distinct(), key, "left_semi")
     if table in CORRECTABLE_TABLES:
         known = known.selectExpr(key, f"{record} AS old")
         action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'updated' END"

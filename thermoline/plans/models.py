@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.operators import cleaning, dimensions, drift, events, scoring
 from thermoline.operators.ordered_groups import OrderedGroups
+from thermoline.operators.relational import Tables
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.schemas import RAW_TABLES
 from thermoline.sources.raw import Sources
@@ -26,7 +27,7 @@ LAYERS = {
 class Models:
     """Every model as a DataFrame, built on first use and shared by the models that depend on it."""
 
-    def __init__(self, raw: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES):
+    def __init__(self, raw: Tables, rules: Rules = DEFAULT_RULES):
         self.raw = raw
         self.rules = rules
 
@@ -39,6 +40,10 @@ class Models:
         """The models of 'bronze', 'silver' or 'gold' by name."""
         return {name: self.raw[name] if layer == "bronze" else getattr(self, name) for name in LAYERS[layer]}
 
+    def flagged(self, readings: DataFrame) -> DataFrame:
+        """Readings at any stage, with their device's drift verdict."""
+        return drift.flag_drifted(readings, self.device_drift)
+
     @contextmanager
     def cleaning_once(self) -> Iterator[None]:
         """Cache the deduplicated readings while a job passes over the silver models several times."""
@@ -68,17 +73,17 @@ class Models:
 
     @cached_property
     def measured(self) -> OrderedGroups:
-        """The cleaned readings of known legs with everything that scoring derives from them."""
+        """The cleaned readings of known legs, set against their safe range."""
         return scoring.measure_readings(self.deduped, self.leg_ranges)
 
     @cached_property
-    def judged(self) -> OrderedGroups:
-        """`measured`, with each device's drift verdict."""
-        return self.measured.transform(drift.flag_drifted, self.device_drift)
+    def intervals(self) -> OrderedGroups:
+        """`measured`, with the minutes for which each reading stands."""
+        return scoring.reading_intervals(self.deduped, self.leg_ranges)
 
     @cached_property
     def device_leg_totals(self) -> DataFrame:
-        return materialize(scoring.device_leg_totals(self.measured.rows()))
+        return materialize(scoring.device_leg_totals(self.intervals.rows()))
 
     @cached_property
     def midpoint_offsets(self) -> DataFrame:
@@ -86,7 +91,7 @@ class Models:
 
     @cached_property
     def leg_excursions(self) -> DataFrame:
-        return scoring.leg_excursions(self.device_leg_totals, self.device_drift)
+        return scoring.leg_excursions(self.device_leg_totals, drift.device_drift(self.device_leg_totals, self.rules))
 
     # Silver
 
@@ -100,11 +105,14 @@ class Models:
 
     @cached_property
     def device_drift(self) -> DataFrame:
-        return drift.device_drift(self.device_leg_totals, self.rules)
+        """Taken from the leg totals if scoring has stored them already; alone, the verdicts need no intervals."""
+        is_scored = "device_leg_totals" in vars(self)
+        per_leg = self.device_leg_totals if is_scored else drift.offsets_per_leg(self.measured.rows())
+        return drift.device_drift(per_leg, self.rules)
 
     @cached_property
     def flag_readings(self) -> DataFrame:
-        return drift.flag_drifted(self.normalize_units, self.device_drift)
+        return self.flagged(self.normalize_units)
 
     @cached_property
     def sequence_events(self) -> DataFrame:

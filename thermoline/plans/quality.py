@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from thermoline.operators import checks
-from thermoline.operators.check_suite import Check, Tables, run_checks
+from thermoline.operators.check_suite import Check, run_checks
 from thermoline.operators.cleaning import leg_timelines
 from thermoline.operators.events import EVENT_TYPES
+from thermoline.operators.relational import Tables
 from thermoline.plans.models import FACT
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.schemas import RAW_TABLES, key_of

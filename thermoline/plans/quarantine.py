@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.operators.check_suite import Check, Tables
+from thermoline.operators.check_suite import Check
 from thermoline.operators.quarantine import with_quarantine_reason
-from thermoline.operators.relational import union_all
+from thermoline.operators.relational import Tables, union_all
 from thermoline.plans.quality import RAW_CHECKS
 from thermoline.schemas import RAW_TABLES, key_of
 from thermoline.session import for_each
@@ -27,8 +27,13 @@ _PARENTS_FIRST = (
 )
 
 
+def quarantined(table: str) -> str:
+    """The name under which the rows set aside from a table are stored."""
+    return f"quarantined_{table}"
+
+
 def quarantine(spark: SparkSession, raw: Tables, destination: str) -> DataFrame:
-    """Split each raw table into kept rows, under its own name, and `quarantined_<name>` with a reason.
+    """Split each raw table into kept rows, under its own name, and `quarantined` ones with their reason.
 
     The destination can then serve as the source of a build. Returns the table, id and reason of each row set aside.
     """
@@ -37,13 +42,13 @@ def quarantine(spark: SparkSession, raw: Tables, destination: str) -> DataFrame:
 
     def sort_out(table: str) -> DataFrame:
         judged = with_quarantine_reason(raw[table], [check for check in _CHECKS if check.table == table], kept)
-        target = F.expr(f"IF(reason IS NULL, '{table}', 'quarantined_{table}')")
-        return store.split(judged, target, {table: raw[table].columns, f"quarantined_{table}": judged.columns})[table]
+        target = F.expr(f"IF(reason IS NULL, '{table}', '{quarantined(table)}')")
+        return store.split(judged, target, {table: raw[table].columns, quarantined(table): judged.columns})[table]
 
     for tables in _PARENTS_FIRST:
         kept |= for_each(spark, tables, sort_out)
     store.publish()
     return union_all(
-        store.read(f"quarantined_{table}").selectExpr(f"'{table}' AS table_name", f"{key_of(table)} AS row_id", "reason")
+        store.read(quarantined(table)).selectExpr(f"'{table}' AS table_name", f"{key_of(table)} AS row_id", "reason")
         for table in RAW_TABLES
     )

@@ -6,13 +6,32 @@ Where plain SQL can state a query's result, a `.sql` file of the same name besid
 with no regard for speed. The tests hold the query to it.
 """
 
+import inspect
 import re
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FOLDER = Path(__file__).parent
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the packages below this one."""
+    packages = [import_module(f"{__name__}.{package.name}") for package in iter_modules([str(_FOLDER)])]
+    return {
+        name: query
+        for package in packages
+        for name, query in inspect.getmembers(package, inspect.isfunction)
+        if query.__module__ == package.__name__ and not name.startswith("_")
+    }
 
 
 def sql_definition(name: str) -> str:
     """The SQL that defines a query, as one statement over the input tables."""
-    (file,) = Path(__file__).parent.glob(f"*/{name}.sql")
+    (file,) = _FOLDER.glob(f"*/{name}.sql")
     return with_definitions(file.read_text(encoding="utf-8"))
 
 

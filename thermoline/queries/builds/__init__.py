@@ -70,10 +70,10 @@ def incremental_fact_refresh(
     store = TableStore(spark, destination or scratch_path(spark, "incremental"))
     readings, is_early = raw["sensor_readings"], arrived_before(cutoff)
     if FACT not in store:
-        incremental.refresh_fact(store, readings.filter(is_early), raw)
+        incremental.refresh_fact(store, incremental.extend_history(store, readings.filter(is_early)), raw)
         store.snapshot(FACT, "first_fact")
         store.publish()
-    incremental.refresh_fact(store, incremental.unseen_readings(store, readings.filter(~is_early), raw), raw)
+    incremental.refresh_fact(store, incremental.extend_history(store, readings.filter(~is_early)), raw)
     store.publish()
     before = store.read("first_fact").selectExpr("leg_id", "spoilage_risk_flag AS previous_risk_flag")
     compared = store.read(FACT).join(before, "leg_id", "left")

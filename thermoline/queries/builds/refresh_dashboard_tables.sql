@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT unnest(['route', 'carrier', 'product']) AS dimension, unnest([route_id, carrier_id, product_id]) AS member_id,
+    SELECT unnest(['route', 'carrier', 'product']) AS dimension,
+           unnest([route_id, carrier_id, product_id]) AS member_id,
            spoilage_risk_flag AS flag, estimated_emissions_kg
     FROM {shipment_conditions}
 ),

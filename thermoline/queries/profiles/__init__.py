@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.operators import cleaning, estimates, events, profiling, validation
+from thermoline.operators import cleaning, drift, estimates, events, profiling, scoring, validation
 from thermoline.plans.models import Models
 from thermoline.sources.raw import Sources
 
@@ -31,7 +31,8 @@ def profile_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def profile_drift(spark: SparkSession, source: str) -> DataFrame:
     """How much of the fleet, and of its readings, is judged miscalibrated."""
     models = Models.at(spark, source)
-    return profiling.profile_drift(models.device_drift, models.flag_readings)
+    readings = scoring.measure_readings(models.deduped, models.leg_ranges, "left").rows()
+    return profiling.profile_drift(drift.judge_devices(drift.offsets_per_leg(readings)))
 
 
 def profile_out_of_sequence(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH counted AS (
     GROUP BY shipment_id
 ),
 with_legs AS (
-    SELECT *, (SELECT count(*) FROM shipment_legs AS leg WHERE leg.shipment_id = counted.shipment_id) AS legs FROM counted
+    SELECT *, (SELECT count(*) FROM shipment_legs AS leg WHERE leg.shipment_id = counted.shipment_id) AS legs
+    FROM counted
 ),
 overtaken AS (
     SELECT shipment_id FROM shipment_events AS one JOIN shipment_events AS other USING (shipment_id)

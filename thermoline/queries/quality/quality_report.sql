@@ -50,7 +50,8 @@ suite (table_name, id, required, listed, links, assertions) AS (
         ('dim_route', 'route_id', [], [], [], []),
         ('dim_carrier', 'carrier_id', [], [], [], []),
         ('dim_date', 'date_day', [], [], [], []),
-        ('shipment_conditions', 'leg_id', ['has_cold_chain_break', 'has_missing_metadata', 'has_drift_affected_readings'],
+        ('shipment_conditions', 'leg_id',
+            ['has_cold_chain_break', 'has_missing_metadata', 'has_drift_affected_readings'],
             [], ['shipment_id', 'product_id', 'route_id', 'carrier_id'], ['unscoreable_legs', 'metadata_resolution'])
 ),
 checks (check_name, table_name, column_name) AS (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.functions.times import arrived_before
-from thermoline.operators import estimates, reports, tradeoffs
+from thermoline.operators import estimates, reports, route_chains, tradeoffs
 from thermoline.plans.models import Models
 from thermoline.session import concurrently
 from thermoline.sources.raw import Sources
@@ -30,7 +30,8 @@ def approx_excursions_by_product(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The estimated spread of the temperatures at which each carrier keeps each product."""
-    return estimates.approx_temperature_quantiles(Models.at(spark, source).judged.rows())
+    models = Models.at(spark, source)
+    return estimates.approx_temperature_quantiles(models.flagged(models.measured.rows()))
 
 
 def risk_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -89,5 +90,5 @@ def lane_tradeoff_frontier(spark: SparkSession, source: str) -> DataFrame:
 
 def safest_route_chains(spark: SparkSession, source: str) -> DataFrame:
     """The lowest-risk chain of routes between any two places."""
-    links = tradeoffs.route_links(route_tradeoff(spark, source), Sources(spark, source)["routes"])
-    return tradeoffs.safest_route_chains(links)
+    links = route_chains.route_links(route_tradeoff(spark, source), Sources(spark, source)["routes"])
+    return route_chains.safest_route_chains(links)

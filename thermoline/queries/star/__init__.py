@@ -48,16 +48,16 @@ def leg_context(spark: SparkSession, source: str) -> DataFrame:
 
 def reading_intervals(spark: SparkSession, source: str) -> DataFrame:
     """The minutes for which each cleaned reading stands."""
-    judged = Models.at(spark, source).judged.rows()
-    return judged.select(
+    models = Models.at(spark, source)
+    return models.flagged(models.intervals.rows()).select(
         "reading_id", "leg_id", "device_id", "reading_ts", "temperature_value_c", "is_drift_flagged", scoring.INTERVAL
     )
 
 
 def range_deviation(spark: SparkSession, source: str) -> DataFrame:
     """How far each cleaned reading lies outside its product's safe range."""
-    judged = Models.at(spark, source).judged.rows()
-    return judged.select(
+    models = Models.at(spark, source)
+    return models.flagged(models.measured.rows()).select(
         "reading_id",
         "leg_id",
         "product_id",
@@ -96,7 +96,8 @@ def spoilage_risk(spark: SparkSession, source: str, threshold_minutes: int = _TH
 
 def excursion_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each leg's time out of range as separate episodes, with start, length and peak."""
-    return excursions.excursion_episodes(Models.at(spark, source).judged)
+    models = Models.at(spark, source)
+    return excursions.excursion_episodes(excursions.excursion_readings(models.intervals, models.device_drift))
 
 
 def reading_disposition(spark: SparkSession, source: str) -> DataFrame:

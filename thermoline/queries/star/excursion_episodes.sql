@@ -5,7 +5,8 @@ WITH marked AS (
     WINDOW timeline AS (PARTITION BY leg_id ORDER BY reading_ts, reading_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY leg_id ORDER BY reading_ts, reading_id) AS episode_no FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY leg_id ORDER BY reading_ts, reading_id) AS episode_no
+    FROM marked
 )
 SELECT leg_id, episode_no, min(reading_ts) AS start_ts, max(reading_ts) AS last_reading_ts, count(*) AS readings,
        ifnull(sum(exposed_minutes), 0)::BIGINT AS minutes, max(deviation_c) AS peak_deviation_c

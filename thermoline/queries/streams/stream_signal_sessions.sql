@@ -5,7 +5,8 @@ WITH marked AS (
     WINDOW logger AS (PARTITION BY leg_id, device_id ORDER BY reading_ts)
 ),
 assigned AS (
-    SELECT *, max(reading_ts) FILTER (opens) OVER (PARTITION BY leg_id, device_id ORDER BY reading_ts) AS first_reading_ts
+    SELECT *,
+           max(reading_ts) FILTER (opens) OVER (PARTITION BY leg_id, device_id ORDER BY reading_ts) AS first_reading_ts
     FROM marked
 )
 SELECT leg_id, device_id, first_reading_ts, max(reading_ts) AS last_reading_ts, count(*) AS readings

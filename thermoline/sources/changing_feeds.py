@@ -74,44 +74,53 @@ def absorb_feed_lines(lines: DataFrame, legs: DataFrame, ranges: DataFrame) -> D
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its header's `names`, and for each known column the name that it has there, as `<column>_as`."""
+    """What each file's header says.
+
+    That is its `width`, the position of each known column as `<column>_at`, the positions of the `extras` by name,
+    and the `steps` per degree and `named_scale` in the temperature column's name.
+    """
     tidy = "transform(header, name -> btrim(regexp_replace(lower(name), '[^a-z0-9]+', '_'), '_'))"
+    positions = {
+        f"{column}_at": F.expr(f"int(array_position(transform(names, name -> name RLIKE '^({pattern})$'), true)) - 1")
+        for column, pattern in COLUMN_NAMES.items()
+    }
+    unknown = f"array_distinct(filter(names, (name, at) -> at NOT IN ({', '.join(positions)})))"
+    resolution, scale = (
+        f"regexp_extract(get(names, temperature_at), '^{COLUMN_NAMES['temperature']}$', {group})" for group in (1, 2)
+    )
+    steps = " ".join(f"WHEN '{word}' THEN {steps}" for word, steps in RESOLUTIONS.items())
     return (
         lines.filter("line_no = 1")
         .groupBy("file_name")
         .agg(F.expr("min(line_text) AS header_text"))
         .withColumn("header", csv_fields("header_text"))
         .withColumn("names", F.expr(tidy))
+        .withColumns(positions)
         .selectExpr(
-            "*",
-            *(
-                f"get(filter(names, name -> name RLIKE '^(?:{pattern})$'), 0) AS {column}_as"
-                for column, pattern in COLUMN_NAMES.items()
-            ),
+            "file_name",
+            "header_text",
+            "array_size(names) AS width",
+            *positions,
+            f"map_from_entries(transform({unknown}, name -> (name, int(array_position(names, name)) - 1))) AS extras",
+            f"CASE {resolution} {steps} END AS steps",
+            f"{scale} AS named_scale",
         )
     )
 
 
 def _by_header(lines: DataFrame) -> DataFrame:
     """The typed fields of each line, with the `scale` and `steps` per degree that it declares."""
-    values = {
-        column: F.expr(f"nullif(get(fields, int(array_position(names, {column}_as)) - 1), '')")
-        for column in COLUMN_NAMES
-    }
-    recognised = f"array_compact(array({', '.join(f'{column}_as' for column in COLUMN_NAMES)}))"
-    unrecognised = f"array_except(names, {recognised})"
-    extras = f"map_from_entries(transform({unrecognised}, n -> (n, get(fields, int(array_position(names, n)) - 1))))"
-    resolution, suffix = (f"regexp_extract(temperature_as, '^{COLUMN_NAMES['temperature']}$', {no})" for no in (1, 2))
-    steps = " ".join(f"WHEN '{word}' THEN {steps}" for word, steps in RESOLUTIONS.items())
     scales = " ".join(f"WHEN '{spelling}' THEN '{scale}'" for scale in SCALES for spelling in (scale, scale[0]))
     millis = "coalesce(try_cast(epoch_ms AS BIGINT), bigint(try_cast(epoch_s AS DECIMAL(16, 3)) * 1000))"
+    extras = "to_json(transform_values(extras, (name, at) -> get(fields, at)))"
     return (
         lookup(lines.filter("line_no > 1"), _layouts(lines), "file_name")
         .filter("(line_text = header_text) IS NOT TRUE")
         .withColumn("fields", csv_fields("line_text"))
-        .withColumn("fields", F.expr("IF(array_size(fields) = array_size(names), fields, NULL)"))
-        .withColumns(values)
-        .withColumn("counted_ts", from_epoch_millis(millis))
+        .withColumn("fields", F.expr("IF(array_size(fields) = width, fields, NULL)"))
+        .withColumns({column: F.expr(f"nullif(get(fields, {column}_at), '')") for column in COLUMN_NAMES})
+        .withColumns({"millis": F.expr(millis), "unit": F.expr("nvl(lower(btrim(unit, ' °')), named_scale)")})
+        .withColumn("counted_ts", from_epoch_millis("millis"))
         .selectExpr(
             "file_name",
             "line_no",
@@ -124,9 +133,9 @@ def _by_header(lines: DataFrame) -> DataFrame:
             "coalesce(try_cast(measured_at AS TIMESTAMP_NTZ), counted_ts) AS reading_ts",
             "try_cast(received_at AS TIMESTAMP_NTZ) AS ingested_at",
             "double(try_cast(temperature AS DECIMAL(18, 6))) AS temperature",
-            f"CASE {resolution} {steps} END AS steps",
-            f"CASE nvl(lower(btrim(unit, ' °')), {suffix}) {scales} END AS scale",
-            f"IF(fields IS NULL, NULL, nullif(to_json({extras}), '{{}}')) AS extra_fields",
+            "steps",
+            f"CASE unit {scales} END AS scale",
+            f"IF(fields IS NOT NULL AND size(extras) > 0, {extras}, NULL) AS extra_fields",
         )
     )
 
@@ -156,6 +165,7 @@ def _inferred_units(records: DataFrame) -> DataFrame:
             F.expr(f"{plausible('steps', 'scale')} AS declared_fit"),
             F.expr(f"greatest({', '.join(candidates)}) AS inferred"),
         )
-        .filter(f"evidence >= {_MIN_EVIDENCE} AND declared_fit < {_OVERRULE_BELOW} AND inferred.fit >= {_OVERRULE_FROM}")
+        .filter(f"evidence >= {_MIN_EVIDENCE}")
+        .filter(f"declared_fit < {_OVERRULE_BELOW} AND inferred.fit >= {_OVERRULE_FROM}")
         .select("file_name", "inferred")
     )

@@ -1,16 +1,17 @@
 """The raw tables as headed UTF-8 CSV: writing them, reading them back, and detecting their types."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from thermoline.functions.csv_text import DATE_TEXT, HOUR_MINUTE_TEXT, spells
+from thermoline.operators.relational import Tables
 from thermoline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RAW_TABLES, SCHEMAS, STRING, TIMESTAMP
 from thermoline.session import for_each
 from thermoline.sources.files import Folder
+from thermoline.sources.store import TableStore
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITING = {"emptyValue": "", "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -28,6 +29,7 @@ _WIDER_SPELLINGS = {
     "timestamp": f"{DATE_TEXT}[ T]{HOUR_MINUTE_TEXT}(:[0-5][0-9]([.][0-9]++)?)?",
 }
 _TYPE_BITS = {name: 1 << position for position, name in enumerate(DETECTED_TYPES)}
+_PREVIEW_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -37,22 +39,29 @@ class DetectedColumn:
     n_values: int
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], destination: str) -> None:
-    """Write each table to a folder of its name, in place of an earlier export. Nulls become empty fields."""
+def export_csv(spark: SparkSession, tables: Tables, destination: str) -> str:
+    """Write each table to a folder of its name, with nulls as empty fields, and return the folder that holds these.
+
+    It lies below `destination`, and takes the place of an earlier export there only once it is complete.
+    """
+    exports, folder = TableStore(spark, destination), f"export-{uuid4().hex}"
 
     def export(name: str) -> None:
         writer = tables[name].write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=_RECORDS_PER_FILE)
-        writer.mode("overwrite").csv(f"{destination}/{name}")
+        writer.csv(f"{destination}/{folder}/{name}")
 
     for_each(spark, tables, export)
+    exports.publish(export=folder)
+    return f"{destination}/{folder}"
 
 
 def read_csv(spark: SparkSession, source: str, table: str, declared: bool = True) -> DataFrame:
     """Read `<source>/<table>.csv` or the folder `<source>/<table>`, with the declared schema or else as text.
 
-    A missing source fails at once; a wrong header or a malformed record fails the job that reads the rows.
+    The destination of an export is a source too. A missing source fails at once; a wrong header or a malformed record
+    fails the job that reads the rows.
     """
-    folder = Folder(spark, source)
+    folder = Folder(spark, f"{source}/{TableStore(spark, source).notes.get('export', '')}")
     name = next((name for name in (f"{table}.csv", table) if folder.has(name)), None)
     if name is None:
         raise FileNotFoundError(f"{source} holds neither {table}.csv nor a folder {table}.")
@@ -67,28 +76,40 @@ def read_csv_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def detect_types(text: DataFrame) -> list[DetectedColumn]:
-    """For each text column, the first of `DETECTED_TYPES` that fits all of its values, or 'string'."""
-    fields = [f"field_{no}" for no in range(len(text.columns))]
-    summaries = text.toDF(*fields).agg(*(F.struct(F.bit_and(_fitting_types(f)), F.count(f)) for f in fields)).first()
+    """For each text column, the first of `DETECTED_TYPES` that fits all of its values, or 'string'.
+
+    A few rows rule out most types, so the pass over all rows has to test only those that are still possible.
+    """
+    fields = _numbered(text)
+    possible = [list(DETECTED_TYPES) for _ in fields.columns]
+    for rows in (fields.limit(_PREVIEW_ROWS), fields):
+        tests = zip(fields.columns, possible)
+        summaries = rows.agg(*(F.struct(F.bit_and(_fitting_types(*test)), F.count(test[0])) for test in tests)).first()
+        possible = [[name for name, bit in _TYPE_BITS.items() if fits is None or fits & bit] for fits, _ in summaries]
     return [
-        DetectedColumn(name, next((kind for kind, bit in _TYPE_BITS.items() if bit & (fits or 0)), "string"), n_values)
-        for name, (fits, n_values) in zip(text.columns, summaries)
+        DetectedColumn(name, types[0] if types and n_values else "string", n_values)
+        for name, types, (_, n_values) in zip(text.columns, possible, summaries)
     ]
 
 
 def with_types(text: DataFrame, columns: list[DetectedColumn]) -> DataFrame:
     """Cast text columns to their detected types."""
-    types: list[T.DataType] = [DETECTED_TYPES.get(column.type_name, STRING) for column in columns]
-    numbered = text.toDF(*(f"field_{no}" for no in range(len(types))))
-    return numbered.select(*(numbered[no].cast(to) for no, to in enumerate(types))).toDF(*text.columns)
+    fields = _numbered(text)
+    typed = (fields[no].cast(DETECTED_TYPES.get(column.type_name, STRING)) for no, column in enumerate(columns))
+    return fields.select(*typed).toDF(*text.columns)
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Columns under names that need no quoting, whatever the header holds."""
+    return text.toDF(*(f"field_{no}" for no in range(len(text.columns))))
 
 
-def _fitting_types(field: str) -> Column:
-    """The `_TYPE_BITS` of the types that a value fits. Only an integer fits two, being a float as well."""
+def _fitting_types(field: str, possible: list[str]) -> Column:
+    """The `_TYPE_BITS` of the possible types that a value fits. Only an integer fits two, being a float as well."""
     fits = F.when(F.isnull(field), None)
-    for name, data_type in DETECTED_TYPES.items():
+    for name in possible:
         bits = _TYPE_BITS[name] | (_TYPE_BITS["float"] if name == "integer" else 0)
-        fits = fits.when(spells(field, data_type, _WIDER_SPELLINGS.get(name)), bits)
+        fits = fits.when(spells(field, DETECTED_TYPES[name], _WIDER_SPELLINGS.get(name)), bits)
     return fits.otherwise(0)
 
 

@@ -17,6 +17,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        found = (status.getPath().toString() for status in self._files.globStatus(self._to_path(self / pattern)))
+        return ["/".join(path.split("/")[-len(pattern.split("/")) :]) for path in found]
+
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._to_path(self / name)).getLength()

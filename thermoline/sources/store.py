@@ -3,10 +3,10 @@
 Overwriting a Parquet folder leaves readers with half a table if the job stops, and cannot change two tables at once.
 So every write goes to a new folder, and a small release file then names the folders that make up each table:
 
-    <root>/<table>/<id>/part-*.parquet
+    <root>/data/<table>/<id>/part-*.parquet
     <root>/_releases/<number>.json
 
-Readers follow the highest release. Nothing is deleted here; superseded folders are left to a retention policy.
+Readers follow the highest release. Nothing is deleted here; `superseded_folders` serves a retention policy.
 """
 
 import json
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoline.operators.relational import matching, union_all
+from thermoline.operators.relational import Tables, matching, union_all
 from thermoline.session import for_each
 from thermoline.sources.files import Folder
 
@@ -67,15 +67,15 @@ class TableStore:
             if folder in table.replaced_keys:
                 keys = self._scan(schema, [table.replaced_keys[folder]])
                 replaced.append(keys.select(*table.key, F.lit(age).alias("_replaced")))
-        current = matching(union_all(rows), union_all(replaced), table.key, "left_anti", "_replaced > _written")
-        return current.drop("_written")
+        latest = union_all(replaced).groupBy(*table.key).agg(F.expr("max(_replaced) AS _replaced"))
+        return matching(union_all(rows), latest, table.key, "left_anti", "_replaced > _written").drop("_written")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         """`replace` several tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
@@ -94,7 +94,7 @@ class TableStore:
 
         Returns what each table received.
         """
-        folder = f"split/{uuid4().hex}"
+        folder = f"data/split/{uuid4().hex}"
         rows.withColumn("table", target).write.partitionBy("table").parquet(self._root / folder)
         received = {}
         for name, kept in columns.items():
@@ -135,8 +135,17 @@ class TableStore:
         self._root.create_text(_release_file(self._release + 1), json.dumps(release), f"_releases/{uuid4().hex}.draft")
         self._release += 1
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table uses any more. They can be removed once no job is writing or reading them."""
+        in_use = {
+            "/".join(folder.split("/")[:3])
+            for table in self._tables.values()
+            for folder in (*table.folders, *table.replaced_keys.values())
+        }
+        return [self._root / folder for folder in self._root.find("data/*/*") if folder not in in_use]
+
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid4().hex}"
+        folder = f"data/{name}/{uuid4().hex}"
         rows.write.parquet(self._root / folder)
         return folder
 

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.plans import incremental
 from thermoline.plans.models import Models
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.raw import Sources
@@ -25,13 +24,13 @@ def dedup_readings(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULE
 
 def device_drift(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep the drift verdicts."""
-    step = partial(incremental.refresh_drift, raw=Sources(spark, source), rules=rules)
+    step = partial(readings.track_drift, raw=Sources(spark, source), rules=rules)
     return StreamJob(_readings(spark, source), step)
 
 
 def shipment_conditions(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep the drift verdicts and the fact table."""
-    step = partial(incremental.refresh_fact, raw=Sources(spark, source), rules=rules)
+    step = partial(readings.track_fact, raw=Sources(spark, source), rules=rules)
     return StreamJob(_readings(spark, source), step)
 
 
@@ -63,5 +62,21 @@ def delivery_conditions(spark: SparkSession, source: str) -> StreamJob:
     return StreamJob(feeds, shipments.track_delivery_conditions)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        ingest_readings,
+        dedup_readings,
+        device_drift,
+        shipment_conditions,
+        spoilage_alerts,
+        hourly_conditions,
+        signal_sessions,
+        shipment_status,
+        delivery_conditions,
+    )
+}
+
+
 def _readings(spark: SparkSession, source: str) -> DataFrame:
     return read_stream(spark, source, "sensor_readings")

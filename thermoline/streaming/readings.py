@@ -1,20 +1,16 @@
-"""Jobs on the stream of readings: landing, deduplication, signal sessions, hourly conditions and alerts.
-
-The drift verdicts and the fact table are kept current by `refresh_drift` and `refresh_fact` in `plans.incremental`.
-"""
+"""Steps on the stream of readings: landing, deduplication, signal sessions, hourly conditions, scores and alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.times import clock_hour
-from thermoline.operators.check_suite import Tables
-from thermoline.operators.cleaning import leg_timelines, mark_duplicates, normalize_units
-from thermoline.operators.drift import flag_drifted
-from thermoline.operators.excursions import spoilage_alerts
+from thermoline.operators.cleaning import echo_reach, leg_timelines, mark_duplicates, normalize_units
+from thermoline.operators.excursions import excursion_readings, spoilage_alerts
 from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.relational import matching
+from thermoline.operators.relational import Tables, matching
 from thermoline.operators.scoring import leg_ranges, range_deviation
-from thermoline.plans.incremental import extend_history
+from thermoline.plans.incremental import extend_history, refresh_drift, refresh_fact
+from thermoline.plans.models import Models
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.day_logs import append_unseen, on_days_of
 from thermoline.sources.scratch import materialize
@@ -55,7 +51,7 @@ def keep_deduplicated(store: TableStore, batch: DataFrame, rules: Rules = DEFAUL
     earlier = store.read(SEEN_READINGS) if SEEN_READINGS in store else None
     readings = first_arrivals(store, batch.filter("reading_ts IS NOT NULL")).withColumn("is_new", F.lit(True))
     if earlier is not None:
-        reach = f"INTERVAL {rules.duplicate_gap_seconds + 1} SECONDS"
+        reach = echo_reach(rules)
         days = f"explode(sequence(to_date(reading_ts - {reach}), to_date(reading_ts + {reach}))) AS day"
         around = readings.selectExpr(*_LOGGER, days).distinct()
         neighbours = matching(on_days_of(earlier, around), around, around.columns)
@@ -101,8 +97,9 @@ def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) ->
     """Keep the count, range and mean of the Celsius readings per product and hour, and how many were out of range."""
     new = first_arrivals(store, celsius_readings(batch))
     ranges = leg_ranges(raw["shipment_legs"], raw["shipments"], raw["products"])
+    # Without the hint a well-compressed batch would be broadcast, and joined in the few tasks that read the legs.
     parts = (
-        range_deviation(new.join(ranges, "leg_id"))
+        range_deviation(new.join(ranges.hint("merge"), "leg_id"))
         .withColumn("hour_start", clock_hour("reading_ts"))
         .selectExpr(
             "product_id",
@@ -125,12 +122,22 @@ def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) ->
     )
 
 
+def track_drift(store: TableStore, batch: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
+    """Keep every device's drift verdict."""
+    refresh_drift(store, extend_history(store, batch, skip_known=False), raw, rules)
+
+
+def track_fact(store: TableStore, batch: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
+    """Keep the drift verdicts and the fact table, rescoring a device's earlier legs when its verdict flips."""
+    refresh_fact(store, extend_history(store, batch, skip_known=False), raw, rules)
+
+
 def raise_spoilage_alerts(
     store: TableStore, batch: DataFrame, raw: Tables, drift: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Keep one alert per leg at risk under the given `drift` verdicts. A late reading may move or withdraw it."""
-    touched = extend_history(store, batch, raw, rules)
-    alerts = spoilage_alerts(touched.measured.filter("deviation_c > 0").transform(flag_drifted, drift), rules)
+    touched = Models({**raw, "sensor_readings": extend_history(store, batch, skip_known=False)}, rules)
+    alerts = spoilage_alerts(excursion_readings(touched.intervals, drift), rules)
     store.upsert(SPOILAGE_ALERTS, alerts, ["leg_id"], withdraw=batch)
 
 

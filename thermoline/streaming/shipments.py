@@ -1,4 +1,4 @@
-"""Jobs on the stream of scans: each shipment's status, and the temperatures just before its delivery."""
+"""Steps on the stream of scans: each shipment's status, and the temperatures just before its delivery."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
