@@ -8,7 +8,7 @@ from thermoline.sources.changing_feeds import absorb_feed_lines
 
 SECONDS = 1_710_034_200
 
-# Header and line of files that all report 5 degrees on leg L1 at the same time, and whether the unit has to be inferred.
+# Header and line of files that all report 5 degrees on leg L1 at the same time, and whether the unit is inferred.
 LAYOUTS = {
     "main format": ("leg_id,reading_ts,temperature_value,temperature_unit", f"L1,{at()},41,F", False),
     "carrier format": (

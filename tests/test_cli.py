@@ -17,9 +17,9 @@ def legs_at_risk(spark, store):
     return TableStore(spark, str(store)).read(FACT).filter("spoilage_risk_flag").count()
 
 
-def test_dirty_csv_files_reach_the_dashboard_through_the_quarantine(spark, run, awkward, tmp_path):
+def test_dirty_csv_files_reach_the_dashboard_through_the_quarantine(spark, run, data_dir, tmp_path):
     csv, raw, kept, warehouse, reports = (tmp_path / name for name in ("csv", "raw", "kept", "warehouse", "reports"))
-    assert run("export", awkward, csv) == 0
+    assert run("export", data_dir / "sf0.001", csv) == 0
     assert run("ingest", csv, raw) == 0
     assert run("check", raw, "--base", "pr_9") == 1
     assert run("quarantine", raw, kept) == 0
@@ -28,6 +28,15 @@ def test_dirty_csv_files_reach_the_dashboard_through_the_quarantine(spark, run,
     assert TableStore(spark, str(reports)).read("risk_overview").count() > 0
 
 
+def test_another_session_can_query_a_build_in_sql(spark, run, clean, tmp_path, capsys):
+    target = ["--target", "staging", "--base", "team"]
+    assert run("build", clean, tmp_path, *target) == 0
+    statement = """SELECT reading_id FROM team_silver_flag_readings JOIN team_gold_shipment_conditions USING (leg_id)
+                   WHERE spoilage_risk_flag"""
+    assert main(["sql", clean, str(tmp_path), statement, *target], spark.newSession()) == 0
+    assert " M2|" in capsys.readouterr().out
+
+
 def test_the_daily_run_reads_a_landing_folder(spark, run, clean, tmp_path, capsys):
     (tmp_path / "landing" / "monday").mkdir(parents=True)
     (tmp_path / "landing" / "monday" / "sensor_readings.csv").write_text(f"M3,L1,D1,{at(15)},,9.5,C\n")

@@ -59,7 +59,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, source, name):
 def test_distinct_counts_are_within_five_percent(spark, source):
     exact = sql_rows(
         source,
-        """SELECT grain, date_trunc(grain, reading_ts)::DATE, count(*), count(DISTINCT device_id), count(DISTINCT leg_id)
+        """SELECT grain, date_trunc(grain, reading_ts)::DATE, count(*),
+                  count(DISTINCT device_id), count(DISTINCT leg_id)
            FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM sensor_readings)
            WHERE reading_ts IS NOT NULL GROUP BY ALL""",
     )

@@ -62,6 +62,12 @@ def _check(spark: SparkSession, options: Options) -> build.Outcome:
     return build.check_in_isolation(spark, options.source, _target(options), _rules(options))
 
 
+def _sql(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a statement on the models of an earlier build, named like gold_dim_route."""
+    build.attach(spark, options.source, options.destination, _target(options))
+    return spark.sql(options.statement)
+
+
 def _publish(spark: SparkSession, options: Options) -> build.Outcome:
     """Build the gold tables, and publish them only if every check passes."""
     return build.publish_if_clean(spark, options.source, options.destination, _rules(options))
@@ -128,23 +134,26 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, writes: bool = True, scores: bool = False) -> argparse.ArgumentParser:
+    def command(run: Callable, stores: bool = True, scores: bool = False, target: str = "") -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("source", help="folder to read")
-        if writes:
-            sub.add_argument("destination", help="folder to write")
+        if stores:
+            sub.add_argument("destination", help="folder of the stored tables")
         if scores:
             sub.add_argument("--threshold-minutes", type=int, default=DEFAULT_RULES.risk_threshold_minutes)
             sub.add_argument("--strict-range", action="store_true", help="give no verdict without a known safe range")
+        if target:
+            sub.add_argument("--target", default=target)
+            sub.add_argument("--base", required=target != build.MAIN_TARGET, help="namespace prefix, except for dev")
         return sub
 
     command(_ingest).add_argument("--detect-types", action="store_true", help="do without the declared schemas")
     command(_export)
     command(_quarantine)
-    for sub, target in ((command(_build, scores=True), "dev"), (command(_check, writes=False, scores=True), "ci")):
-        sub.add_argument("--target", default=target)
-        sub.add_argument("--base", required=target != "dev", help="prefix of the namespaces of any target but dev")
+    command(_build, scores=True, target=build.MAIN_TARGET)
+    command(_check, stores=False, scores=True, target="ci")
+    command(_sql, target=build.MAIN_TARGET).add_argument("statement")
     command(_publish, scores=True)
     command(_daily, scores=True).add_argument("--landing", help="folder of <day>/<table>.csv files")
     command(_refresh, scores=True).add_argument("--readings", help="Parquet path of the new readings")
@@ -152,8 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--every", help="interval between batches, such as '1 minute'")
-    query = command(_query, writes=False)
+    query = command(_query, stores=False)
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new Parquet folder for the whole result")
-    command(_superseded, writes=False)
+    command(_superseded, stores=False)
     return parser

@@ -25,7 +25,8 @@ def cluster_device_behaviour(offsets: DataFrame, clusters: int = 4, rules: Rules
     if n_devices < 2:
         return devices.withColumn("cluster_no", F.expr("0L"))
     points = VectorAssembler(inputCols=["median_offset_c", "spread_c"], outputCol="features").transform(devices)
-    model = KMeans(k=clusters, seed=0, tol=1e-3).fit(for_fitting(points, n_devices))
+    # With the default two steps, a few extreme devices can leave fewer starting centres than clusters.
+    model = KMeans(k=clusters, initSteps=4, seed=0, tol=1e-3).fit(for_fitting(points, n_devices))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = ", ".join(f"{sorted(centres).index(centre)}L" for centre in centres)
     return model.transform(points).selectExpr(*devices.columns, f"array({numbers})[prediction] AS cluster_no")

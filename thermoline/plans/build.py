@@ -74,6 +74,13 @@ def publish_tables(
     return store
 
 
+def attach(
+    spark: SparkSession, source: str, destination: str, target: Target = Target(), rules: Rules = DEFAULT_RULES
+) -> None:
+    """Give the models of an earlier build their SQL names in this session, without building anything again."""
+    _name_layers(Models.at(spark, source, rules), layer_store(spark, destination, "gold", target), target)
+
+
 def describe_published(spark: SparkSession, layers: list[str], target: Target = Target()) -> DataFrame:
     """The kind and size of each model of `layers`, measured through its SQL name."""
     models = {target.sql_name(layer, model): (layer, model) for layer in layers for model in LAYERS[layer]}
@@ -163,11 +170,15 @@ def _write_and_check(store: TableStore, models: Models) -> DataFrame:
 def _build_layers(models: Models, store: TableStore, target: Target) -> DataFrame:
     results = _write_and_check(store, models)
     store.publish()
-    for layer in LAYERS:
-        publish_views(gold_tables(store) if layer == "gold" else models.layer(layer), layer, target)
+    _name_layers(models, store, target)
     return results
 
 
+def _name_layers(models: Models, gold: TableStore, target: Target) -> None:
+    for layer in LAYERS:
+        publish_views(gold_tables(gold) if layer == "gold" else models.layer(layer), layer, target)
+
+
 def _gold_row_counts(store: TableStore) -> dict[str, int]:
     tables = gold_tables(store)
     return {size.table_name: size.n_rows for size in profile_volumes(tables).collect()} if tables else {}

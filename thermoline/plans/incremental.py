@@ -7,6 +7,8 @@ their stored totals, without their readings. The other raw tables are taken to b
 These steps only change a `TableStore`; the caller publishes it.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,23 @@ def extend_history(store: TableStore, readings: DataFrame, skip_known: bool = Tr
     return added.unionByName(earlier).drop("day")
 
 
+def batch_models(readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES, is_first: bool = False) -> Models:
+    """The models over just these readings and their legs, so that a small batch shuffles no large table.
+
+    A first batch is the backlog, which concerns most legs anyway.
+    """
+    legs = raw["shipment_legs"]
+    if not is_first:
+        legs = materialize(lookup(legs, readings.select("leg_id").distinct(), "leg_id", "left_semi"))
+    return Models(ChainMap({"sensor_readings": readings, "shipment_legs": legs}, raw), rules)
+
+
 def refresh_drift(store: TableStore, readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measure the legs of `readings`, as `extend_history` gives them, and upsert the verdicts on their devices.
 
     Returns the legs whose score may have changed.
     """
-    intervals = Models({**raw, "sensor_readings": readings}, rules).intervals.rows()
+    intervals = batch_models(readings, raw, rules, is_first=DEVICE_DRIFT not in store).intervals.rows()
     touched = store.upsert(DEVICE_LEG_TOTALS, scoring.device_leg_totals(intervals), ["leg_id"])
     if DEVICE_DRIFT not in store:
         store.replace(DEVICE_DRIFT, drift.device_drift(touched, rules))
@@ -68,7 +81,8 @@ def refresh_fact(store: TableStore, readings: DataFrame, raw: Tables, rules: Rul
     legs, totals = raw["shipment_legs"], store.read(DEVICE_LEG_TOTALS)
     if FACT in store:
         affected = materialize(affected)
-        legs, totals = legs.join(affected, "leg_id", "left_semi"), totals.join(affected, "leg_id", "left_semi")
+        legs = materialize(legs.join(affected, "leg_id", "left_semi"))
+        totals = totals.join(affected, "leg_id", "left_semi")
     context = scoring.leg_context(legs, raw["shipments"])
     excursions = scoring.leg_excursions(totals, store.read(DEVICE_DRIFT))
     store.upsert(FACT, scoring.shipment_conditions(context, excursions, raw["carriers"], rules), ["leg_id"])

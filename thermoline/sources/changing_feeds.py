@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from thermoline.functions.csv_text import csv_fields
 from thermoline.functions.temperature import from_scale
+from thermoline.functions.text import sql_string
 from thermoline.functions.times import from_epoch_millis
 from thermoline.operators.carrier_records import READING_STATUS, with_consigned_leg
 from thermoline.operators.relational import lookup
@@ -141,7 +142,7 @@ def _by_header(lines: DataFrame) -> DataFrame:
 
 
 def _inferred_units(records: DataFrame) -> DataFrame:
-    """The files whose declared unit is overruled, with the `inferred` steps and scale. A null scale is as declared."""
+    """The files whose declared unit is overruled, with the `inferred` steps and scale. Null means as declared."""
 
     def plausible(steps: str, scale: str) -> str:
         degrees = f"temperature / {steps}"
@@ -152,10 +153,13 @@ def _inferred_units(records: DataFrame) -> DataFrame:
         margin = _PLAUSIBLE_MARGIN_C
         return f"count_if({celsius} BETWEEN safe_temp_min_c - {margin} AND safe_temp_max_c + {margin}) / count(*)"
 
+    # Of units that fit equally well, the one closest to the declaration wins: another scale, other steps, or both.
+    steps, scales = list(map(str, RESOLUTIONS.values())), list(map(sql_string, SCALES))
+    changes = [*product(["int(NULL)"], scales), *product(steps, ["string(NULL)"]), *product(steps, scales)]
     candidates = (
-        f"named_struct('fit', {plausible(str(steps), f'nvl({scale}, scale)')}, 'preference', {-no},"
-        f" 'steps', {steps}, 'scale', {scale})"
-        for no, (scale, steps) in enumerate(product(["string(NULL)", *map(repr, SCALES)], RESOLUTIONS.values()))
+        f"named_struct('fit', {plausible(f'nvl({new_steps}, steps)', f'nvl({new_scale}, scale)')},"
+        f" 'closeness', {-no}, 'steps', {new_steps}, 'scale', {new_scale})"
+        for no, (new_steps, new_scale) in enumerate(changes)
     )
     return (
         records.dropna(subset=["temperature", "safe_temp_min_c", "safe_temp_max_c"])

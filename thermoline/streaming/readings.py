@@ -8,9 +8,8 @@ from thermoline.operators.cleaning import echo_reach, leg_timelines, mark_duplic
 from thermoline.operators.excursions import excursion_readings, spoilage_alerts
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.relational import Tables, matching
-from thermoline.operators.scoring import leg_ranges, range_deviation
-from thermoline.plans.incremental import extend_history, refresh_drift, refresh_fact
-from thermoline.plans.models import Models
+from thermoline.operators.scoring import range_deviation
+from thermoline.plans.incremental import batch_models, extend_history, refresh_drift, refresh_fact
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.day_logs import append_unseen, on_days_of
 from thermoline.sources.scratch import materialize
@@ -96,7 +95,7 @@ def track_signal_sessions(store: TableStore, batch: DataFrame, gap_minutes: int
 def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) -> None:
     """Keep the count, range and mean of the Celsius readings per product and hour, and how many were out of range."""
     new = first_arrivals(store, celsius_readings(batch))
-    ranges = leg_ranges(raw["shipment_legs"], raw["shipments"], raw["products"])
+    ranges = batch_models(new, raw, is_first=HOURLY_CONDITIONS not in store).leg_ranges
     # Without the hint a well-compressed batch would be broadcast, and joined in the few tasks that read the legs.
     parts = (
         range_deviation(new.join(ranges.hint("merge"), "leg_id"))
@@ -136,7 +135,8 @@ def raise_spoilage_alerts(
     store: TableStore, batch: DataFrame, raw: Tables, drift: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Keep one alert per leg at risk under the given `drift` verdicts. A late reading may move or withdraw it."""
-    touched = Models({**raw, "sensor_readings": extend_history(store, batch, skip_known=False)}, rules)
+    readings = extend_history(store, batch, skip_known=False)
+    touched = batch_models(readings, raw, rules, is_first=SPOILAGE_ALERTS not in store)
     alerts = spoilage_alerts(excursion_readings(touched.intervals, drift), rules)
     store.upsert(SPOILAGE_ALERTS, alerts, ["leg_id"], withdraw=batch)
 
