@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -29,9 +30,18 @@ def test_the_comparison_notices_differences(other):
         assert_same_rows([(1, 0.5), (1, 0.5)], other)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward):
+    """The selected comparisons on awkward data, run side by side because each one leaves most cores idle."""
+    selected = [test for test in request.session.items if test.originalname == "test_on_awkward_data"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        names = (test.callspec.params["name"] for test in selected)
+        return {name: pool.submit(assert_as_defined, spark, awkward, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data(spark, awkward, name):
-    assert_as_defined(spark, awkward, name)
+def test_on_awkward_data(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [*MODELS, "validate_landing_lines", "reconcile_carrier_readings"])

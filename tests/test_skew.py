@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, executed_plan, reading, rows_of, write_source
 from thermoline import Sources
-from thermoline.operators.hot_groups import SLICE, HotGroups
+from thermoline.operators.hot_groups import SLICE
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.relational import lookup
 
@@ -53,8 +53,8 @@ def test_a_hot_group_is_divided_and_its_windows_stay_whole(flooded, at_scale, co
 
 def test_a_group_is_hot_only_above_a_fair_share(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id % 10) AS skewed", "id % 10 AS even")
-    assert HotGroups.find(rows, "skewed").values == {-1}
-    assert HotGroups.find(rows, "even") is None
+    assert OrderedGroups.of(rows, "skewed", ["even"]).hot.values == {-1}
+    assert OrderedGroups.of(rows, "even", ["skewed"]).hot is None
 
 
 def test_a_lookup_splits_a_hot_key(spark, at_scale, configure):

@@ -25,7 +25,8 @@ def hash_features(rows: DataFrame, columns: list[str]) -> DataFrame:
 def for_fitting(rows: DataFrame, n_rows: int) -> DataFrame:
     """Spread rows by their key over tasks of a worthwhile size, in a fixed order so that fits can be repeated."""
     key = rows.columns[0]
-    return rows.repartition(math.ceil(n_rows / _ROWS_PER_TASK), key).sortWithinPartitions(key)
+    tasks = min(math.ceil(n_rows / _ROWS_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def with_probability(training: DataFrame, rows: DataFrame, name: str, penalty: float) -> DataFrame:

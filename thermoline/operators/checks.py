@@ -13,6 +13,7 @@ from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.schemas import UNKNOWN
 
 CONVERSION_TOLERANCE_C = 0.01
+MAX_NULL_RATE = 0.05
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -25,6 +26,17 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(f"{column} IS NULL")
 
 
+def check_null_rate(rows: DataFrame, columns: Sequence[str], per: str, max_rate: float = MAX_NULL_RATE) -> DataFrame:
+    """For columns that may be null now and then: the groups by `per` in which one is null too often."""
+    nulls = ", ".join(f"'{column}', {column} IS NULL" for column in columns)
+    return (
+        rows.selectExpr(per, f"stack({len(columns)}, {nulls}) AS (column_name, is_null)")
+        .groupBy(per, "column_name")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(is_null) / count(*) AS null_rate"))
+        .filter(f"null_rate > {max_rate}D")
+    )
+
+
 def check_accepted_values(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
     """Non-null values that are not allowed, with their `n_rows`."""
     return _value_counts(rows.filter(~F.col(column).isin(*allowed)), column)

@@ -28,11 +28,42 @@ _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP = 200
 _SAMPLED_ROWS_PER_SLICE = 50
 # Slices reach their tasks by hash, so it takes several per task to even out.
 _SLICES_PER_TASK = 12
+_MIN_ROWS_PER_TASK = 30_000
 
 SLICE = "_slice"
 UNSLICED = -1
 
 
+def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int | None]:
+    """The hot groups, if any; and the number of tasks that the rows are worth, if that is less than the usual.
+
+    Fewer than 1 / share groups can exceed a share of the rows, which bounds what is collected.
+    """
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    usual_tasks = int(settings.get(_INITIAL_TASKS_SETTING, None) or settings.get("spark.sql.shuffle.partitions"))
+    share = float(settings.get(HOT_SHARE_SETTING, None) or 1 / usual_tasks)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP / min_rows)
+    largest = (
+        rows.select(key)
+        .sample(fraction, seed=0)
+        .rollup(key)
+        .agg(F.expr(f"count(*) / {fraction}D AS _size"), F.expr("grouping_id() = 1 AS _is_total"))
+        .filter(f"_size > {min_rows} OR _is_total")
+        .orderBy(F.desc("_size"))
+        .limit(math.ceil(1 / share) + 1)
+        .collect()
+    )
+    total = sum(size for _, size, is_total in largest if is_total)
+    task_size = max(min_rows, total * share)
+    sizes = {value: size for value, size, is_total in largest if size > task_size and not is_total}
+    hot_rows = sum(sizes.values())
+    hot = HotGroups(key, frozenset(sizes), hot_rows, math.ceil(_SLICES_PER_TASK * hot_rows / task_size))
+    # Spark would shuffle a single partition again for a join.
+    tasks = max(2, math.ceil(total / _MIN_ROWS_PER_TASK))
+    return hot if sizes else None, tasks if tasks < usual_tasks else None
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The hot `values` of the column `key`, the estimated number of their rows, and the slices that these need."""
@@ -42,31 +73,6 @@ class HotGroups:
     n_rows: float
     n_slices: int
 
-    @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotGroups | None:
-        """Look for hot groups. Fewer than 1 / share groups can exceed a share of the rows, which bounds the result."""
-        settings = rows.sparkSession.conf
-        min_rows = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-        tasks = settings.get(_INITIAL_TASKS_SETTING, None) or settings.get("spark.sql.shuffle.partitions")
-        share = float(settings.get(HOT_SHARE_SETTING, None) or 1 / int(tasks))
-        fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP / min_rows)
-        largest = (
-            rows.select(key)
-            .sample(fraction, seed=0)
-            .rollup(key)
-            .agg(F.expr("count(*) AS _size"), F.expr("grouping_id() = 1 AS _is_total"))
-            .filter(f"_size > {min_rows * fraction}")
-            .orderBy(F.desc("_size"))
-            .limit(math.ceil(1 / share) + 1)
-            .collect()
-        )
-        task_size = max([min_rows * fraction] + [size * share for _, size, is_total in largest if is_total])
-        sizes = {value: size for value, size, is_total in largest if size > task_size and not is_total}
-        if not sizes:
-            return None
-        sampled = sum(sizes.values())
-        return cls(key, frozenset(sizes), sampled / fraction, math.ceil(_SLICES_PER_TASK * sampled / task_size))
-
     @property
     def is_hot(self) -> Column:
         key = F.col(self.key)

@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thermoline.operators.hot_groups import SLICE, HotGroups
+from thermoline.operators.hot_groups import SLICE, HotGroups, size_up
 from thermoline.operators.relational import matching
 from thermoline.sources.scratch import materialize
 
@@ -41,6 +41,7 @@ class OrderedGroups:
     key: str
     order: tuple[str, ...]
     hot: HotGroups | None = None
+    n_tasks: int | None = None
     is_spread: bool = False
 
     @classmethod
@@ -50,15 +51,19 @@ class OrderedGroups:
         Looking for hot groups reads the key column once. If `rows` is costly to compute, pass as `sized_by` a cheap
         frame in which the same groups are at least as large.
         """
-        hot = HotGroups.find(rows if sized_by is None else sized_by, key)
-        return cls(hot.with_slice(rows, order) if hot else rows, key, tuple(order), hot)
+        hot, n_tasks = size_up(rows if sized_by is None else sized_by, key)
+        return cls(hot.with_slice(rows, order) if hot else rows, key, tuple(order), hot, n_tasks)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(SLICE) if self.hot else self.frame
 
     def spread(self) -> OrderedGroups:
         """Shuffle the rows by group, or slice, unless that has been done. Windows and joins begin with this."""
-        return self if self.is_spread else replace(self, frame=self.frame.repartition(*self._partition), is_spread=True)
+        if self.is_spread:
+            return self
+        # Adaptive execution does not merge the small partitions of a cached frame, so few rows ask for few tasks.
+        tasks = [self.n_tasks] if self.n_tasks else []
+        return replace(self, frame=self.frame.repartition(*tasks, *self._partition), is_spread=True)
 
     @contextmanager
     def cached(self) -> Iterator[OrderedGroups]:

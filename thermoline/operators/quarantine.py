@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermoline.operators.check_suite import Check
 from thermoline.operators.ordered_groups import OrderedGroups
@@ -16,15 +17,18 @@ def with_quarantine_reason(rows: DataFrame, checks: Sequence[Check], kept_parent
     """
     key, *others = rows.columns
     judged = OrderedGroups.of(rows, key, others).with_running(copy_no=("sum", "1")).rows()
+    is_repeat = f"copy_no > 1 AND {key} IS NOT NULL"
     orphaned = []
     for check in checks:
         if check.parent:
             parent = kept_parents[check.parent]
-            keys = parent.selectExpr(f"{parent.columns[0]} AS {check.column}", f"true AS found_{check.column}")
-            judged = judged.join(keys, check.column, "left")
+            keys = parent.selectExpr(f"{parent.columns[0]} AS found_{check.column}")
+            # A repeat's parent does not matter, so a flood of copies is spread by looking up their numbers instead.
+            sought = f"IF({is_repeat}, string(copy_no), {check.column})"
+            judged = judged.join(keys, F.expr(f"{sought} = found_{check.column}"), "left")
             orphaned.append(f"{check.suspect} AND found_{check.column} IS NULL")
     faults = {
-        "repeated_key": [f"copy_no > 1 AND {key} IS NOT NULL"],
+        "repeated_key": [is_repeat],
         "missing_value": [check.suspect for check in checks if check.name == "not_null"],
         "stray_value": [check.suspect for check in checks if check.name == "accepted_values"],
         "no_parent": orphaned,

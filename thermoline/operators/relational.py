@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Tables = Mapping[str, DataFrame]
 
@@ -36,11 +37,7 @@ def matching(
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few result values, such as counts and names, as a frame that needs no Python worker to be read."""
-    as_text = [[None if value is None else str(value) for value in row] for row in rows]
-    fields = (column.split() for column in schema.split(","))
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.from_json(F.lit(json.dumps(as_text)), "array<array<string>>")).alias("row"))
-        .selectExpr(*(f"CAST(row[{no}] AS {data_type}) AS {name}" for no, (name, data_type) in enumerate(fields)))
-    )
+    """A few rows of results, such as counts and names, as a frame that needs no Python worker to be read."""
+    columns = T.StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), T.ArrayType(columns))))

@@ -100,19 +100,20 @@ def device_leg_totals(intervals: DataFrame) -> DataFrame:
     )
 
 
+def excursion_totals() -> list[Column]:
+    """Aggregates over a leg's flagged `device_leg_totals`. A drifted device's time goes to no other device."""
+    return [
+        F.expr("sum(readings) AS total_readings"),
+        F.expr("sum(IF(is_drift_flagged, readings, 0)) AS drift_flagged_readings"),
+        F.expr("sum(IF(is_drift_flagged, 0, readings)) AS clean_readings"),
+        F.expr("sum(IF(is_drift_flagged, 0, exposed_minutes)) AS minutes_out_of_range"),
+        F.expr("max(IF(is_drift_flagged, NULL, peak_deviation_c)) AS max_temp_deviation_c"),
+    ]
+
+
 def leg_excursions(totals: DataFrame, drift: DataFrame) -> DataFrame:
-    """Each leg's reading counts, minutes out of range and worst deviation. A drifted device's time goes to nobody."""
-    return (
-        flag_drifted(totals, drift)
-        .groupBy("leg_id")
-        .agg(
-            F.expr("sum(readings) AS total_readings"),
-            F.expr("sum(IF(is_drift_flagged, readings, 0)) AS drift_flagged_readings"),
-            F.expr("sum(IF(is_drift_flagged, 0, readings)) AS clean_readings"),
-            F.expr("sum(IF(is_drift_flagged, 0, exposed_minutes)) AS minutes_out_of_range"),
-            F.expr("max(IF(is_drift_flagged, NULL, peak_deviation_c)) AS max_temp_deviation_c"),
-        )
-    )
+    """Each leg's reading counts, minutes out of range and worst deviation, leaving out drifted devices."""
+    return flag_drifted(totals, drift).groupBy("leg_id").agg(*excursion_totals())
 
 
 def drift_coverage(legs: DataFrame) -> DataFrame:
@@ -133,6 +134,16 @@ def spoilage_risk(legs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def risk_tiers(fact: DataFrame, severe_minutes: int = 120) -> DataFrame:
+    """Add `risk_tier`, which splits the legs at risk into 'high' and 'severe', and the others into 'none' and 'low'."""
+    tier = f"""CASE spoilage_risk_flag
+        WHEN true THEN IF(minutes_out_of_range > {severe_minutes}, 'severe', 'high')
+        WHEN false THEN IF(minutes_out_of_range > 0, 'low', 'none')
+        ELSE 'unscoreable'
+    END"""
+    return fact.withColumn("risk_tier", F.expr(tier))
+
+
 def leg_emissions(legs: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add `estimated_emissions_kg`: the planned distance at the carrier's emission factor."""
     factors = carriers.selectExpr("carrier_id", "emissions_factor_kg_co2_per_km AS kg_per_km")

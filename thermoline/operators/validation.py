@@ -1,14 +1,19 @@
 """Comparing the star schema with the raw tables and with the known cooling failures."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoline.operators.drift import drift_verdict, judge_devices
 from thermoline.operators.profiling import profile_volumes
-from thermoline.operators.relational import Tables
+from thermoline.operators.relational import Tables, lookup
+from thermoline.operators.scoring import excursion_totals, spoilage_risk
+from thermoline.rules import DEFAULT_RULES, Rules
 
 SWEEP_THRESHOLDS = (0, 15, 30, 45, 60, 90, 120, 240)
+SWEEP_DRIFT_LIMITS = (0.5, 1.0, 1.5, 2.0, 3.0, 4.0)
 
 
 def risk_distribution(fact: DataFrame) -> DataFrame:
@@ -56,6 +61,51 @@ def risk_threshold_sweep(fact: DataFrame, thresholds: Sequence[int] = SWEEP_THRE
     )
 
 
+def drift_limit_sweep(
+    totals: DataFrame, legs: DataFrame, limits: Sequence[float] = SWEEP_DRIFT_LIMITS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How the legs of `device_leg_totals` would be judged under each drift limit.
+
+    A strict limit distrusts sound devices and leaves their legs unscoreable; a lax one lets biased devices raise
+    false alarms.
+    """
+    verdicts = [drift_verdict(replace(rules, drift_limit_c=limit))["is_drift_flagged"] for limit in limits]
+    devices = judge_devices(totals).select("device_id", F.array(*verdicts).alias("verdicts"))
+    return (
+        lookup(totals, devices, "device_id")
+        .join(legs.select("leg_id", "has_cold_chain_break"), "leg_id")
+        .select("*", F.posexplode(F.lit(list(map(float, limits)))).alias("limit_no", "drift_limit_c"))
+        .withColumn("is_drift_flagged", F.expr("verdicts[limit_no] IS TRUE"))
+        .groupBy("leg_id", "has_cold_chain_break", "drift_limit_c")
+        .agg(*excursion_totals())
+        .transform(spoilage_risk, rules)
+        .groupBy("drift_limit_c")
+        .agg(
+            F.expr("count_if(spoilage_risk_flag IS NULL) AS unscoreable_legs"),
+            F.expr("count_if(spoilage_risk_flag) AS at_risk_legs"),
+            F.expr("count_if(spoilage_risk_flag AND has_cold_chain_break) AS true_positives"),
+            F.expr("count_if(spoilage_risk_flag AND NOT has_cold_chain_break) AS false_positives"),
+        )
+    )
+
+
+def missed_breaks(context: DataFrame, excursions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The legs with a known cooling failure that are not flagged as at risk, each with the reason."""
+    failures = context.filter("has_cold_chain_break").join(excursions, "leg_id", "left")
+    return (
+        spoilage_risk(failures, replace(rules, unknown_range_unscoreable=True))
+        .filter("spoilage_risk_flag IS NOT TRUE")
+        .selectExpr(
+            "leg_id",
+            "shipment_id",
+            "product_id",
+            "minutes_out_of_range",
+            "max_temp_deviation_c",
+            "nvl(unscoreable_reason, IF(max_temp_deviation_c > 0, 'too_short', 'stayed_in_range')) AS miss_reason",
+        )
+    )
+
+
 def reconcile_star(raw: Tables, gold: Tables) -> DataFrame:
     """Five counts of the star schema beside what the raw tables lead one to expect."""
     counted = {

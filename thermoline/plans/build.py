@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.operators.profiling import profile_volumes
-from thermoline.operators.relational import Tables, literal_rows
+from thermoline.operators.relational import Tables, literal_rows, union_all
 from thermoline.plans.models import LAYERS, Models
 from thermoline.plans.quality import quality_report
 from thermoline.rules import DEFAULT_RULES, Rules
+from thermoline.session import concurrently
 from thermoline.sources.raw import Sources
-from thermoline.sources.scratch import scratch_path, scratch_scope
+from thermoline.sources.scratch import materialize, scratch_path, scratch_scope
 from thermoline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -162,9 +163,21 @@ def gold_tables(store: TableStore) -> dict[str, DataFrame]:
 
 
 def _write_and_check(store: TableStore, models: Models) -> DataFrame:
-    gold = store.replace_all(models.layer("gold"))
-    tables = models.layer("bronze") | models.layer("silver") | gold
-    return store.replace(CHECK_RESULTS, quality_report(tables, models.rules))
+    """Write the gold tables and the check results. A layer is checked while the next is still being built."""
+    spark, bronze = store.spark, models.layer("bronze")
+
+    def check(layer: str, tables: Tables) -> DataFrame:
+        return materialize(quality_report(tables, models.rules, layer))
+
+    def check_derived_layers() -> list[DataFrame]:
+        gold = models.layer("gold")
+        views = bronze | models.layer("silver")
+        return concurrently(
+            spark, lambda: check("silver", views), lambda: check("gold", views | store.replace_all(gold))
+        )
+
+    raw_results, derived_results = concurrently(spark, lambda: check("bronze", bronze), check_derived_layers)
+    return store.replace(CHECK_RESULTS, union_all([raw_results, *derived_results]))
 
 
 def _build_layers(models: Models, store: TableStore, target: Target) -> DataFrame:

@@ -24,7 +24,7 @@ def run_daily_batch(
     """Merge landed `lines` into the destination's raw tables, rebuild the gold tables and return the run's summary.
 
     The first run copies the raw tables from `source`. Raw tables, gold tables, check results and summary are published
-    in one step: a run that stops leaves no trace, and a run without new lines returns the last summary.
+    in one step: a run that stops changes nothing, and a run without new lines returns the last summary.
     """
     store = TableStore(spark, destination)
     has_run = RUN_SUMMARY in store

@@ -16,7 +16,7 @@ from thermoline.operators import drift, scoring
 from thermoline.operators.relational import Tables, lookup, matching
 from thermoline.plans.models import FACT, Models
 from thermoline.rules import DEFAULT_RULES, Rules
-from thermoline.sources.day_logs import append_by_day, on_days_of
+from thermoline.sources.day_logs import on_days_of
 from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
 
@@ -40,19 +40,14 @@ def extend_history(store: TableStore, readings: DataFrame, skip_known: bool = Tr
         earlier = materialize(on_days_of(store.read(READING_HISTORY), days).join(legs, "leg_id", "left_semi"))
         if skip_known:
             readings = lookup(readings, earlier.select("reading_id").distinct(), "reading_id", "left_anti")
-    added = append_by_day(store, READING_HISTORY, readings)
+    added = store.append(READING_HISTORY, readings, sort_by="day")
     store.append(LEG_DAYS, added.select("leg_id", "day").distinct())
     return added.unionByName(earlier).drop("day")
 
 
-def batch_models(readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES, is_first: bool = False) -> Models:
-    """The models over just these readings and their legs, so that a small batch shuffles no large table.
-
-    A first batch is the backlog, which concerns most legs anyway.
-    """
-    legs = raw["shipment_legs"]
-    if not is_first:
-        legs = materialize(lookup(legs, readings.select("leg_id").distinct(), "leg_id", "left_semi"))
+def batch_models(readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> Models:
+    """The models over just these readings and their legs, so that a small batch shuffles no large table."""
+    legs = materialize(lookup(raw["shipment_legs"], readings.select("leg_id").distinct(), "leg_id", "left_semi"))
     return Models(ChainMap({"sensor_readings": readings, "shipment_legs": legs}, raw), rules)
 
 
@@ -61,7 +56,7 @@ def refresh_drift(store: TableStore, readings: DataFrame, raw: Tables, rules: Ru
 
     Returns the legs whose score may have changed.
     """
-    intervals = batch_models(readings, raw, rules, is_first=DEVICE_DRIFT not in store).intervals.rows()
+    intervals = batch_models(readings, raw, rules).intervals.rows()
     touched = store.upsert(DEVICE_LEG_TOTALS, scoring.device_leg_totals(intervals), ["leg_id"])
     if DEVICE_DRIFT not in store:
         store.replace(DEVICE_DRIFT, drift.device_drift(touched, rules))

@@ -71,13 +71,14 @@ def _merge_table(store: TableStore, table: str, accepted: DataFrame) -> DataFram
     winners = accepted.groupBy(key).agg(
         F.expr(f"max_by({record}, line_id) AS new"), F.expr("max(line_id) AS line_id"), F.expr("count(*) AS versions")
     )
-    known = lookup(store.read(table), accepted.select(key).distinct(), key, "left_semi")
     if table in CORRECTABLE_TABLES:
-        known = known.selectExpr(key, f"{record} AS old")
+        stored = store.read(table).selectExpr(key, f"{record} AS old")
         action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'updated' END"
     else:
-        known = known.selectExpr(key, "true AS old").distinct()
+        stored = store.read(table).select(key).distinct().withColumn("old", F.lit(True))
         action = "IF(old IS NULL, 'inserted', 'unchanged')"
+    # With a small batch this filters the stored table as it is scanned, and nothing large is shuffled.
+    known = stored.join(accepted.select(key).distinct(), key, "left_semi")
     decided = materialize(winners.join(known, key, "left").withColumn("action", F.expr(action)).drop("old"))
     changes = decided.filter("action <> 'unchanged'").select("new.*")
     if table in CORRECTABLE_TABLES:

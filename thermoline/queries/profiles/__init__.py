@@ -78,6 +78,18 @@ def risk_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
     return validation.risk_threshold_sweep(Models.at(spark, source).shipment_conditions)
 
 
+def drift_limit_sweep(spark: SparkSession, source: str) -> DataFrame:
+    """How the drift limit trades unscoreable legs against false alarms."""
+    models = Models.at(spark, source)
+    return validation.drift_limit_sweep(models.device_leg_totals, models.raw["shipment_legs"])
+
+
+def missed_breaks(spark: SparkSession, source: str) -> DataFrame:
+    """The known cooling failures that the verdict misses, and why."""
+    models = Models.at(spark, source)
+    return validation.missed_breaks(models.leg_context, models.leg_excursions)
+
+
 def reconcile_star(spark: SparkSession, source: str) -> DataFrame:
     """The star schema's row counts beside those that the raw tables call for."""
     models = Models.at(spark, source)

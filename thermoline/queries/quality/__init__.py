@@ -47,6 +47,12 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def check_null_rate(spark: SparkSession, source: str) -> DataFrame:
+    """The weeks in which more than 5 percent of the shipments name no product, or no route."""
+    shipments = Sources(spark, source)["shipments"].selectExpr("*", "trunc(ship_date, 'week') AS ship_week")
+    return checks.check_null_rate(shipments, ["product_id", "route_id"], per="ship_week")
+
+
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     """The fuel types, transport modes, units and event types that are not on their lists."""
     raw = Sources(spark, source)

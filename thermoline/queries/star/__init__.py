@@ -94,6 +94,12 @@ def spoilage_risk(spark: SparkSession, source: str, threshold_minutes: int = _TH
     return legs.select("leg_id", "product_id", "minutes_out_of_range", "spoilage_risk_flag", "unscoreable_reason")
 
 
+def risk_tiers(spark: SparkSession, source: str) -> DataFrame:
+    """Each leg's verdict as a tier, from 'none' to 'severe'. Without a known safe range it is 'unscoreable'."""
+    fact = Models.at(spark, source, Rules(unknown_range_unscoreable=True)).shipment_conditions
+    return scoring.risk_tiers(fact).select("leg_id", "shipment_id", "minutes_out_of_range", "risk_tier")
+
+
 def excursion_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each leg's time out of range as separate episodes, with start, length and peak."""
     models = Models.at(spark, source)

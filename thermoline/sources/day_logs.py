@@ -17,14 +17,9 @@ def on_days_of(log: DataFrame, wanted: DataFrame, day: str = "day") -> DataFrame
     return log.filter(f"{day} IN ({days or 'NULL'})" + (f" OR {day} IS NULL" if None in numbers else ""))
 
 
-def append_by_day(store: TableStore, name: str, rows: DataFrame, day: str = "day") -> DataFrame:
-    """Append `rows` to a log and return them as stored."""
-    return store.append(name, rows.sortWithinPartitions(day))
-
-
 def append_unseen(store: TableStore, name: str, rows: DataFrame, key: str, day: str = "day") -> DataFrame:
     """Append one of each row whose `key` is not in the log yet, and return those. Rows that share a key are copies."""
     unseen = rows.distinct()
     if name in store:
         unseen = unseen.join(on_days_of(store.read(name), rows, day), key, "left_anti").select(*rows.columns)
-    return append_by_day(store, name, unseen, day)
+    return store.append(name, unseen, sort_by=day)

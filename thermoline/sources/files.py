@@ -58,3 +58,4 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._own, True)
+        self._files.cancelDeleteOnExit(self._own)

@@ -24,8 +24,8 @@ from thermoline.operators.relational import Tables, matching, union_all
 from thermoline.session import for_each
 from thermoline.sources.files import Folder
 
-# After this many upserts a table is written out whole, which keeps the cost of reading it flat.
-MAX_PENDING_UPSERTS = 16
+# This many small writes are merged into one, which keeps the cost of reading a table flat.
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass
@@ -34,6 +34,7 @@ class _Table:
 
     schema: dict
     folders: list[str]
+    appends: int = 0
     key: list[str] = field(default_factory=list)
     replaced_keys: dict[str, str] = field(default_factory=dict)
 
@@ -79,13 +80,20 @@ class TableStore:
         """`replace` several tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
-        if name not in self:
-            return self.replace(name, rows)
-        folder = self._write(name, rows)
-        self._tables[name].folders.append(folder)
-        return self._scan(rows.schema, [folder])
+    def append(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+        """Add `rows` to the table, in files sorted by a column if one is named, and return them as stored.
+
+        Every 16th append merges the last 16 folders, every 256th the last 16 of those, and so on. A table thus has few
+        folders however long a stream runs, and no row is rewritten more than a few times.
+        """
+        stored = self._add(name, rows, sort_by)
+        table = self._tables[name]
+        appends = table.appends = table.appends + 1
+        while appends % FOLDERS_PER_MERGE == 0 and not table.replaced_keys:
+            newest = self._scan(stored.schema, table.folders[-FOLDERS_PER_MERGE:])
+            table.folders[-FOLDERS_PER_MERGE:] = [self._write(name, newest, sort_by)]
+            appends //= FOLDERS_PER_MERGE
+        return stored
 
     def split(
         self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]], append: bool = False
@@ -109,13 +117,14 @@ class TableStore:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], withdraw: DataFrame | None = None) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same `key`, and return them as stored.
 
-        Stored rows whose key is in `withdraw` go too, with or without a successor. Only the change is written.
+        Stored rows whose key is in `withdraw` go too, with or without a successor. Only the change is written,
+        until enough have piled up to rewrite the table.
         """
         if name not in self:
             return self.replace(name, rows)
-        if len(self._tables[name].replaced_keys) >= MAX_PENDING_UPSERTS:
+        if len(self._tables[name].replaced_keys) >= FOLDERS_PER_MERGE:
             self.replace(name, self.read(name))
-        stored = self.append(name, rows)
+        stored = self._add(name, rows)
         table = self._tables[name]
         keys_folder = table.folders[-1]
         if withdraw is not None:
@@ -144,9 +153,14 @@ class TableStore:
         }
         return [self._root / folder for folder in self._root.find("data/*/*") if folder not in in_use]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _add(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+        folder = self._write(name, rows, sort_by)
+        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [])).folders.append(folder)
+        return self._scan(rows.schema, [folder])
+
+    def _write(self, name: str, rows: DataFrame, sort_by: str | None = None) -> str:
         folder = f"data/{name}/{uuid4().hex}"
-        rows.write.parquet(self._root / folder)
+        (rows.sortWithinPartitions(sort_by) if sort_by else rows).write.parquet(self._root / folder)
         return folder
 
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:

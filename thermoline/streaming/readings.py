@@ -95,7 +95,7 @@ def track_signal_sessions(store: TableStore, batch: DataFrame, gap_minutes: int
 def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) -> None:
     """Keep the count, range and mean of the Celsius readings per product and hour, and how many were out of range."""
     new = first_arrivals(store, celsius_readings(batch))
-    ranges = batch_models(new, raw, is_first=HOURLY_CONDITIONS not in store).leg_ranges
+    ranges = batch_models(new, raw).leg_ranges
     # Without the hint a well-compressed batch would be broadcast, and joined in the few tasks that read the legs.
     parts = (
         range_deviation(new.join(ranges.hint("merge"), "leg_id"))
@@ -135,8 +135,7 @@ def raise_spoilage_alerts(
     store: TableStore, batch: DataFrame, raw: Tables, drift: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Keep one alert per leg at risk under the given `drift` verdicts. A late reading may move or withdraw it."""
-    readings = extend_history(store, batch, skip_known=False)
-    touched = batch_models(readings, raw, rules, is_first=SPOILAGE_ALERTS not in store)
+    touched = batch_models(extend_history(store, batch, skip_known=False), raw, rules)
     alerts = spoilage_alerts(excursion_readings(touched.intervals, drift), rules)
     store.upsert(SPOILAGE_ALERTS, alerts, ["leg_id"], withdraw=batch)
 
