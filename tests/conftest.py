@@ -1,12 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import clean_tables, write_source
+from tests.support import AT_SCALE, clean_tables, session_settings, write_source
 from thermoline import create_session
-from thermoline.operators.hot_groups import HOT_ROWS_SETTING, HOT_SHARE_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -52,19 +52,10 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    changed = set()
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-            changed.add(name)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def at_scale(configure):
-    """Plans as for huge tables: nothing is broadcast, and any group with a tenth of the rows is hot."""
-    configure({HOT_ROWS_SETTING: "10", HOT_SHARE_SETTING: "0.1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AT_SCALE)

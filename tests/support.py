@@ -1,8 +1,9 @@
 """Building small tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -10,15 +11,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from thermoline.operators.hot_groups import HOT_ROWS_SETTING, HOT_SHARE_SETTING
 from thermoline.queries import with_definitions
 from thermoline.schemas import SCHEMAS
 
 # Clocks in New York, the zone of the test session, skip from 02:00 to 03:00 on this day.
 START = datetime(2024, 3, 10, 1, 30)
 
+# Plans as for huge tables: nothing is broadcast, and any group with a tenth of the rows is hot.
+AT_SCALE = {HOT_ROWS_SETTING: "10", HOT_SHARE_SETTING: "0.1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {"string": "varchar", "timestamp_ntz": "timestamp"}
 
 Records = Sequence[Mapping]
@@ -28,6 +34,27 @@ def at(minutes: float = 0, seconds: float = 0) -> datetime:
     return START + timedelta(minutes=minutes, seconds=seconds)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run `check` for the `name` of each selected test that uses the calling fixture.
+
+    One small query leaves most cores idle, so several run at once. A test gets its own outcome from `result()`.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def record(table: str, *values) -> dict:
     """Values for the leading columns of a table."""
     return dict(zip(SCHEMAS[table].names, values))

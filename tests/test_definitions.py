@@ -1,11 +1,11 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import AT_SCALE, assert_matches_sql, assert_same_rows, session_settings, side_by_side
 from thermoline import queries
 from thermoline.queries import catalog, sql_definition
 
@@ -18,6 +18,27 @@ def assert_as_defined(spark, source, name):
     assert_matches_sql(QUERIES[name](spark, str(source)), source, sql_definition(name))
 
 
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward):
+    return side_by_side(request, partial(assert_as_defined, spark, awkward))
+
+
+@pytest.fixture(scope="module")
+def on_realistic_data(request, spark, data_dir):
+    return side_by_side(request, partial(assert_as_defined, spark, data_dir / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty):
+    return side_by_side(request, partial(assert_as_defined, spark, empty))
+
+
+@pytest.fixture(scope="module")
+def with_hot_groups(request, spark, awkward):
+    with session_settings(spark, AT_SCALE):
+        return side_by_side(request, partial(assert_as_defined, spark, awkward))
+
+
 def test_only_estimates_iterations_and_learned_models_lack_a_definition():
     iterative = {"robust_device_drift", "device_bias_cross_calibration", "safest_route_chains"}
     undefined = QUERIES.keys() - set(DEFINED) - iterative
@@ -30,31 +51,22 @@ def test_the_comparison_notices_differences(other):
         assert_same_rows([(1, 0.5), (1, 0.5)], other)
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, awkward):
-    """The selected comparisons on awkward data, run side by side because each one leaves most cores idle."""
-    selected = [test for test in request.session.items if test.originalname == "test_on_awkward_data"]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        names = (test.callspec.params["name"] for test in selected)
-        return {name: pool.submit(assert_as_defined, spark, awkward, name) for name in names}
-
-
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data(comparisons, name):
-    comparisons[name].result()
+def test_on_awkward_data(on_awkward_data, name):
+    on_awkward_data[name].result()
 
 
 @pytest.mark.parametrize("name", [*MODELS, "validate_landing_lines", "reconcile_carrier_readings"])
-def test_on_realistic_data(spark, data_dir, name):
-    assert_as_defined(spark, data_dir / "sf0.01", name)
+def test_on_realistic_data(on_realistic_data, name):
+    on_realistic_data[name].result()
 
 
 @pytest.mark.parametrize(
     "name",
     [*MODELS, "profile_volumes", "profile_drift", "risk_threshold_sweep", "risk_emissions_cube", "reconcile_star"],
 )
-def test_on_empty_tables(spark, empty, name):
-    assert_as_defined(spark, empty, name)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize(
@@ -74,5 +86,5 @@ def test_on_empty_tables(spark, empty, name):
         "stream_delivery_conditions",
     ],
 )
-def test_with_hot_groups_sliced(spark, awkward, at_scale, name):
-    assert_as_defined(spark, awkward, name)
+def test_with_hot_groups_sliced(with_hot_groups, name):
+    with_hot_groups[name].result()

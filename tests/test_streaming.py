@@ -4,7 +4,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_matches_sql, at, clean_tables, reading, rows_of, write_source
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    clean_tables,
+    reading,
+    rows_of,
+    session_settings,
+    side_by_side,
+    write_source,
+)
 from thermoline import TableStore
 from thermoline.queries import catalog, sql_definition, streams
 from thermoline.streaming import jobs
@@ -35,12 +45,22 @@ def deliver(spark, source, destination):
     return resume
 
 
+@pytest.fixture(scope="module")
+def in_three_batches(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("batches")
+    shuffled = write_source(folder / "source", awkward_tables(seed=1), files=3)
+
+    def compare(name):
+        assert_matches_sql(catalog()[name](spark, shuffled, str(folder / name)), shuffled, sql_definition(name))
+        assert TableStore(spark, str(folder / name)).notes["last_batch"] == 2
+
+    with session_settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        return side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", [name for name in catalog() if name.startswith("stream_")])
-def test_shuffled_batches_give_the_batch_result(spark, tmp_path, destination, configure, name):
-    configure({FILES_PER_BATCH_SETTING: "1"})
-    shuffled = write_source(tmp_path / "shuffled", awkward_tables(seed=1), files=3)
-    assert_matches_sql(catalog()[name](spark, shuffled, destination), shuffled, sql_definition(name))
-    assert TableStore(spark, destination).notes["last_batch"] == 2
+def test_shuffled_batches_give_the_batch_result(in_three_batches, name):
+    in_three_batches[name].result()
 
 
 @pytest.mark.parametrize("is_published", [False, True])

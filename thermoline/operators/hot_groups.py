@@ -28,7 +28,11 @@ _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP = 200
 _SAMPLED_ROWS_PER_SLICE = 50
 # Slices reach their tasks by hash, so it takes several per task to even out.
 _SLICES_PER_TASK = 12
+# Beyond this the slices grow instead, which bounds the sample that their limits are taken from.
+_MAX_SLICES = 50_000
 _MIN_ROWS_PER_TASK = 30_000
+# In seconds since 1970; where null times sort.
+_BEFORE_ALL_TIMES = -1e15
 
 SLICE = "_slice"
 UNSLICED = -1
@@ -58,10 +62,11 @@ def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int | None]:
     task_size = max(min_rows, total * share)
     sizes = {value: size for value, size, is_total in largest if size > task_size and not is_total}
     hot_rows = sum(sizes.values())
-    hot = HotGroups(key, frozenset(sizes), hot_rows, math.ceil(_SLICES_PER_TASK * hot_rows / task_size))
+    slices = min(_MAX_SLICES, math.ceil(_SLICES_PER_TASK * hot_rows / task_size))
+    hot = HotGroups(key, frozenset(sizes), hot_rows, slices) if sizes else None
     # Spark would shuffle a single partition again for a join.
     tasks = max(2, math.ceil(total / _MIN_ROWS_PER_TASK))
-    return hot if sizes else None, tasks if tasks < usual_tasks else None
+    return hot, (tasks if tasks < usual_tasks else None)
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,7 @@ class HotGroups:
 
     def _sliced_by_time(self, rows: DataFrame, time: str) -> DataFrame | None:
         """Cut at sampled quantiles of the time. This moves no data, but cannot divide a flood of equal times."""
-        timed = rows.withColumn("_second", elapsed("1 SECOND", EPOCH, time).cast("double"))
-        timed = timed.withColumn("_second", F.expr("nvl(_second, -1e15)"))
+        timed = rows.withColumn("_second", F.coalesce(elapsed("1 SECOND", EPOCH, time), F.lit(_BEFORE_ALL_TIMES)))
         levels = [no / self.n_slices for no in range(self.n_slices)]
         sample = timed.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE * self.n_slices / self.n_rows), seed=0)
         cuts = Counter(sample.filter(self.is_hot).approxQuantile("_second", levels, relativeError=0.1 / self.n_slices))
