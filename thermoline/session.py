@@ -8,11 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins rely on adaptive execution to split a hot key, also where that costs the next aggregate a shuffle.
-SKEW_SETTINGS = {
+RUNTIME_SETTINGS = {
+    # Joins rely on adaptive execution to split a hot key, also where that costs the next aggregate a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets larger methods, such as the one generated for typing landed lines.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _START_SETTINGS = {
@@ -27,13 +29,14 @@ _START_SETTINGS = {
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("thermoline").config(map=_START_SETTINGS | SKEW_SETTINGS | (settings or {}))
+    settings = _START_SETTINGS | RUNTIME_SETTINGS | (settings or {})
+    builder = SparkSession.builder.appName("thermoline").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Apply `SKEW_SETTINGS` to a session that was started elsewhere."""
-    for name, value in SKEW_SETTINGS.items():
+def tune_session(spark: SparkSession) -> None:
+    """Apply `RUNTIME_SETTINGS` to a session that was started elsewhere."""
+    for name, value in RUNTIME_SETTINGS.items():
         spark.conf.set(name, value)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.operators.staging import stage
 from thermoline.schemas import RAW_TABLES, SCHEMAS
-from thermoline.session import enable_skew_handling, for_each
+from thermoline.session import for_each, tune_session
 from thermoline.sources.store import TableStore
 
 
@@ -17,7 +17,7 @@ class Sources(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        enable_skew_handling(spark)
+        tune_session(spark)
         self.spark = spark
         self._root = str(root).rstrip("/")
         self._store = TableStore(spark, root)

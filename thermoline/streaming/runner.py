@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoline.schemas import SCHEMAS
-from thermoline.session import enable_skew_handling
+from thermoline.session import tune_session
 from thermoline.sources.scratch import scratch_path, scratch_scope
 from thermoline.sources.store import TableStore
 
@@ -17,7 +17,7 @@ FILES_PER_BATCH_SETTING = "spark.thermoline.stream.maxFilesPerBatch"
 
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The Parquet files of `<root>/<table>.parquet` as they appear, with the table's declared schema."""
-    enable_skew_handling(spark)
+    tune_session(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
