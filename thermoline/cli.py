@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoline.operators.staging import stage
 from thermoline.plans import build, csv_load, daily, incremental
 from thermoline.plans.dashboard import refresh_dashboard
+from thermoline.plans.models import FACT_SOURCES
 from thermoline.plans.quarantine import quarantine
 from thermoline.queries import catalog
 from thermoline.rules import DEFAULT_RULES, Rules
-from thermoline.schemas import SCHEMAS
 from thermoline.session import create_session
 from thermoline.sources.csv_files import export_csv
 from thermoline.sources.landing import read_landing_files
@@ -85,9 +86,9 @@ def _daily(spark: SparkSession, options: Options) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Update a stored fact table with the readings that it has not seen."""
-    raw, store = Sources(spark, options.source).verified(), TableStore(spark, options.destination)
+    raw, store = Sources(spark, options.source).verified(FACT_SOURCES), TableStore(spark, options.destination)
     if options.readings:
-        raw["sensor_readings"] = spark.read.schema(SCHEMAS["sensor_readings"]).parquet(options.readings)
+        raw["sensor_readings"] = stage(spark.read.parquet(options.readings), "sensor_readings")
     incremental.refresh_fact(store, incremental.extend_history(store, raw["sensor_readings"]), raw, _rules(options))
     store.publish()
 

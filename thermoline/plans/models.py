@@ -17,6 +17,7 @@ from thermoline.sources.raw import Sources
 from thermoline.sources.scratch import materialize
 
 FACT = "shipment_conditions"
+FACT_SOURCES = ("sensor_readings", "shipment_legs", "shipments", "products", "carriers")
 LAYERS = {
     "bronze": RAW_TABLES,
     "silver": ("dedup_readings", "normalize_units", "device_drift", "flag_readings", "sequence_events"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoline.functions.times import arrived_before
 from thermoline.plans import build, daily, incremental
 from thermoline.plans.dashboard import refresh_dashboard
-from thermoline.plans.models import FACT, Models
+from thermoline.plans.models import FACT, FACT_SOURCES, Models
 from thermoline.plans.quarantine import quarantine
 from thermoline.sources.raw import Sources
 from thermoline.sources.scratch import scratch_path
@@ -66,7 +66,7 @@ def incremental_fact_refresh(
     spark: SparkSession, source: str, destination: str | None = None, cutoff: date = date(2024, 5, 1)
 ) -> DataFrame:
     """Store the fact table as it stood at `cutoff`, update it with the later arrivals, and show what changed."""
-    raw = Sources(spark, source)
+    raw = Sources(spark, source).verified(FACT_SOURCES)
     store = TableStore(spark, destination or scratch_path(spark, "incremental"))
     readings, is_early = raw["sensor_readings"], arrived_before(cutoff)
     if FACT not in store:

@@ -78,7 +78,7 @@ def merge_landing_batch(spark: SparkSession, source: str, destination: str | Non
     """Upsert the landed lines into copies of their tables, and say what became of each record."""
     sources = Sources(spark, source)
     store = TableStore(spark, destination or scratch_path(spark, "merged"))
-    landing.copy_missing_tables(store, {name: sources[name] for name in LANDING_TABLES})
+    landing.copy_missing_tables(store, sources.verified(LANDING_TABLES))
     actions = landing.merge_batch(store, sources["landing_lines"])
     store.publish()
     return actions

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.operators import cleaning, excursions, scoring
-from thermoline.plans.models import FACT, Models
+from thermoline.plans.models import FACT, FACT_SOURCES, Models
 from thermoline.rules import DEFAULT_RULES, Rules
+from thermoline.sources.raw import Sources
 from thermoline.sources.scratch import scratch_path
 from thermoline.sources.store import TableStore
 
@@ -15,8 +16,9 @@ def shipment_conditions(
     spark: SparkSession, source: str, destination: str | None = None, threshold_minutes: int = _THRESHOLD
 ) -> DataFrame:
     """Score every leg for time out of range, spoilage risk and emissions; replace the stored table and return it."""
+    raw = Sources(spark, source).verified(FACT_SOURCES)
     store = TableStore(spark, destination or scratch_path(spark, "gold"))
-    store.replace(FACT, Models.at(spark, source, Rules(risk_threshold_minutes=threshold_minutes)).shipment_conditions)
+    store.replace(FACT, Models(raw, Rules(risk_threshold_minutes=threshold_minutes)).shipment_conditions)
     store.publish()
     return store.read(FACT)
 

@@ -1,6 +1,6 @@
 """Finding the input tables by name."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +24,12 @@ class Sources(Mapping[str, DataFrame]):
         self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """Scan a table with its declared schema, which opens no file until rows are needed."""
+        """Scan a table with its declared schema. This opens no file in advance, so a missing column reads as null."""
         if name not in self._scans:
             self._scans[name] = (
                 self.staged(name)
                 if name in self._store
-                else self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+                else self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
             )
         return self._scans[name]
 
@@ -39,13 +39,13 @@ class Sources(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(RAW_TABLES)
 
-    def path(self, name: str) -> str:
-        return f"{self._root}/{name}.parquet"
-
     def staged(self, name: str) -> DataFrame:
         """Scan a table with the schema that it really has, and fail if a declared column is missing."""
-        return stage(self._store.read(name) if name in self._store else self.spark.read.parquet(self.path(name)), name)
+        return stage(self._store.read(name) if name in self._store else self.spark.read.parquet(self._path(name)), name)
 
-    def verified(self) -> dict[str, DataFrame]:
-        """All seven raw tables, `staged`. Jobs that publish start from these."""
-        return for_each(self.spark, RAW_TABLES, self.staged)
+    def verified(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+        """Raw tables, `staged`. Builds start from these, so that a lost column is never published as nulls."""
+        return for_each(self.spark, names, self.staged)
+
+    def _path(self, name: str) -> str:
+        return f"{self._root}/{name}.parquet"
