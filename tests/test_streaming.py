@@ -108,6 +108,11 @@ def test_legs_are_unscoreable_before_the_first_file(spark, source, destination,
     assert [row.spoilage_risk_flag for row in fact.collect()] == [None, None]
 
 
+def test_a_missing_feed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sensor_readings"):
+        jobs.ingest_readings(spark, str(tmp_path))
+
+
 def test_a_running_job_picks_up_new_files(spark, source, destination):
     query = jobs.ingest_readings(spark, source).start(destination, every="100 milliseconds")
     try:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoline.functions.times import elapsed
+from thermoline.functions.times import MICROSECONDS_PER_DAY, elapsed
 from thermoline.functions.verdicts import sums
 from thermoline.operators.drift import drift_verdict, offset_totals
 from thermoline.operators.ordered_groups import OrderedGroups
@@ -11,8 +11,6 @@ from thermoline.operators.relational import lookup
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.scratch import materialize
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
-
 
 def drift_verdict_history(offsets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each device's drift verdict as of every day on which it reported, and whether it changed that day.
@@ -88,7 +86,7 @@ def _line_sums(offsets: DataFrame) -> DataFrame:
     """
     per_day = materialize(
         offsets.withColumn("midnight", F.expr("CAST(to_date(reading_ts) AS TIMESTAMP_NTZ)"))
-        .withColumn("time", elapsed("1 MICROSECOND", "midnight", "reading_ts") / _MICROSECONDS_PER_DAY)
+        .withColumn("time", elapsed("1 MICROSECOND", "midnight", "reading_ts") / MICROSECONDS_PER_DAY)
         .groupBy("leg_id", "device_id", "midnight")
         .agg(
             F.expr("count(*) AS readings"),
@@ -105,7 +103,7 @@ def _line_sums(offsets: DataFrame) -> DataFrame:
         F.expr("max(last_ts) AS last_reading_ts"),
         F.expr("min(first_ts) < max(last_ts) AS has_two_times"),
     )
-    shift = elapsed("1 MICROSECOND", "last_reading_ts", "midnight") / _MICROSECONDS_PER_DAY
+    shift = elapsed("1 MICROSECOND", "last_reading_ts", "midnight") / MICROSECONDS_PER_DAY
     return (
         lookup(per_day, spans, "device_id", "inner")
         .withColumn("mean_x", shift + F.col("mean_time"))

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoline.functions.times import elapsed
+from thermoline.functions.times import MICROSECONDS_PER_HOUR, elapsed
 from thermoline.functions.verdicts import VERDICT_COUNTS, risk_rate, sums, verdict_counts
 from thermoline.operators.reports import route_carrier_rates
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
-
 
 def route_tradeoff(fact: DataFrame, routes: DataFrame) -> DataFrame:
     """Each route's risk rate beside its emissions in total, per shipment and per kilometre."""
@@ -60,7 +58,7 @@ def lane_tradeoff_frontier(fact: DataFrame, routes: DataFrame, carriers: DataFra
     """Each route and carrier option with its speed, and whether it is unbeaten on risk and emissions in its lane."""
     is_timed = "leg_end_ts > leg_start_ts AND planned_distance_km IS NOT NULL"
     pairs = (
-        fact.withColumn("hours", elapsed("1 MICROSECOND", "leg_start_ts", "leg_end_ts") / _MICROSECONDS_PER_HOUR)
+        fact.withColumn("hours", elapsed("1 MICROSECOND", "leg_start_ts", "leg_end_ts") / MICROSECONDS_PER_HOUR)
         .groupBy("route_id", "carrier_id")
         .agg(
             *verdict_counts(),

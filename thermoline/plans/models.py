@@ -26,7 +26,10 @@ LAYERS = {
 
 
 class Models:
-    """Every model as a DataFrame, built on first use and shared by the models that depend on it."""
+    """Every model as a DataFrame, built on first use and shared by the models that depend on it.
+
+    Most are lazy. The readings and events are sampled for hot groups on first use, and the leg totals are stored.
+    """
 
     def __init__(self, raw: Tables, rules: Rules = DEFAULT_RULES):
         self.raw = raw

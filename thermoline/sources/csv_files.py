@@ -81,14 +81,11 @@ def detect_types(text: DataFrame) -> list[DetectedColumn]:
     A few rows rule out most types, so the pass over all rows has to test only those that are still possible.
     """
     fields = _numbered(text)
-    possible = [list(DETECTED_TYPES) for _ in fields.columns]
-    for rows in (fields.limit(_PREVIEW_ROWS), fields):
-        tests = zip(fields.columns, possible)
-        summaries = rows.agg(*(F.struct(F.bit_and(_fitting_types(*test)), F.count(test[0])) for test in tests)).first()
-        possible = [[name for name, bit in _TYPE_BITS.items() if fits is None or fits & bit] for fits, _ in summaries]
+    preview = _narrow_types(fields.limit(_PREVIEW_ROWS), [list(DETECTED_TYPES)] * len(fields.columns))
+    settled = _narrow_types(fields, [types for types, _ in preview])
     return [
         DetectedColumn(name, types[0] if types and n_values else "string", n_values)
-        for name, types, (_, n_values) in zip(text.columns, possible, summaries)
+        for name, (types, n_values) in zip(text.columns, settled)
     ]
 
 
@@ -104,6 +101,17 @@ def _numbered(text: DataFrame) -> DataFrame:
     return text.toDF(*(f"field_{no}" for no in range(len(text.columns))))
 
 
+def _narrow_types(fields: DataFrame, possible: list[list[str]]) -> list[tuple[list[str], int]]:
+    """For each column, those of its `possible` types that fit all of its values, and the number of these values."""
+    summaries = fields.agg(
+        *(F.struct(F.bit_and(_fitting_types(f, types)), F.count(f)) for f, types in zip(fields.columns, possible))
+    ).first()
+    return [
+        ([name for name in types if not n_values or fits & _TYPE_BITS[name]], n_values)
+        for types, (fits, n_values) in zip(possible, summaries)
+    ]
+
+
 def _fitting_types(field: str, possible: list[str]) -> Column:
     """The `_TYPE_BITS` of the possible types that a value fits. Only an integer fits two, being a float as well."""
     fits = F.when(F.isnull(field), None)

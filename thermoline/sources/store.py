@@ -58,6 +58,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
+        if name not in self:
+            raise KeyError(f"{self._root.path} holds no table {name}.")
         table = self._tables[name]
         schema = T.StructType.fromJson(table.schema)
         if not table.replaced_keys:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.functions.times import EPOCH, elapsed
+from thermoline.functions.times import EPOCH, MICROSECONDS_PER_HOUR, elapsed
 from thermoline.operators.events import EVENT_TYPES
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.relational import lookup
@@ -18,7 +18,6 @@ SHIPMENT_STATUS = "shipment_status"
 DELIVERY_CONDITIONS = "delivery_conditions"
 
 _DELIVERY = ["event_id", "shipment_id", "leg_id", "event_ts"]
-_MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def track_shipment_status(store: TableStore, batch: DataFrame) -> None:
@@ -77,7 +76,7 @@ def last_hour_conditions(deliveries: DataFrame, readings: DataFrame) -> DataFram
     Any 60 minutes consist of the end of one clock hour and the start of the next. Running aggregates through each
     clock hour, backward and forward, give both parts without pairing deliveries with readings.
     """
-    hour = _MICROSECONDS_PER_HOUR
+    hour = MICROSECONDS_PER_HOUR
 
     def in_both_directions(rows: DataFrame, time: str, hours_back: int) -> DataFrame:
         into_hour = f"pmod(instant, {hour})"
