@@ -91,10 +91,10 @@ def backward(weights: Weights, trace: Trace, d_logits: np.ndarray) -> tuple[Weig
 
 
 class Adam:
-    """Updates weights in place (Kingma and Ba, 2015)."""
+    """Updates weights in place, with decoupled weight decay (Loshchilov and Hutter, 2019)."""
 
-    def __init__(self, weights: Weights):
-        self._weights, self._steps = weights, 0
+    def __init__(self, weights: Weights, decay: float):
+        self._weights, self._decay, self._steps = weights, decay, 0
         self._moments = {name: np.zeros((2, *values.shape)) for name, values in weights.items()}
 
     def step(self, gradients: Weights, rate: float) -> None:
@@ -104,4 +104,5 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8
+            self._weights[name] *= 1 - rate * self._decay
             self._weights[name] -= rate * mean / (1 - 0.9**self._steps) / spread

@@ -38,6 +38,7 @@ class Network:
     steps: int = 200
     batch_documents: int = 32
     learning_rate: float = 0.02
+    weight_decay: float = 1.0
     seed: int = 0
 
     def __post_init__(self):
@@ -79,7 +80,7 @@ class ToxicityModel:
         tokens = Tokens(texts)
         scores = np.where(np.diff(tokens.offsets) > 0, self.base_rate, 0.0)
         if self.weights is not None and len(tokens.codes):
-            inputs = self._inputs(tokens.features, _evidence(self.counts[tokens.features], self.base_rate))
+            inputs = self._inputs(tokens.features, _evidence(self.counts[tokens.features]))
             places, offsets = _windows(tokens.offsets, self.network)
             logits = self._logits(inputs, np.append(tokens.codes, -1)[places])
             worded = np.diff(offsets) > 0
@@ -96,7 +97,7 @@ class ToxicityModel:
             return
         self.embeddings = np.zeros((_EMBEDDING_ROWS, network.embedding), np.float32)
         self.weights = bigru.initial_weights(FEATURES + 2 * network.embedding, network.hidden, random)
-        optimizer = bigru.Adam(self.weights)
+        optimizer = bigru.Adam(self.weights, network.weight_decay)
         for step in range(network.steps):
             chosen = np.concatenate([random.choice(members, network.batch_documents // 2) for members in classes])
             features = tokens.features[tokens.codes[ranges(tokens.offsets[chosen], lengths[chosen])]]
@@ -109,7 +110,7 @@ class ToxicityModel:
         self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, optimizer: bigru.Adam, rate: float
     ) -> None:
         own_share = np.eye(2, dtype=np.float32)[labels[owners(offsets)], None]
-        inputs = self._inputs(features, _evidence(self.counts[features] - own_share, self.base_rate))
+        inputs = self._inputs(features, _evidence(self.counts[features] - own_share))
         places, window_offsets = _windows(offsets, self.network)
         logits = self._logits(inputs, places)
         worst = places[[start + logits[start:stop].argmax() for start, stop in pairwise(window_offsets)]].T
@@ -137,10 +138,10 @@ class ToxicityModel:
         return np.concatenate(logits)[: len(windows)]
 
 
-def _evidence(counts: np.ndarray, base_rate: float) -> np.ndarray:
+def _evidence(counts: np.ndarray) -> np.ndarray:
     """How far a feature's documents lean toward toxic: near 0 if they are few or mostly clean."""
     clean, toxic = counts[..., 0], counts[..., 1]
-    return np.log1p(toxic / (clean + 1)).astype(np.float32)
+    return 0.5 * np.log1p(np.square(toxic / (2 * clean + 2)))
 
 
 def _windows(offsets: np.ndarray, network: Network) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +150,8 @@ def _windows(offsets: np.ndarray, network: Network) -> tuple[np.ndarray, np.ndar
     last_start = np.maximum(lengths - network.window, 0)
     window_offsets = offsets_of(np.where(lengths > 0, -(-last_start // network.stride) + 1, 0))
     text = owners(window_offsets)
-    starts = offsets[text] + np.minimum((np.arange(len(text)) - window_offsets[text]) * network.stride, last_start[text])
+    number = np.arange(len(text)) - window_offsets[text]
+    starts = offsets[text] + np.minimum(number * network.stride, last_start[text])
     places = starts[:, None] + np.arange(network.window)
     return np.where(places < offsets[text + 1, None], places, -1), window_offsets
 
