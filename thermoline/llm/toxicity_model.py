@@ -38,7 +38,7 @@ class Network:
     steps: int = 200
     batch_documents: int = 32
     learning_rate: float = 0.02
-    weight_decay: float = 1.0
+    weight_decay: float = 0.15
     seed: int = 0
 
     def __post_init__(self):
