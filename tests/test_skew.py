@@ -44,13 +44,19 @@ def by_hand(rows):
 def test_a_hot_group_is_divided_and_its_windows_stay_whole(flooded, at_scale, configure):
     configure({"spark.sql.files.minPartitionNum": "8"})
     groups = OrderedGroups.of(flooded, "leg_id", ["reading_ts", "reading_id"])
-    assert max(size for *_, size in rows_of(groups.frame.groupBy("leg_id", SLICE).count())) <= HOT_ROWS / 4
+    assert max(size for *_, size in rows_of(groups.sliced.groupBy("leg_id", SLICE).count())) <= HOT_ROWS / 4
 
     within = ["device_id"]
     result = groups.with_previous("reading_id", "prev_id", within).with_next("reading_ts", "next_ts", within)
     assert_same_rows(rows_of(result.with_running(within, place=("sum", "1")).rows()), by_hand(rows_of(flooded)))
 
 
+def test_exact_copies_from_one_file_are_divided(spark, tmp_path, at_scale):
+    source = write_source(tmp_path, {"sensor_readings": [FLOODS["exact copies"](0)] * HOT_ROWS})
+    groups = OrderedGroups.of(Sources(spark, source)["sensor_readings"], "leg_id", ["reading_ts", "reading_id"])
+    assert max(size for _, size in rows_of(groups.sliced.groupBy(SLICE).count())) <= HOT_ROWS / 4
+
+
 def test_a_group_is_hot_only_above_a_fair_share(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id % 10) AS skewed", "id % 10 AS even")
     assert OrderedGroups.of(rows, "skewed", ["even"]).hot.values == {-1}

@@ -4,12 +4,16 @@ There is no calibration signal to compare with. But cargo is kept near the middl
 readings stay off that middle over several legs is probably biased.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.exact import mean_reaches, mean_to_hundredths, millionths
-from thermoline.operators.relational import lookup
 from thermoline.rules import DEFAULT_RULES, Rules
+from thermoline.sources.scratch import materialize
+
+VERDICT_COLUMNS = ("device_id", "legs_observed", "avg_deviation_c", "is_drift_flagged")
 
 
 def with_midpoint_offset(readings: DataFrame) -> DataFrame:
@@ -65,12 +69,22 @@ def judge_devices(per_leg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def device_drift(per_leg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The verdict on each device for which there is evidence. Every reading weighs the same, whatever its leg."""
-    assessed = judge_devices(per_leg, rules).filter("legs_observed > 0")
-    return assessed.select("device_id", "legs_observed", "avg_deviation_c", "is_drift_flagged")
+    return judge_devices(per_leg, rules).filter("legs_observed > 0").select(*VERDICT_COLUMNS)
 
 
 def flag_drifted(rows: DataFrame, drift: DataFrame) -> DataFrame:
     """Add the verdict on each row's device as `is_drift_flagged`, false where there is none. No row is removed."""
-    # As an expression the key hands no filter down to the readings, so both sides can share one shuffle of them.
-    flagged = drift.selectExpr("IF(is_drift_flagged, device_id, NULL) AS device_id", "is_drift_flagged")
-    return lookup(rows, flagged, "device_id").selectExpr(*rows.columns, "is_drift_flagged IS TRUE AS is_drift_flagged")
+    # Storing the flagged ids tells the planner their size, so the rows stay where they are whenever the ids are few.
+    flagged = materialize(drift.filter("is_drift_flagged").select("device_id", "is_drift_flagged"))
+    marked = rows.join(flagged, "device_id", "left")
+    return marked.selectExpr(*rows.columns, "is_drift_flagged IS TRUE AS is_drift_flagged")
+
+
+def with_own_verdicts(measured: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Some `columns` of all measured readings, with the verdicts that follow from these very readings.
+
+    The readings are stored, so that they are cleaned once although the verdicts need a pass of their own.
+    """
+    evidence = ("leg_id", "device_id", "has_listed_product", "deviation_from_midpoint_c")
+    stored = materialize(measured.select(*dict.fromkeys([*columns, *evidence])))
+    return flag_drifted(stored, device_drift(offsets_per_leg(stored), rules)).select(*columns, "is_drift_flagged")

@@ -21,7 +21,7 @@ def approx_excursions_by_product(fact: DataFrame) -> DataFrame:
 
 def approx_temperature_quantiles(flagged: DataFrame) -> DataFrame:
     """The spread of trusted Celsius readings per product and carrier."""
-    trusted = flagged.filter("NOT is_drift_flagged AND temperature_value IS NOT NULL")
+    trusted = flagged.filter("NOT is_drift_flagged AND temperature_value_c IS NOT NULL")
     spread = _quantiles(trusted, ["product_id", "carrier_id"], "temperature_value_c", p01_c=0.01, p50_c=0.5, p99_c=0.99)
     return spread.withColumnRenamed("n_rows", "readings").drop("largest")
 

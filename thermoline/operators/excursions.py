@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.operators.cleaning import leg_timelines, normalize_units
-from thermoline.operators.drift import flag_drifted
+from thermoline.operators.cleaning import leg_timelines
+from thermoline.operators.drift import flag_drifted, with_own_verdicts
 from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.scoring import EXPOSED_MINUTES, range_deviation
+from thermoline.operators.scoring import EXPOSED_MINUTES, measure_readings
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.scratch import materialize
 
@@ -67,28 +67,29 @@ def spoilage_alerts(excursions: OrderedGroups, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def reading_disposition(marked: OrderedGroups, legs: DataFrame, ranges: DataFrame, drift: DataFrame) -> DataFrame:
+def reading_disposition(
+    marked: OrderedGroups, legs: DataFrame, ranges: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For every raw reading, with duplicates marked, the first reason that it was dropped or else how it counted."""
     known_legs = legs.selectExpr("leg_id", "true AS has_leg").join(ranges, "leg_id", "left")
-    return (
-        marked.join(known_legs, "left")
-        .rows()
-        .transform(normalize_units)
-        .transform(range_deviation)
-        .transform(flag_drifted, drift)
-        .selectExpr(
-            "reading_id",
-            "leg_id",
-            "device_id",
-            """CASE
-                WHEN is_duplicate THEN 'duplicate'
-                WHEN has_leg IS NULL THEN 'no_leg'
-                WHEN shipment_id IS NULL THEN 'no_shipment'
-                WHEN is_drift_flagged THEN 'drift_excluded'
-                WHEN deviation_c IS NULL THEN 'no_range'
-                WHEN temperature_value IS NULL THEN 'no_value'
-                WHEN deviation_c > 0 THEN 'out_of_range'
-                ELSE 'in_range'
-            END AS disposition""",
-        )
+    dropped = """CASE
+        WHEN is_duplicate THEN 'duplicate'
+        WHEN has_leg IS NULL THEN 'no_leg'
+        WHEN shipment_id IS NULL THEN 'no_shipment'
+    END"""
+    counted = """CASE
+        WHEN deviation_c IS NULL THEN 'no_range'
+        WHEN temperature_value IS NULL THEN 'no_value'
+        WHEN deviation_c > 0 THEN 'out_of_range'
+        ELSE 'in_range'
+    END"""
+    measured = measure_readings(marked, known_legs, "left").with_columns(
+        dropped=F.expr(dropped),
+        counted=F.expr(counted),
+        has_listed_product=F.expr("has_listed_product AND NOT is_duplicate"),
+        deviation_from_midpoint_c=F.expr("IF(is_duplicate, NULL, deviation_from_midpoint_c)"),
+    )
+    reading = ["reading_id", "leg_id", "device_id"]
+    return with_own_verdicts(measured.rows(), [*reading, "dropped", "counted"], rules).selectExpr(
+        *reading, "nvl(dropped, IF(is_drift_flagged, 'drift_excluded', counted)) AS disposition"
     )

@@ -35,7 +35,6 @@ _MIN_ROWS_PER_TASK = 30_000
 _BEFORE_ALL_TIMES = -1e15
 
 SLICE = "_slice"
-UNSLICED = -1
 
 
 def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int | None]:
@@ -83,39 +82,32 @@ class HotGroups:
         key = F.col(self.key)
         return F.when(key.isNull(), None in self.values).otherwise(key.isin(list(self.values - {None})))
 
-    def with_slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add `SLICE`, which within a hot group never decreases along `order`. Other groups get `UNSLICED`."""
-        if rows.schema[order[0]].dataType == TIMESTAMP:
-            by_time = self._sliced_by_time(rows, order[0])
-            if by_time is not None:
-                return by_time
-        return self._sliced_by_range(rows, order)
+    def sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The hot rows with a `SLICE` that never decreases along `order`.
 
-    def for_every_slice(self, table: DataFrame) -> DataFrame:
-        """Add `SLICE` to a table with one row per key, repeating a hot key's row for each slice."""
-        slices = F.when(self.is_hot, F.expr(f"sequence(0, {self.n_slices})")).otherwise(F.expr(f"array({UNSLICED})"))
-        return table.withColumn(SLICE, F.explode(slices))
+        They are stored first, so that `rows` is read once however many passes the slices need.
+        """
+        stored = materialize(rows.filter(self.is_hot))
+        by_time = self._sliced_by_time(stored, order[0]) if rows.schema[order[0]].dataType == TIMESTAMP else None
+        return self._sliced_by_range(stored, order) if by_time is None else by_time
 
     def _sliced_by_time(self, rows: DataFrame, time: str) -> DataFrame | None:
         """Cut at sampled quantiles of the time. This moves no data, but cannot divide a flood of equal times."""
         timed = rows.withColumn("_second", F.coalesce(elapsed("1 SECOND", EPOCH, time), F.lit(_BEFORE_ALL_TIMES)))
         levels = [no / self.n_slices for no in range(self.n_slices)]
         sample = timed.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE * self.n_slices / self.n_rows), seed=0)
-        cuts = Counter(sample.filter(self.is_hot).approxQuantile("_second", levels, relativeError=0.1 / self.n_slices))
+        cuts = Counter(sample.approxQuantile("_second", levels, relativeError=0.1 / self.n_slices))
         if not cuts or max(cuts.values()) > _SLICES_PER_TASK:
             return None
         cutter = Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol="_second", outputCol=SLICE)
-        slice_no = F.when(self.is_hot, F.expr(f"int({SLICE})")).otherwise(UNSLICED)
-        return cutter.transform(timed).withColumn(SLICE, slice_no).drop("_second")
+        return cutter.transform(timed).withColumn(SLICE, F.expr(f"int({SLICE})")).drop("_second")
 
     def _sliced_by_range(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Let Spark's range partitioner cut the hot rows. Its bounds differ from run to run, so they are stored."""
-        # The partition of origin spreads exact copies, which no column tells apart.
-        sliced = materialize(
-            rows.filter(self.is_hot)
-            .withColumn("_origin", F.spark_partition_id())
+        """Let Spark's range partitioner cut the rows. Its bounds differ from run to run, so they are stored."""
+        # Its place in the stored files spreads exact copies, which no column tells apart.
+        return materialize(
+            rows.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
             .repartitionByRange(self.n_slices, self.key, *order, "_origin")
             .drop("_origin")
             .withColumn(SLICE, F.spark_partition_id())
         )
-        return rows.filter(~self.is_hot).withColumn(SLICE, F.lit(UNSLICED)).unionByName(sliced)

@@ -3,8 +3,9 @@
 A window sorts each group in one task, and salting would break the order. So the plan depends on `HotGroups`:
 
 * Usually there are none. The rows are then shuffled once, and any number of windows and joins on the key reuse that.
-* Otherwise the hot groups are cut into consecutive slices. Windows run per slice, and what a slice needs from its
-  neighbours (their last value, first value or running total) is carried over through a table with a row per slice.
+* Otherwise the hot groups are set apart and cut into consecutive slices. Their windows run per slice, and what a slice
+  needs from its neighbours (their last value, first value or running total) is carried over through a table with a
+  row per slice. All other rows keep the usual plan.
 
 Both plans return the same rows.
 """
@@ -12,7 +13,7 @@ Both plans return the same rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -29,18 +30,23 @@ _COMBINE = {
     "max": "greatest({0}, {1})",
 }
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `key`, null being a key too, and sorted ascending by `order` with nulls first.
 
     Methods return a new instance; `rows` gives the DataFrame. `within` names columns that subdivide the groups.
+    `frame` holds the ordinary groups, and `sliced` the `hot` ones, whose `slices` are listed by key.
     """
 
     frame: DataFrame
     key: str
     order: tuple[str, ...]
     hot: HotGroups | None = None
+    sliced: DataFrame | None = None
+    slices: DataFrame | None = None
     n_tasks: int | None = None
     is_spread: bool = False
 
@@ -52,10 +58,14 @@ class OrderedGroups:
         frame in which the same groups are at least as large.
         """
         hot, n_tasks = size_up(rows if sized_by is None else sized_by, key)
-        return cls(hot.with_slice(rows, order) if hot else rows, key, tuple(order), hot, n_tasks)
+        if not hot:
+            return cls(rows, key, tuple(order), n_tasks=n_tasks)
+        sliced = hot.sliced(rows, order)
+        slices = sliced.select(key, SLICE).distinct()
+        return cls(rows.filter(~hot.is_hot), key, tuple(order), hot, sliced, slices, n_tasks)
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(SLICE) if self.hot else self.frame
+        return self.frame.unionByName(self.sliced.drop(SLICE)) if self.hot else self.frame
 
     def spread(self) -> OrderedGroups:
         """Shuffle the rows by group, or slice, unless that has been done. Windows and joins begin with this."""
@@ -63,35 +73,47 @@ class OrderedGroups:
             return self
         # Adaptive execution does not merge the small partitions of a cached frame, so few rows ask for few tasks.
         tasks = [self.n_tasks] if self.n_tasks else []
-        return replace(self, frame=self.frame.repartition(*tasks, *self._partition), is_spread=True)
+        return replace(self, is_spread=True)._map(
+            lambda rows: rows.repartition(*tasks, self.key), lambda rows: rows.repartition(*tasks, self.key, SLICE)
+        )
 
     @contextmanager
-    def cached(self) -> Iterator[OrderedGroups]:
-        """The rows, spread and held by the executors for a loop of joins. Lost partitions are computed again."""
-        held = self.spread().transform(lambda rows: rows.sortWithinPartitions(*self._partition).persist())
+    def persisted(self) -> Iterator[OrderedGroups]:
+        """The rows, held by the executors for several passes. Lost partitions are computed again."""
         try:
-            yield held
+            yield self.transform(lambda rows: rows.persist())
         finally:
-            held.frame.unpersist()
+            self.transform(lambda rows: rows.unpersist())
+
+    def cached(self) -> AbstractContextManager[OrderedGroups]:
+        """The rows, spread, sorted and `persisted` for a loop of joins."""
+        ordered = self.spread()._map(
+            lambda rows: rows.sortWithinPartitions(self.key), lambda rows: rows.sortWithinPartitions(self.key, SLICE)
+        )
+        return ordered.persisted()
 
     def transform(self, step: Callable[..., DataFrame], *arguments) -> OrderedGroups:
         """Apply a step that adds columns or removes rows, and leaves the existing columns as they are."""
-        return replace(self, frame=step(self.frame, *arguments))
+        return self._map(lambda rows: step(rows, *arguments), lambda rows: step(rows, *arguments))
 
     def filter(self, condition: Column | str) -> OrderedGroups:
-        return replace(self, frame=self.frame.filter(condition))
+        return self.transform(lambda rows: rows.filter(condition))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
-        return replace(self, frame=self.frame.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def drop(self, *columns: str) -> OrderedGroups:
-        return replace(self, frame=self.frame.drop(*columns))
+        return self.transform(lambda rows: rows.drop(*columns))
 
     def join(self, table: DataFrame, how: str = "inner") -> OrderedGroups:
-        """Attach a table with one row per key, without moving the rows again."""
-        table = self.hot.for_every_slice(table) if self.hot else table
+        """Attach a table with one row per key, by an inner or a left join, without moving the rows again."""
+
+        def join_slices(rows: DataFrame) -> DataFrame:
+            per_slice = table.filter(self.hot.is_hot).join(self.slices, self.key)
+            return rows.join(per_slice.hint("merge"), [self.key, SLICE], how)
+
         # The rows are partitioned by the key and mostly sorted by it, so merging is cheapest at any size.
-        return self.spread().transform(lambda rows: rows.join(table.hint("merge"), self._partition, how))
+        return self.spread()._map(lambda rows: rows.join(table.hint("merge"), self.key, how), join_slices)
 
     def with_previous(
         self, column: str, name: str, within: Sequence[str] = (), reach: str | None = None
@@ -115,56 +137,61 @@ class OrderedGroups:
         self, within: Sequence[str] = (), include_current: bool = True, **totals: tuple[str, str]
     ) -> OrderedGroups:
         """Add running aggregates, each given as `name=(function, expression)` with 'sum', 'min' or 'max'."""
-        so_far = self._window(within).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         aggregates = {name: f"{function}({value})" for name, (function, value) in totals.items()}
-        running = self.spread().with_columns(**{name: F.expr(total).over(so_far) for name, total in aggregates.items()})
-        if not self.hot:
-            return running
         functions = {name: function for name, (function, _) in totals.items()}
-        earlier = self._across_slices(within).rowsBetween(Window.unboundedPreceding, -1)
-        before = F.struct(*(F.expr(f"{how}({name})").over(earlier).alias(name) for name, how in functions.items()))
-        combined = {name: F.expr(_COMBINE[how].format(name, f"_carried.{name}")) for name, how in functions.items()}
-        carried = self._per_slice(within, aggregates).withColumn("_carried", before)
-        return running._join_carried(carried, within).with_columns(**combined).drop("_carried")
+
+        def run(rows: DataFrame, *parts: str) -> DataFrame:
+            so_far = self._window(*parts, *within).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+            return rows.withColumns({name: F.expr(total).over(so_far) for name, total in aggregates.items()})
+
+        def run_slices(rows: DataFrame) -> DataFrame:
+            earlier = self._across_slices(within).rowsBetween(Window.unboundedPreceding, -1)
+            before = F.struct(*(F.expr(f"{how}({name})").over(earlier).alias(name) for name, how in functions.items()))
+            whole = {name: F.expr(_COMBINE[how].format(name, f"_carried.{name}")) for name, how in functions.items()}
+            carried = self._per_slice(within, aggregates).withColumn("_carried", before)
+            return self._join_carried(run(rows, SLICE), carried, within).withColumns(whole).drop("_carried")
+
+        return self.spread()._map(run, run_slices)
 
     def _with_neighbour(
         self, column: str, name: str, within: Sequence[str], shift: Callable[..., Column], edge: str, needed: str
     ) -> OrderedGroups:
         """`edge` aggregates a slice to the value that the adjoining one sees, which is carried where `needed`."""
-        window = self._window(within)
-        if not self.hot:
-            return self.spread().with_columns(**{name: shift(column).over(window)})
-        carried = (
-            self._per_slice(within, {"_edge": edge, "_lowest": f"min({column})"})
-            .withColumn("_carried", shift("_edge").over(self._across_slices(within)))
-            .filter(needed)
-        )
-        return (
-            self.spread()
-            .with_columns(_near=shift(column).over(window), _has_near=shift(SLICE).over(window))
-            ._join_carried(carried, within)
-            .with_columns(**{name: F.expr("nvl2(_has_near, _near, _carried)")})
-            .drop("_near", "_has_near", "_carried")
-        )
+
+        def shift_slices(rows: DataFrame) -> DataFrame:
+            carried = (
+                self._per_slice(within, {"_edge": edge, "_lowest": f"min({column})"})
+                .withColumn("_carried", shift("_edge").over(self._across_slices(within)))
+                .filter(needed)
+            )
+            window = self._window(SLICE, *within)
+            near = rows.withColumns({"_near": shift(column).over(window), "_has_near": shift(SLICE).over(window)})
+            return (
+                self._join_carried(near, carried, within)
+                .withColumn(name, F.nvl2("_has_near", "_near", "_carried"))
+                .drop("_near", "_has_near", "_carried")
+            )
+
+        shifted = shift(column).over(self._window(*within))
+        return self.spread()._map(lambda rows: rows.withColumn(name, shifted), shift_slices)
+
+    def _map(self, ordinary: _Step, sliced: _Step) -> OrderedGroups:
+        return replace(self, frame=ordinary(self.frame), sliced=sliced(self.sliced) if self.hot else None)
 
     def _per_slice(self, within: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-        slices = self.frame.filter(self.hot.is_hot).groupBy(*self._partition, *within)
+        slices = self.sliced.groupBy(self.key, SLICE, *within)
         return slices.agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
 
-    def _join_carried(self, carried: DataFrame, within: Sequence[str]) -> OrderedGroups:
-        at = [*self._partition, *within]
-        return self.transform(matching, materialize(carried.select(*at, "_carried")), at, "left")
-
-    @property
-    def _partition(self) -> list[str]:
-        return [self.key, SLICE] if self.hot else [self.key]
+    def _join_carried(self, rows: DataFrame, carried: DataFrame, within: Sequence[str]) -> DataFrame:
+        at = [self.key, SLICE, *within]
+        return matching(rows, materialize(carried.select(*at, "_carried")), at, "left")
 
     @property
     def _position(self) -> str:
         return f"struct({', '.join(self.order)})"
 
-    def _window(self, within: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*self._partition, *within).orderBy(*self.order)
+    def _window(self, *parts: str) -> WindowSpec:
+        return Window.partitionBy(self.key, *parts).orderBy(*self.order)
 
     def _across_slices(self, within: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(self.key, *within).orderBy(SLICE)

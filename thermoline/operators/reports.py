@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from thermoline.functions.times import periods_of
 from thermoline.functions.verdicts import VERDICT_COUNTS, risk_rate, sums, verdict_counts
 from thermoline.operators.dimensions import UNKNOWN_PRODUCT_NAME
-from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.relational import lookup
 from thermoline.schemas import UNKNOWN
-from thermoline.sources.scratch import materialize
 
 _SHIPMENT_COLUMNS = ("shipment_id", "product_id", "route_id", "carrier_id", "ship_date")
 
@@ -183,8 +180,6 @@ def spoilage_cost(summary: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _with_risk_rank(groups: DataFrame, ranking: str) -> DataFrame:
-    """Add the dense rank of `risk_rate`, from the highest, within `ranking`. Only the distinct rates are sorted."""
-    groups = materialize(groups)
-    rates = groups.selectExpr(ranking, "risk_rate", "-risk_rate AS safety").dropna().distinct()
-    ranks = OrderedGroups.of(rates, ranking, ["safety"], sized_by=groups).with_running(risk_rank=("sum", "1")).rows()
-    return lookup(groups, ranks, [ranking, "risk_rate"]).select(*groups.columns, "risk_rank")
+    """Add the dense rank of `risk_rate`, from the highest, within `ranking`. Groups grow with the master data alone."""
+    rank = F.dense_rank().over(Window.partitionBy(ranking).orderBy(F.desc("risk_rate")))
+    return groups.withColumn("risk_rank", F.when(F.isnotnull("risk_rate"), rank.cast("bigint")))

@@ -32,6 +32,16 @@ CONTEXT_COLUMNS = (
     "has_cold_chain_break",
     "has_missing_metadata",
 )
+RANGE_COLUMNS = (
+    "leg_id",
+    "shipment_id",
+    "product_id",
+    "carrier_id",
+    "leg_end_ts",
+    "safe_temp_min_c",
+    "safe_temp_max_c",
+    "has_listed_product",
+)
 FACT_COLUMNS = (
     *CONTEXT_COLUMNS,
     "minutes_out_of_range",
@@ -52,23 +62,17 @@ def leg_context(legs: DataFrame, shipments: DataFrame) -> DataFrame:
     return _with_shipment(legs, shipments).selectExpr(*CONTEXT_COLUMNS)
 
 
+def ranged_legs(legs: DataFrame, shipments: DataFrame, products: DataFrame) -> DataFrame:
+    """`leg_context` with the safe range, and with whether the shipment names a listed product."""
+    ranges = products.selectExpr("product_id", "safe_temp_min_c", "safe_temp_max_c", "true AS is_listed")
+    is_listed = "(names_product AND is_listed) IS TRUE AS has_listed_product"
+    ranged = _with_shipment(legs, shipments).join(ranges, "product_id", "left")
+    return ranged.selectExpr(*CONTEXT_COLUMNS, "safe_temp_min_c", "safe_temp_max_c", is_listed)
+
+
 def leg_ranges(legs: DataFrame, shipments: DataFrame, products: DataFrame) -> DataFrame:
     """What a reading needs to know about its leg: whose it is, when it ends and which range is safe."""
-    ranges = products.selectExpr("product_id", "safe_temp_min_c", "safe_temp_max_c", "true AS is_listed")
-    return (
-        _with_shipment(legs, shipments)
-        .join(ranges, "product_id", "left")
-        .selectExpr(
-            "leg_id",
-            "shipment_id",
-            "product_id",
-            "carrier_id",
-            "leg_end_ts",
-            "safe_temp_min_c",
-            "safe_temp_max_c",
-            "(names_product AND is_listed) IS TRUE AS has_listed_product",
-        )
-    )
+    return ranged_legs(legs, shipments, products).selectExpr(*RANGE_COLUMNS)
 
 
 def range_deviation(readings: DataFrame) -> DataFrame:
@@ -93,11 +97,10 @@ def reading_intervals(deduped: OrderedGroups, ranges: DataFrame) -> OrderedGroup
     return measured.with_columns(**{INTERVAL: elapsed("1 MINUTE", "reading_ts", "nvl(next_ts, leg_end_ts)")})
 
 
-def device_leg_totals(intervals: DataFrame) -> DataFrame:
+def device_leg_totals(intervals: DataFrame, *more: Column) -> DataFrame:
     """Reduce `reading_intervals` to one row per leg and device, with all that drift and score depend on."""
-    return offsets_per_leg(
-        intervals, F.expr(f"sum({EXPOSED_MINUTES}) AS exposed_minutes"), F.expr("max(deviation_c) AS peak_deviation_c")
-    )
+    exposure = (F.expr(f"sum({EXPOSED_MINUTES}) AS exposed_minutes"), F.expr("max(deviation_c) AS peak_deviation_c"))
+    return offsets_per_leg(intervals, *exposure, *more)
 
 
 def excursion_totals() -> list[Column]:
@@ -156,13 +159,12 @@ def shipment_conditions(
     context: DataFrame, excursions: DataFrame, carriers: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The fact table: one scored row per leg of `context`, with or without readings."""
-    return (
-        leg_emissions(context, carriers)
-        .join(excursions, "leg_id", "left")
-        .transform(drift_coverage)
-        .transform(spoilage_risk, rules)
-        .selectExpr(*FACT_COLUMNS)
-    )
+    return score_legs(leg_emissions(context, carriers), excursions, rules)
+
+
+def score_legs(legs: DataFrame, excursions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fact rows of legs that have their context and emissions."""
+    return spoilage_risk(drift_coverage(legs.join(excursions, "leg_id", "left")), rules).selectExpr(*FACT_COLUMNS)
 
 
 def _with_shipment(legs: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from thermoline.sources.scratch import materialize
 
 FACT = "shipment_conditions"
 FACT_SOURCES = ("sensor_readings", "shipment_legs", "shipments", "products", "carriers")
+# Models whose rows are those of a wider model, which can therefore be checked and counted in their place.
+SAME_ROWS = {"dedup_readings": "flag_readings", "normalize_units": "flag_readings"}
 LAYERS = {
     "bronze": RAW_TABLES,
     "silver": ("dedup_readings", "normalize_units", "device_drift", "flag_readings", "sequence_events"),
@@ -42,20 +44,19 @@ class Models:
 
     def layer(self, layer: str) -> dict[str, DataFrame]:
         """The models of 'bronze', 'silver' or 'gold' by name."""
-        return {name: self.raw[name] if layer == "bronze" else getattr(self, name) for name in LAYERS[layer]}
+        return {name: self.named(name) for name in LAYERS[layer]}
 
-    def flagged(self, readings: DataFrame) -> DataFrame:
-        """Readings at any stage, with their device's drift verdict."""
-        return drift.flag_drifted(readings, self.device_drift)
+    def named(self, name: str) -> DataFrame:
+        """A model of any layer, as a plan that stores no readings."""
+        if name == "flag_readings":
+            return self._flagged_view
+        return self.raw[name] if name in RAW_TABLES else getattr(self, name)
 
     @contextmanager
     def cleaning_once(self) -> Iterator[None]:
-        """Cache the deduplicated readings while a job passes over the silver models several times."""
-        cached = self.deduped.frame.persist()
-        try:
+        """Hold the deduplicated readings, partitioned by leg, while a job both scores and checks them."""
+        with self.deduped.persisted():
             yield
-        finally:
-            cached.unpersist()
 
     # Intermediate steps
 
@@ -67,6 +68,14 @@ class Models:
     def deduped(self) -> OrderedGroups:
         return cleaning.drop_duplicates(self.timelines, self.rules)
 
+    @cached_property
+    def deduped_on_legs(self) -> OrderedGroups:
+        """`deduped` for steps that need a leg. Unless that is at hand, readings without a leg are not even sorted."""
+        if "deduped" in vars(self):
+            return self.deduped
+        timelines = cleaning.leg_timelines(self.raw["sensor_readings"].filter("leg_id IS NOT NULL"))
+        return cleaning.drop_duplicates(timelines, self.rules)
+
     @cached_property
     def leg_context(self) -> DataFrame:
         return scoring.leg_context(self.raw["shipment_legs"], self.raw["shipments"])
@@ -78,12 +87,12 @@ class Models:
     @cached_property
     def measured(self) -> OrderedGroups:
         """The cleaned readings of known legs, set against their safe range."""
-        return scoring.measure_readings(self.deduped, self.leg_ranges)
+        return scoring.measure_readings(self.deduped_on_legs, self.leg_ranges)
 
     @cached_property
     def intervals(self) -> OrderedGroups:
         """`measured`, with the minutes for which each reading stands."""
-        return scoring.reading_intervals(self.deduped, self.leg_ranges)
+        return scoring.reading_intervals(self.deduped_on_legs, self.leg_ranges)
 
     @cached_property
     def device_leg_totals(self) -> DataFrame:
@@ -116,7 +125,12 @@ class Models:
 
     @cached_property
     def flag_readings(self) -> DataFrame:
-        return self.flagged(self.normalize_units)
+        measured = scoring.measure_readings(self.deduped, self.leg_ranges, "left").rows()
+        return drift.with_own_verdicts(measured, self.normalize_units.columns, self.rules)
+
+    @cached_property
+    def _flagged_view(self) -> DataFrame:
+        return drift.flag_drifted(self.normalize_units, self.device_drift)
 
     @cached_property
     def sequence_events(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.functions.times import arrived_before
-from thermoline.operators import estimates, reports, route_chains, tradeoffs
+from thermoline.operators import drift, estimates, reports, route_chains, tradeoffs
 from thermoline.plans.models import Models
 from thermoline.session import concurrently
 from thermoline.sources.raw import Sources
@@ -30,8 +30,8 @@ def approx_excursions_by_product(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The estimated spread of the temperatures at which each carrier keeps each product."""
-    models = Models.at(spark, source)
-    return estimates.approx_temperature_quantiles(models.flagged(models.measured.rows()))
+    measured, columns = Models.at(spark, source).measured.rows(), ["product_id", "carrier_id", "temperature_value_c"]
+    return estimates.approx_temperature_quantiles(drift.with_own_verdicts(measured, columns))
 
 
 def risk_trend(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.operators import cleaning, excursions, scoring
+from thermoline.operators import cleaning, drift, excursions, scoring
 from thermoline.plans.models import FACT, FACT_SOURCES, Models
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.raw import Sources
@@ -50,25 +50,17 @@ def leg_context(spark: SparkSession, source: str) -> DataFrame:
 
 def reading_intervals(spark: SparkSession, source: str) -> DataFrame:
     """The minutes for which each cleaned reading stands."""
-    models = Models.at(spark, source)
-    return models.flagged(models.intervals.rows()).select(
-        "reading_id", "leg_id", "device_id", "reading_ts", "temperature_value_c", "is_drift_flagged", scoring.INTERVAL
-    )
+    reading = ["reading_id", "leg_id", "device_id", "reading_ts", "temperature_value_c"]
+    flagged = drift.with_own_verdicts(Models.at(spark, source).intervals.rows(), [*reading, scoring.INTERVAL])
+    return flagged.select(*reading, "is_drift_flagged", scoring.INTERVAL)
 
 
 def range_deviation(spark: SparkSession, source: str) -> DataFrame:
     """How far each cleaned reading lies outside its product's safe range."""
-    models = Models.at(spark, source)
-    return models.flagged(models.measured.rows()).select(
-        "reading_id",
-        "leg_id",
-        "product_id",
-        "temperature_value_c",
-        "is_drift_flagged",
-        "safe_temp_min_c",
-        "safe_temp_max_c",
-        "deviation_c",
-    )
+    reading = ["reading_id", "leg_id", "product_id", "temperature_value_c"]
+    deviation = ["safe_temp_min_c", "safe_temp_max_c", "deviation_c"]
+    flagged = drift.with_own_verdicts(Models.at(spark, source).measured.rows(), reading + deviation)
+    return flagged.select(*reading, "is_drift_flagged", *deviation)
 
 
 def leg_excursions(spark: SparkSession, source: str) -> DataFrame:
@@ -112,4 +104,4 @@ def reading_disposition(spark: SparkSession, source: str) -> DataFrame:
     """For every raw reading, why it was dropped or how it counted."""
     models = Models.at(spark, source)
     marked = cleaning.mark_duplicates(models.timelines)
-    return excursions.reading_disposition(marked, models.raw["shipment_legs"], models.leg_ranges, models.device_drift)
+    return excursions.reading_disposition(marked, models.raw["shipment_legs"], models.leg_ranges)
