@@ -1,61 +1,109 @@
-"""Feeds in changing layouts all come out alike. The files are made up for the tests."""
+"""Feeds in changing layouts all come out alike, and real failures survive. The files are made up for the tests."""
+
+from collections import defaultdict
 
 import pytest
 
-from tests.support import at, frame, record
-from thermoline import Models
-from thermoline.sources.changing_feeds import absorb_feed_lines
+from tests.support import assert_same_rows, at, clean_tables, leg, record, sql_rows, write_source
+from thermoline.queries.ingest import absorb_schema_drift
 
 SECONDS = 1_710_034_200
+DAY = 1440
+PLAIN = "leg_id,logger,measured_at,temp_c"
+ALIASES = [("Étape", "stage_no", 1), ("booking", "consignment_ref", 1), ("reading", "temp_tenths", 10)]
 
-# Header and line of files that all report 5 degrees on leg L1 at the same time, and whether the unit is inferred.
+# Header and line of feeds that all report 5 degrees on leg L{0} at the same time, and whether the unit is inferred.
 LAYOUTS = {
-    "main format": ("leg_id,reading_ts,temperature_value,temperature_unit", f"L1,{at()},41,F", False),
+    "main format": ("leg_id,logger,reading_ts,temperature_value,temperature_unit", f"L{{0}},G{{0}},{at()},41,F", False),
     "carrier format": (
-        "consignment_ref,stage_no,measured_epoch_ms,temp_tenths,temp_scale",
-        f" s1 ,1,{SECONDS}000,50, Celsius",
+        "consignment_ref,stage_no,logger_serial,measured_epoch_ms,temp_tenths,temp_scale",
+        f" s1 ,{{0}},G{{0}},{SECONDS}000,50, Celsius",
         False,
     ),
-    "renamed and reordered": ('"Temp (K)",Epoch Seconds,Leg No,Shipment', f"278.15,{SECONDS},1,S1", False),
-    "extended": ("battery,leg_id,measured_at,temp_c,door", f'"9,5",L1,{at()},5,shut', False),
-    "now in fahrenheit": ("leg_id,measured_at,temp_c", f"L1,{at()},41", True),
-    "now in hundredths": ("leg_id,measured_at,temp_tenths,unit", f"L1,{at()},27815,kelvin", True),
-    "no unit given": ("leg_id,measured_at,temp", f"L1,{at()},278.15", True),
+    "reordered": ('"Temp (K)",Epoch Seconds,Leg No,Shipment,Sensor', f"278.15,{SECONDS},{{0}},S1,G{{0}}", False),
+    "listed names": ("booking,étape,logger,epoch_s,reading,unit,temp", f"S1,{{0}},G{{0}},{SECONDS},5,C,99", False),
+    "unlisted name": ("leg_id,logger,measured_at,core,unit", f"L{{0}},G{{0}},{at()},410,F", True),
+    "extended": (f"battery,{PLAIN},door", f'"9,5",L{{0}},G{{0}},{at()},5,shut', False),
+    "now in fahrenheit": (PLAIN, f"L{{0}},G{{0}},{at()},41", True),
+    "now in hundredths": ("leg_id,logger,measured_at,temp_tenths,unit", f"L{{0}},G{{0}},{at()},27815,kelvin", True),
+    "no unit given": ("leg_id,logger,measured_at,temp", f"L{{0}},G{{0}},{at()},278.15", True),
 }
-FAULTY = {
-    "faulty": ["leg_id,measured_at,temp_c", f",{at()},5", "L1,noon,5", f"L1,{at()},warm", "L1,5", '"L1,,', None],
-    "short and hot": ["leg_id,measured_at,temp_c", f"L1,{at()},41", "leg_id,measured_at,temp_c"],
+
+
+def report(no, value, day=0):
+    return [f"L{no},G{no},{at(day * DAY + minute)},{value}" for minute in range(12)]
+
+
+# The feed goes over to tenths on day 3. Leg 4 is truly at 20 degrees before that and after it.
+RESCALED = [
+    line
+    for day in range(6)
+    for no in (1, 2, 3, 4)
+    for line in report(no, (20 if no == 4 else 5) * (10 if day >= 3 else 1), day)
+]
+FEEDS = {name: [[header, *map(line.format, (1, 2, 3))]] for name, (header, line, _) in LAYOUTS.items()} | {
+    "faulty": [[PLAIN, f",G,{at()},5", "L1,G,noon,5", f"L1,G,{at()},warm", "L1,5", '"L1,,,', None, PLAIN]],
+    "one warm leg": [[PLAIN, *report(1, 20)]],
+    "rescaled": [[PLAIN, *RESCALED]],
+    "rescaled, in small files": [[PLAIN, *RESCALED[start::32]] for start in range(32)],
 }
 
 
 @pytest.fixture(scope="module")
-def absorbed(spark, clean):
-    files = {name: [header] + [line] * 12 for name, (header, line, _) in LAYOUTS.items()} | FAULTY
+def absorbed(spark, tmp_path_factory):
     lines = [
-        record("landing_lines", 0, "feed", name, no, text)
-        for name, texts in files.items()
-        for no, text in enumerate(texts, start=1)
+        record("carrier_feed_lines", 0, feed, f"file {file_no}", line_no, text)
+        for feed, files in FEEDS.items()
+        for file_no, texts in enumerate(files)
+        for line_no, text in enumerate(texts, start=1)
     ]
-    models = Models.at(spark, clean)
-    result = absorb_feed_lines(frame(spark, "landing_lines", lines), models.raw["shipment_legs"], models.leg_ranges)
-    rows = result.orderBy("line_no").collect()
-    return {name: [row for row in rows if row.file_name == name] for name in files}
+    tables = {
+        "shipment_legs": [leg(f"L{no}") | {"leg_sequence": no} for no in (1, 2, 3, 4)],
+        "carrier_feed_lines": lines,
+        "feed_columns": [record("feed_columns", *alias) for alias in ALIASES],
+    }
+    by_feed = defaultdict(list)
+    source = write_source(tmp_path_factory.mktemp("feeds"), clean_tables() | tables)
+    for row in sorted(absorb_schema_drift(spark, source).collect(), key=lambda row: row.line_no):
+        by_feed[row.feed_id].append(row)
+    return by_feed
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
 def test_every_layout_gives_the_same_readings(absorbed, name):
     found = [(r.leg_id, r.reading_ts, r.temperature_value_c, r.is_unit_inferred, r.status) for r in absorbed[name]]
-    assert found == [("L1", at(), 5.0, LAYOUTS[name][2], "accepted")] * 12
+    assert found == [(f"L{no}", at(), 5.0, LAYOUTS[name][2], "accepted") for no in (1, 2, 3)]
 
 
-def test_unknown_columns_are_kept(absorbed):
+def test_unknown_columns_and_declared_values_are_kept(absorbed):
     assert absorbed["extended"][0].extra_fields == '{"battery":"9,5","door":"shut"}'
     assert absorbed["main format"][0].extra_fields is None
+    assert absorbed["now in fahrenheit"][0].declared_value_c == 41.0
 
 
 def test_faulty_lines_say_what_is_wrong(absorbed):
     assert [row.status for row in absorbed["faulty"]] == ["no_leg", "no_time", "no_temperature"] + ["malformed"] * 3
 
 
-def test_a_few_hot_readings_are_not_explained_away(absorbed):
-    assert [(row.temperature_value_c, row.is_unit_inferred) for row in absorbed["short and hot"]] == [(41.0, False)]
+def test_one_warm_leg_is_not_explained_away(absorbed):
+    assert {(row.temperature_value_c, row.status) for row in absorbed["one warm leg"]} == {(20.0, "unit_undecided")}
+
+
+def test_a_change_of_unit_is_found_while_a_warm_leg_stays_warm(absorbed):
+    for row in absorbed["rescaled"]:
+        assert (row.temperature_value_c, row.status) == (20.0 if row.leg_id == "L4" else 5.0, "accepted")
+        assert row.is_unit_inferred == (row.reading_ts >= at(3 * DAY))
+
+
+def test_the_split_into_files_changes_no_value(absorbed):
+    assert_same_rows(*([row[4:] for row in absorbed[feed]] for feed in ("rescaled", "rescaled, in small files")))
+
+
+def test_the_sample_feeds_come_out_near_their_safe_ranges(spark, data_dir):
+    source = data_dir / "sf0.01"
+    sql = "SELECT leg_id, safe_temp_min_c, safe_temp_max_c FROM {leg_context} JOIN products USING (product_id)"
+    ranges = {key: bounds for key, *bounds in sql_rows(source, sql) if None not in bounds}
+    rows = absorb_schema_drift(spark, str(source)).collect()
+    accepted = [(ranges[r.leg_id], r.temperature_value_c) for r in rows if r.status == "accepted" and r.leg_id in ranges]
+    assert len(accepted) > 0.75 * len(rows)
+    assert sum(low - 5 <= value <= high + 5 for (low, high), value in accepted) > 0.95 * len(accepted)

@@ -11,8 +11,8 @@ from thermoline import Sources, TableStore
 from thermoline.operators.relational import literal_rows
 from thermoline.plans.csv_load import ingest_csv, ingest_csv_detecting_types
 from thermoline.schemas import RAW_SCHEMAS, RAW_TABLES
-from thermoline.sources import csv_files
-from thermoline.sources.csv_files import detect_types, export_csv, read_csv
+from thermoline.sources.csv_files import detect_types, export_csv, read_csv, superseded_exports
+from thermoline.sources.csv_records import MalformedCsvError
 
 ROUTES_HEADER = "route_id,origin,destination,transport_mode,distance_km\n"
 
@@ -71,13 +71,15 @@ def test_a_load_restores_the_export_and_replaces_what_was_there(spark, awkward,
         ROUTES_HEADER.replace("origin,destination", "destination,origin"),
         ROUTES_HEADER + "R1,A,B,truck,far\n",
         ROUTES_HEADER + "R1,A,B\n",
+        ROUTES_HEADER + "   \n",
+        ROUTES_HEADER + 'R1,"A,B,truck,1.0\n',
         ROUTES_HEADER + "R1,A,B,truck,1.0,more\n",
         ROUTES_HEADER + 'R1,"A"x,B,truck,1.0\n',
     ],
 )
 def test_one_bad_source_fails_the_load_and_publishes_nothing(spark, headers_only, text):
     (headers_only / "routes.csv").write_text(text)
-    with pytest.raises((Py4JJavaError, PySparkException), match="routes.csv"):
+    with pytest.raises((MalformedCsvError, Py4JJavaError, PySparkException), match="routes.csv"):
         ingest_csv(spark, str(headers_only), str(headers_only / "raw"))
     assert "products" not in TableStore(spark, str(headers_only / "raw"))
 
@@ -87,14 +89,28 @@ def test_a_missing_source_is_named(spark, tmp_path):
         ingest_csv(spark, str(tmp_path), str(tmp_path / "raw"))
 
 
-@pytest.mark.parametrize("origin, is_split", [('"A,""1"""', True), ('"A\n1"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, configure, monkeypatch, origin, is_split):
-    monkeypatch.setattr(csv_files, "_SPLIT_ABOVE_BYTES", 1000)
+@pytest.mark.parametrize("copies", [1, 300])
+@pytest.mark.parametrize("origin", ['A,"1"', 'A\n\n \r\n"1"\r'])
+def test_records_are_read_alike_in_small_files_and_in_split_ones(spark, tmp_path, configure, origin, copies):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    Path(tmp_path, "routes.csv").write_text(ROUTES_HEADER + f"R1,{origin},B,truck,1.5\n" * 500)
-    routes = read_csv(spark, str(tmp_path), "routes")
-    assert len(rows_of(routes)) == 500
-    assert (routes.rdd.getNumPartitions() > 1) == is_split
+    quoted = origin.replace('"', '""')
+    records = f'M1,"{quoted}",,,,40,F\r\n\n\r\nM2,,,,,4,"C\r"\n'
+    header = "\ufeff" + ",".join(RAW_SCHEMAS["sensor_readings"].names)
+    Path(tmp_path, "sensor_readings.csv").write_bytes(f"{header}\n{records * copies}".encode())
+    found = read_csv(spark, str(tmp_path), "sensor_readings").select("reading_id", "leg_id", "temperature_unit")
+    assert_same_rows(rows_of(found), [("M1", origin, "F"), ("M2", None, "C\r")] * copies)
+    assert copies == 1 or found.rdd.getNumPartitions() > 1
+
+
+def test_a_second_export_takes_over_only_once_it_is_complete(spark, clean, tmp_path):
+    names = literal_rows(spark, [("P1", "a\rb", 1.0, None), ("P2", "c\r\n", None, None)], RAW_SCHEMAS["products"].toDDL())
+    first = export_csv(spark, Sources(spark, clean).verified(["products"]), str(tmp_path))
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        export_csv(spark, {"products": names, "routes": names.selectExpr("string(1 / 0)")}, str(tmp_path))
+    assert (read_csv(spark, str(tmp_path), "products").count(), superseded_exports(spark, str(tmp_path))) == (1, [])
+    export_csv(spark, {"products": names}, str(tmp_path))
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path), "products")), rows_of(names))
+    assert first in superseded_exports(spark, str(tmp_path))
 
 
 def test_a_detected_type_fits_every_value(spark):

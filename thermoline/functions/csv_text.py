@@ -26,17 +26,17 @@ SPELLINGS = {
 }
 
 
+def is_quoted_rightly(line: str) -> Column:
+    """Whether quotes only enclose whole fields, and are doubled inside them."""
+    return F.expr(rf"""NOT contains({line}, '"') OR {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'""")
+
+
 def csv_fields(line: str) -> Column:
     """The fields of one record without their enclosing quotes; null if its quoting is broken."""
     quoted = f"regexp_extract_all({line} || ',', r'({_FIELD}),', 1)"
     unquote = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return (
-        F.when(F.expr(f"""NOT contains({line}, '"')"""), F.expr(f"split({line}, ',')"))
-        .when(
-            F.expr(rf"{line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"),
-            F.expr(f"transform({quoted}, field -> {unquote})"),
-        )
-    )
+    plain = F.when(F.expr(f"""NOT contains({line}, '"')"""), F.expr(f"split({line}, ',')"))
+    return plain.when(is_quoted_rightly(line), F.expr(f"transform({quoted}, field -> {unquote})"))
 
 
 def spells(text: str, data_type: T.DataType, spelling: str | None = None) -> Column:

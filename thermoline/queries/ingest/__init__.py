@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoline.operators import carrier_records
 from thermoline.operators.relational import union_all
 from thermoline.plans import landing
+from thermoline.plans.models import Models
 from thermoline.schemas import SCHEMAS
 from thermoline.sources import csv_files
+from thermoline.sources.changing_feeds import absorb_feed_lines
 from thermoline.sources.landing import LANDING_TABLES, LINE_COLUMNS
 from thermoline.sources.raw import Sources
 from thermoline.sources.scratch import scratch_path
@@ -20,44 +22,44 @@ def scan_source(spark: SparkSession, source: str, name: str = "sensor_readings")
 
 def stage_products(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the products."""
-    return Sources(spark, source).staged("products")
+    return Sources(spark, source)["products"]
 
 
 def stage_carriers(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the carriers."""
-    return Sources(spark, source).staged("carriers")
+    return Sources(spark, source)["carriers"]
 
 
 def stage_routes(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the routes."""
-    return Sources(spark, source).staged("routes")
+    return Sources(spark, source)["routes"]
 
 
 def stage_shipments(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the shipments."""
-    return Sources(spark, source).staged("shipments")
+    return Sources(spark, source)["shipments"]
 
 
 def stage_legs(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the shipment legs."""
-    return Sources(spark, source).staged("shipment_legs")
+    return Sources(spark, source)["shipment_legs"]
 
 
 def stage_readings(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the sensor readings."""
-    return Sources(spark, source).staged("sensor_readings")
+    return Sources(spark, source)["sensor_readings"]
 
 
 def stage_events(spark: SparkSession, source: str) -> DataFrame:
     """The declared columns of the shipment events."""
-    return Sources(spark, source).staged("shipment_events")
+    return Sources(spark, source)["shipment_events"]
 
 
 def export_csv(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Export the seven raw tables as CSV, and return the readings as they load back."""
     destination = destination or scratch_path(spark, "export")
     csv_files.export_csv(spark, Sources(spark, source).verified(), destination)
-    return csv_files.read_csv_tables(spark, destination)["sensor_readings"]
+    return csv_files.read_csv(spark, destination, "sensor_readings")
 
 
 def validate_landing_lines(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -96,6 +98,13 @@ def reconcile_carrier_readings(spark: SparkSession, source: str) -> DataFrame:
     return carrier_records.reconcile_carrier_readings(conform_carrier_readings(spark, source), readings)
 
 
+def absorb_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of carrier feeds whose columns and units keep changing, in the terms of the main readings."""
+    models = Models.at(spark, source)
+    lines, aliases, legs = (models.raw[name] for name in ("carrier_feed_lines", "feed_columns", "shipment_legs"))
+    return absorb_feed_lines(lines, aliases, legs, models.leg_ranges)
+
+
 def _load(spark: SparkSession, lines: DataFrame, destination: str | None) -> TableStore:
     store = TableStore(spark, destination or scratch_path(spark, "landed"))
     landing.load_lines(store, lines)

@@ -67,6 +67,8 @@ SIDE_SCHEMAS = {
         received_at=TIMESTAMP,
     ),
     "shipment_values": _columns(shipment_id=STRING, declared_value_cents=BIGINT),
+    "carrier_feed_lines": _columns(line_id=BIGINT, feed_id=STRING, file_name=STRING, line_no=BIGINT, line_text=STRING),
+    "feed_columns": _columns(header_name=STRING, column_name=STRING, factor=BIGINT),
 }
 
 SCHEMAS = RAW_SCHEMAS | SIDE_SCHEMAS

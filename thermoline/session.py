@@ -35,9 +35,10 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Apply `RUNTIME_SETTINGS` to a session that was started elsewhere."""
+    """Apply those of `RUNTIME_SETTINGS` that whoever started the session has not set."""
     for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -1,175 +1,134 @@
 """Reading temperature feeds whose layout changes from file to file without notice.
 
 Each file is read by its own header. Columns are recognised by name wherever they stand, unknown ones are kept aside,
-and the unit that a file declares is checked against the safe ranges of the cargo that it reports on.
+and the unit that a line declares is checked against what the feed's other legs report at the time.
 """
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.csv_text import csv_fields
-from thermoline.functions.temperature import from_scale
-from thermoline.functions.text import sql_string
 from thermoline.functions.times import from_epoch_millis
 from thermoline.operators.carrier_records import READING_STATUS, with_consigned_leg
-from thermoline.operators.relational import lookup
+from thermoline.operators.feed_units import SCALES, with_checked_unit
 from thermoline.sources.scratch import materialize
 
-SCALES = ("celsius", "fahrenheit", "kelvin")
-# Steps per degree, by the word in a temperature column's name.
-RESOLUTIONS = {"": 1, "tenths": 10, "hundredths": 100}
+# Degrees per step, by the word in a temperature column's name.
+RESOLUTIONS = {"": 1, "tenths": 0.1, "hundredths": 0.01}
 
-# The names under which each column is known, in lower case and with '_' between words.
+# The names under which each column is known without being listed, in lower case and with '_' between words.
 COLUMN_NAMES = {
-    "record_id": "(reading|message|msg|record)_id",
     "named_leg": "leg_id",
     "consignment_ref": "(consignment|shipment)(_ref|_id)?",
     "stage_no": "stage(_no)?|leg_(no|sequence)",
-    "device_id": "(device|logger|sensor)(_id|_serial)?",
+    "logger_serial": "(device|logger|sensor)(_id|_serial)?",
     "measured_at": "reading_ts|measured_at|timestamp",
-    "epoch_ms": "(measured_)?epoch_ms",
-    "epoch_s": "(measured_)?epoch_s(econds)?",
-    "received_at": "(ingested|received|uploaded)_at",
-    "temperature": "temp(?:erature)?(?:_value)?(?:_(tenths|hundredths))?(?:_(c|f|k|celsius|fahrenheit|kelvin))?",
-    "unit": "(temp(erature)?_)?(unit|scale)",
+    "measured_epoch_ms": "(measured_)?epoch_(ms|s|seconds)",
+    "temp_tenths": "temp(?:erature)?(?:_value)?(?:_(tenths|hundredths))?(?:_(c|f|k|celsius|fahrenheit|kelvin))?",
+    "temp_scale": "(temp(erature)?_)?(unit|scale)",
 }
-
-# Cargo is nearly always this close to its safe range. A file's declared unit is overruled if it has enough readings
-# to tell, most of them are implausible as declared, and another unit makes the large majority plausible.
-_PLAUSIBLE_MARGIN_C = 5
-_MIN_EVIDENCE = 10
-_OVERRULE_BELOW, _OVERRULE_FROM = 0.5, 0.8
+# As milliseconds, a smaller count would lie before March 1973; so it counts seconds, whatever its header says.
+_LEAST_MILLISECONDS = 10**11
 
 
-def absorb_feed_lines(lines: DataFrame, legs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """One row per line below a header, in the terms of the main readings.
+def absorb_feed_lines(lines: DataFrame, aliases: DataFrame, legs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """One row per line that is no header, in the terms of the main readings.
 
-    `lines` has `file_name`, `line_no` and `line_text`, and `ranges` is `leg_ranges`. `extra_fields` holds the
-    unrecognised columns as JSON, and `is_unit_inferred` marks the files whose declared unit was overruled.
+    `lines` and `aliases` have the columns of `carrier_feed_lines` and `feed_columns`, and `ranges` is `leg_ranges`.
+    `declared_value_c` is the temperature as the line states it; it differs from `temperature_value_c` only where
+    `is_unit_inferred`. The status `unit_undecided` marks a value that looks mislabelled, but is left as it is for
+    lack of evidence. `extra_fields` holds the unrecognised columns as JSON.
     """
     records = materialize(
-        with_consigned_leg(_by_header(lines), legs, "consigned_leg")
+        with_consigned_leg(_by_header(lines, aliases), legs, "consigned_leg")
         .withColumn("leg_id", F.coalesce("named_leg", "consigned_leg"))
         .join(ranges.select("leg_id", "safe_temp_min_c", "safe_temp_max_c"), "leg_id", "left")
     )
-    celsius = from_scale("temperature / nvl(inferred.steps, steps)", "nvl(inferred.scale, scale)")
-    return (
-        lookup(records, _inferred_units(records), "file_name")
-        .withColumn("temperature_value_c", celsius)
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "record_id",
-            "leg_id",
-            "device_id",
-            "reading_ts",
-            "ingested_at",
-            "temperature_value_c",
-            "inferred IS NOT NULL AS is_unit_inferred",
-            "extra_fields",
-            f"IF(is_readable, {READING_STATUS}, 'malformed') AS status",
-        )
+    return with_checked_unit(records).selectExpr(
+        "line_id",
+        "feed_id",
+        "file_name",
+        "line_no",
+        "leg_id",
+        "device_id",
+        "reading_ts",
+        "temperature_value_c",
+        "declared_value_c",
+        "is_unit_inferred",
+        "extra_fields",
+        f"CASE WHEN NOT is_readable THEN 'malformed' WHEN is_unit_undecided THEN 'unit_undecided'"
+        f" ELSE {READING_STATUS} END AS status",
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """What each file's header says.
 
     That is its `width`, the position of each known column as `<column>_at`, the positions of the `extras` by name,
-    and the `steps` per degree and `named_scale` in the temperature column's name.
+    and the `step` and `named_scale` of the temperature. Of two names for one column the first counts. If no name means
+    a temperature and just one is unknown, that one is taken for it, with a step that has to be inferred.
     """
-    tidy = "transform(header, name -> btrim(regexp_replace(lower(name), '[^a-z0-9]+', '_'), '_'))"
-    positions = {
-        f"{column}_at": F.expr(f"int(array_position(transform(names, name -> name RLIKE '^({pattern})$'), true)) - 1")
-        for column, pattern in COLUMN_NAMES.items()
-    }
-    unknown = f"array_distinct(filter(names, (name, at) -> at NOT IN ({', '.join(positions)})))"
-    resolution, scale = (
-        f"regexp_extract(get(names, temperature_at), '^{COLUMN_NAMES['temperature']}$', {group})" for group in (1, 2)
+    temperature = f"'^{COLUMN_NAMES['temp_tenths']}$'"
+    by_pattern = " ".join(f"WHEN tidy RLIKE '^({pattern})$' THEN '{name}'" for name, pattern in COLUMN_NAMES.items())
+    steps = " ".join(f"WHEN '{word}' THEN {step}D" for word, step in RESOLUTIONS.items())
+    listed = aliases.groupBy(F.expr("lower(trim(header_name)) AS name")).agg(
+        F.expr("min(struct(column_name, factor)) AS listed")
     )
-    steps = " ".join(f"WHEN '{word}' THEN {steps}" for word, steps in RESOLUTIONS.items())
-    return (
+    columns = (
         lines.filter("line_no = 1")
-        .groupBy("file_name")
-        .agg(F.expr("min(line_text) AS header_text"))
-        .withColumn("header", csv_fields("header_text"))
-        .withColumn("names", F.expr(tidy))
-        .withColumns(positions)
-        .selectExpr(
-            "file_name",
-            "header_text",
-            "array_size(names) AS width",
-            *positions,
-            f"map_from_entries(transform({unknown}, name -> (name, int(array_position(names, name)) - 1))) AS extras",
-            f"CASE {resolution} {steps} END AS steps",
-            f"{scale} AS named_scale",
-        )
+        .groupBy("feed_id", "file_name")
+        .agg(F.expr("min(line_text) AS header"))
+        .select("*", F.posexplode(csv_fields("header")).alias("at", "name"))
+        .withColumn("name", F.expr("lower(trim(name))"))
+        .join(listed, "name", "left")
+        .withColumn("tidy", F.expr("btrim(regexp_replace(name, '[^a-z0-9]+', '_'), '_')"))
+        .withColumn("role", F.expr(f"nvl(listed.column_name, CASE {by_pattern} END)"))
     )
+    step = f"nvl(listed.factor / 10, CASE regexp_extract(tidy, {temperature}, 1) {steps} END)"
+    layouts = columns.groupBy("feed_id", "file_name", "header").agg(
+        F.expr("count(*) AS width"),
+        *(F.expr(f"min(at) FILTER (WHERE role = '{name}') AS {name}_at") for name in COLUMN_NAMES),
+        F.expr(f"min_by({step}, at) FILTER (WHERE role = 'temp_tenths') AS step"),
+        F.expr(f"min_by(regexp_extract(tidy, {temperature}, 2), at) FILTER (WHERE role = 'temp_tenths') named_scale"),
+        F.expr("IF(count_if(role IS NULL) = 1, min(at) FILTER (WHERE role IS NULL), NULL) AS lone_unknown"),
+        F.expr("sort_array(collect_list(struct(at, name))).name AS names"),
+    )
+    unused = f"array_distinct(filter(names, (name, at) -> (at IN ({'_at, '.join(COLUMN_NAMES)}_at)) IS NOT TRUE))"
+    extras = f"map_from_entries(transform({unused}, name -> (name, int(array_position(names, name)) - 1)))"
+    adopted = layouts.withColumn("temp_tenths_at", F.coalesce("temp_tenths_at", "lone_unknown"))
+    return materialize(adopted.withColumn("extras", F.expr(extras)).drop("names"))
 
 
-def _by_header(lines: DataFrame) -> DataFrame:
-    """The typed fields of each line, with the `scale` and `steps` per degree that it declares."""
+def _by_header(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The typed fields of each line, with the `scale` and the degrees per `step` that it declares."""
     scales = " ".join(f"WHEN '{spelling}' THEN '{scale}'" for scale in SCALES for spelling in (scale, scale[0]))
-    millis = "coalesce(try_cast(epoch_ms AS BIGINT), bigint(try_cast(epoch_s AS DECIMAL(16, 3)) * 1000))"
+    count = "try_cast(measured_epoch_ms AS DECIMAL(21, 3))"
+    millis = f"bigint({count} * IF(abs({count}) < {_LEAST_MILLISECONDS}, 1000, 1))"
     extras = "to_json(transform_values(extras, (name, at) -> get(fields, at)))"
     return (
-        lookup(lines.filter("line_no > 1"), _layouts(lines), "file_name")
-        .filter("(line_text = header_text) IS NOT TRUE")
+        lines.filter("line_no > 1")
+        .join(_layouts(lines, aliases), ["feed_id", "file_name"], "left")
+        .filter("(line_text = header) IS NOT TRUE")
         .withColumn("fields", csv_fields("line_text"))
         .withColumn("fields", F.expr("IF(array_size(fields) = width, fields, NULL)"))
         .withColumns({column: F.expr(f"nullif(get(fields, {column}_at), '')") for column in COLUMN_NAMES})
-        .withColumns({"millis": F.expr(millis), "unit": F.expr("nvl(lower(btrim(unit, ' °')), named_scale)")})
+        .withColumn("millis", F.expr(millis))
         .withColumn("counted_ts", from_epoch_millis("millis"))
         .selectExpr(
+            "line_id",
+            "feed_id",
             "file_name",
             "line_no",
+            "header",
             "fields IS NOT NULL AS is_readable",
-            "record_id",
             "named_leg",
             "consignment_ref",
             "try_cast(stage_no AS BIGINT) AS stage_no",
-            "device_id",
+            "logger_serial AS device_id",
             "coalesce(try_cast(measured_at AS TIMESTAMP_NTZ), counted_ts) AS reading_ts",
-            "try_cast(received_at AS TIMESTAMP_NTZ) AS ingested_at",
-            "double(try_cast(temperature AS DECIMAL(18, 6))) AS temperature",
-            "steps",
-            f"CASE unit {scales} END AS scale",
+            "double(try_cast(temp_tenths AS DECIMAL(18, 6))) AS number",
+            "step",
+            f"CASE nvl(lower(btrim(temp_scale, ' °')), named_scale) {scales} END AS scale",
             f"IF(fields IS NOT NULL AND size(extras) > 0, {extras}, NULL) AS extra_fields",
         )
     )
-
-
-def _inferred_units(records: DataFrame) -> DataFrame:
-    """The files whose declared unit is overruled, with the `inferred` steps and scale. Null means as declared."""
-
-    def plausible(steps: str, scale: str) -> str:
-        degrees = f"temperature / {steps}"
-        celsius = (
-            f"CASE {scale} WHEN 'celsius' THEN {degrees} WHEN 'kelvin' THEN {degrees} - 273.15D"
-            f" WHEN 'fahrenheit' THEN ({degrees} - 32) / 1.8D END"
-        )
-        margin = _PLAUSIBLE_MARGIN_C
-        return f"count_if({celsius} BETWEEN safe_temp_min_c - {margin} AND safe_temp_max_c + {margin}) / count(*)"
-
-    # Of units that fit equally well, the one closest to the declaration wins: another scale, other steps, or both.
-    steps, scales = list(map(str, RESOLUTIONS.values())), list(map(sql_string, SCALES))
-    changes = [*product(["int(NULL)"], scales), *product(steps, ["string(NULL)"]), *product(steps, scales)]
-    candidates = (
-        f"named_struct('fit', {plausible(f'nvl({new_steps}, steps)', f'nvl({new_scale}, scale)')},"
-        f" 'closeness', {-no}, 'steps', {new_steps}, 'scale', {new_scale})"
-        for no, (new_steps, new_scale) in enumerate(changes)
-    )
-    return (
-        records.dropna(subset=["temperature", "safe_temp_min_c", "safe_temp_max_c"])
-        .groupBy("file_name")
-        .agg(
-            F.expr("count(*) AS evidence"),
-            F.expr(f"{plausible('steps', 'scale')} AS declared_fit"),
-            F.expr(f"greatest({', '.join(candidates)}) AS inferred"),
-        )
-        .filter(f"evidence >= {_MIN_EVIDENCE}")
-        .filter(f"declared_fit < {_OVERRULE_BELOW} AND inferred.fit >= {_OVERRULE_FROM}")
-        .select("file_name", "inferred")
-    )

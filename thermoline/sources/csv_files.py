@@ -1,26 +1,22 @@
 """The raw tables as headed UTF-8 CSV: writing them, reading them back, and detecting their types."""
 
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.functions.csv_text import DATE_TEXT, HOUR_MINUTE_TEXT, spells
+from thermoline.functions.csv_text import DATE_TEXT, HOUR_MINUTE_TEXT, is_quoted_rightly, spells
 from thermoline.operators.relational import Tables
 from thermoline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RAW_TABLES, SCHEMAS, STRING, TIMESTAMP
 from thermoline.session import for_each
+from thermoline.sources.csv_records import read_records
 from thermoline.sources.files import Folder
-from thermoline.sources.store import TableStore
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WRITING = {"emptyValue": "", "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_READING = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
-
-# A file whose records may span lines is read by one task. Written files are kept small for that reason, and a source
-# above this size is first searched for such records, since without them it can be split at any line.
+_DAMAGE = "_damaged_record"
 _RECORDS_PER_FILE = 1_000_000
-_SPLIT_ABOVE_BYTES = 128 * 2**20
+_EXPORTS = "export-" + "[0-9]" * 6
 
 # Detected types from the most specific to the least, and the spellings that go beyond those of landed lines.
 DETECTED_TYPES = {"boolean": BOOLEAN, "integer": BIGINT, "float": DOUBLE, "date": DATE, "timestamp": TIMESTAMP}
@@ -42,37 +38,53 @@ class DetectedColumn:
 def export_csv(spark: SparkSession, tables: Tables, destination: str) -> str:
     """Write each table to a folder of its name, with nulls as empty fields, and return the folder that holds these.
 
-    It lies below `destination`, and takes the place of an earlier export there only once it is complete.
+    That is `<destination>/export-<number>`. The current export is the highest one that holds a `_SUCCESS` file, so a
+    new one takes over only once it is complete. Earlier ones are not removed; `superseded_exports` lists them.
     """
-    exports, folder = TableStore(spark, destination), f"export-{uuid4().hex}"
+    root = Folder(spark, destination)
+    folder = f"export-{1 + max((int(name[-6:]) for name in root.find(_EXPORTS)), default=0):06d}"
 
     def export(name: str) -> None:
-        writer = tables[name].write.options(**_DIALECT, **_WRITING, maxRecordsPerFile=_RECORDS_PER_FILE)
-        writer.csv(f"{destination}/{folder}/{name}")
+        writer = tables[name].write.options(**_DIALECT, **_WRITING, header=True, maxRecordsPerFile=_RECORDS_PER_FILE)
+        writer.csv(root / f"{folder}/{name}")
 
     for_each(spark, tables, export)
-    exports.publish(export=folder)
-    return f"{destination}/{folder}"
+    root.create_text(f"{folder}/_SUCCESS", "", f"{folder}/_SUCCESS.draft")
+    return root / folder
+
+
+def superseded_exports(spark: SparkSession, destination: str) -> list[str]:
+    """The exports under `destination` that a later one has replaced."""
+    root = Folder(spark, destination)
+    current = _current_export(root)
+    return [root / name for name in sorted(root.find(_EXPORTS)) if name < current]
 
 
 def read_csv(spark: SparkSession, source: str, table: str, declared: bool = True) -> DataFrame:
     """Read `<source>/<table>.csv` or the folder `<source>/<table>`, with the declared schema or else as text.
 
-    The destination of an export is a source too. A missing source fails at once; a wrong header or a malformed record
-    fails the job that reads the rows.
+    The destination of an export is a source too. A missing source or a wrong header fails at once, and a malformed
+    record, such as a line of spaces, fails the job that reads the rows.
     """
-    folder = Folder(spark, f"{source}/{TableStore(spark, source).notes.get('export', '')}")
+    folder = Folder(spark, f"{source}/{_current_export(Folder(spark, source))}")
     name = next((name for name in (f"{table}.csv", table) if folder.has(name)), None)
     if name is None:
         raise FileNotFoundError(f"{source} holds neither {table}.csv nor a folder {table}.")
-    multiline = folder.size(name) <= _SPLIT_ABOVE_BYTES or _has_unclosed_quote(spark.read.text(folder / name))
-    reader = spark.read.options(**_DIALECT, **_READING, multiLine=multiline)
-    return reader.csv(folder / name, schema=SCHEMAS[table] if declared else None)
+    header, records = read_records(spark, folder / name, SCHEMAS[table].names if declared else None)
+    types = [field.dataType.simpleString() for field in SCHEMAS[table]] if declared else ["string"] * len(header)
+    fields = ", ".join(f"field_{no} {data_type}" for no, data_type in enumerate(types))
+    options = _DIALECT | {"columnNameOfCorruptRecord": _DAMAGE}
+    parsed = F.when(is_quoted_rightly("record"), F.from_csv("record", f"{fields}, {_DAMAGE} string", options))
+    failure = "raise_error('Malformed record in ' || file || ': ' || left(record, 200))"
+    checked = records.withColumn("row", parsed).selectExpr(
+        f"IF(row IS NULL OR row.{_DAMAGE} IS NOT NULL, {failure}, row) AS row"
+    )
+    return checked.select("row.*").drop(_DAMAGE).toDF(*header)
 
 
 def read_csv_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """All seven raw tables, with their declared schemas."""
-    return {table: read_csv(spark, source, table) for table in RAW_TABLES}
+    return for_each(spark, RAW_TABLES, lambda table: read_csv(spark, source, table))
 
 
 def detect_types(text: DataFrame) -> list[DetectedColumn]:
@@ -121,5 +133,6 @@ def _fitting_types(field: str, possible: list[str]) -> Column:
     return fits.otherwise(0)
 
 
-def _has_unclosed_quote(lines: DataFrame) -> bool:
-    return lines.filter("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").count() > 0
+def _current_export(root: Folder) -> str:
+    """The name of the highest complete export, or the empty name if the folder holds none."""
+    return max(root.find(f"{_EXPORTS}/_SUCCESS"), default="").removesuffix("/_SUCCESS")

@@ -24,13 +24,11 @@ class Sources(Mapping[str, DataFrame]):
         self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """Scan a table with its declared schema. This opens no file in advance, so a missing column reads as null."""
+        """Scan a table's declared columns, and fail if one is missing: a lost column must never read as null."""
         if name not in self._scans:
-            self._scans[name] = (
-                self.staged(name)
-                if name in self._store
-                else self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-            )
+            is_stored = name in self._store
+            found = self._store.read(name) if is_stored else self.spark.read.parquet(f"{self._root}/{name}.parquet")
+            self._scans[name] = stage(found, name)
         return self._scans[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -39,13 +37,6 @@ class Sources(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(RAW_TABLES)
 
-    def staged(self, name: str) -> DataFrame:
-        """Scan a table with the schema that it really has, and fail if a declared column is missing."""
-        return stage(self._store.read(name) if name in self._store else self.spark.read.parquet(self._path(name)), name)
-
     def verified(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-        """Raw tables, `staged`. Builds start from these, so that a lost column is never published as nulls."""
-        return for_each(self.spark, names, self.staged)
-
-    def _path(self, name: str) -> str:
-        return f"{self._root}/{name}.parquet"
+        """Several tables, opened side by side, so that a job fails on a missing column before it does any work."""
+        return for_each(self.spark, names, self.__getitem__)
