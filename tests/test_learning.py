@@ -43,13 +43,24 @@ def models(spark, source):
 
 
 def test_the_break_detector_ranks_failures_first(models):
-    scored = rows_of(learn_break_detector(models.leg_context, models.measured.rows(), CUTOFF))
+    scored = rows_of(learn_break_detector(models.leg_context, models.measured, CUTOFF))
     assert area_under_curve(scored) > 0.95
     flipped = with_later(models.leg_context, "has_cold_chain_break", "NOT has_cold_chain_break")
-    again = rows_of(learn_break_detector(flipped, models.measured.rows(), CUTOFF))
+    again = rows_of(learn_break_detector(flipped, models.measured, CUTOFF))
     assert_same_rows(predictions(again), predictions(scored))
 
 
+def test_cargo_that_has_thawed_far_beyond_its_range_scores_as_a_failure(models, source):
+    sql = f"""SELECT min(leg_id) FROM {{leg_context}} JOIN {{leg_excursions}} USING (leg_id)
+              WHERE {IS_LATER} AND max_temp_deviation_c = 0 AND total_readings > 100"""
+    ((sound_leg,),) = sql_rows(source, sql)
+    warming = f"IF(leg_id = '{sound_leg}' AND hour(reading_ts) < 12, IF(temperature_unit = 'F', 63, 35), 0)"
+    readings = models.raw["sensor_readings"].withColumn("temperature_value", F.expr(f"temperature_value + {warming}"))
+    thawed = Models({**models.raw, "sensor_readings": readings})
+    scored = learn_break_detector(thawed.leg_context, thawed.measured, CUTOFF)
+    assert dict(predictions(rows_of(scored)))[sound_leg] > 0.9
+
+
 def test_dispatch_risk_ranks_shipments_and_keeps_the_base_rate(models):
     summary = shipment_risk_summary(models.shipment_conditions)
     master_data = [models.raw[name] for name in ("products", "routes", "carriers")]

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.learning.linear import with_probability
+from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.sources.scratch import materialize
 
-# Readings further than this from the middle of the safe range are a sensor's error codes, not temperatures.
-_ERROR_VALUE_FROM_C = 25
+# Cargo cannot jump this far from both neighbouring readings and come back, so such a spike is likely an error code.
+_SPIKE_C = 25
 # A failure is plain at this many degrees; more says nothing further.
 _SATURATION_C = 12
 
@@ -20,25 +21,31 @@ def _degrees(aggregate: str) -> str:
 
 
 # Aggregates over one device's readings on a leg. The first three do not depend on its bias or on a known range.
+# `steady_c` is null at a spike, which is counted instead.
 _FEATURES = {
-    "scatter": _degrees("stddev_pop(temperature_value_c)"),
-    "swing": _degrees("max(temperature_value_c) - min(temperature_value_c)"),
-    "spike": _degrees("max(temperature_value_c) - avg(temperature_value_c)"),
-    "top_offset": _degrees("max(deviation_from_midpoint_c)"),
-    "mean_offset": _degrees("avg(deviation_from_midpoint_c)"),
-    "warm_readings": "log1p(count_if(temperature_value_c > safe_temp_max_c + 1))",
-    "hot_readings": "log1p(count_if(temperature_value_c > safe_temp_max_c + 3))",
+    "scatter": _degrees("stddev_pop(steady_c)"),
+    "swing": _degrees("max(steady_c) - min(steady_c)"),
+    "peak": _degrees("max(steady_c) - avg(steady_c)"),
+    "top_offset": _degrees("max(nvl2(steady_c, deviation_from_midpoint_c, NULL))"),
+    "mean_offset": _degrees("avg(nvl2(steady_c, deviation_from_midpoint_c, NULL))"),
+    "warm_readings": "log1p(count_if(steady_c > safe_temp_max_c + 1))",
+    "hot_readings": "log1p(count_if(steady_c > safe_temp_max_c + 3))",
+    "spikes": "log1p(count_if(steady_c IS NULL))",
     "all_readings": "log1p(count(*))",
     "has_range": "double(count(deviation_from_midpoint_c) > 0)",
     "has_readings": "double(count(*) > 0)",
 }
 
 
-def leg_features(context: DataFrame, measured: DataFrame) -> DataFrame:
+def leg_features(context: DataFrame, measured: OrderedGroups) -> DataFrame:
     """Each leg with its label and the strongest signs that any one of its devices shows; all zero without readings."""
+    jump = "least(abs(temperature_value_c - before_c), abs(temperature_value_c - after_c))"
     per_leg = (
         measured.filter("temperature_value IS NOT NULL")
-        .filter(f"(abs(deviation_from_midpoint_c) > {_ERROR_VALUE_FROM_C}) IS NOT TRUE")
+        .with_previous("temperature_value_c", "before_c", within=["device_id"])
+        .with_next("temperature_value_c", "after_c", within=["device_id"])
+        .rows()
+        .withColumn("steady_c", F.expr(f"IF({jump} > {_SPIKE_C}, NULL, temperature_value_c)"))
         .groupBy("leg_id", "device_id")
         .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in _FEATURES.items()))
         .groupBy("leg_id")
@@ -48,7 +55,7 @@ def leg_features(context: DataFrame, measured: DataFrame) -> DataFrame:
     return legs.join(per_leg, "leg_id", "left").fillna(0.0, list(_FEATURES))
 
 
-def learn_break_detector(context: DataFrame, measured: DataFrame, cutoff: date) -> DataFrame:
+def learn_break_detector(context: DataFrame, measured: OrderedGroups, cutoff: date) -> DataFrame:
     """Learn from the labelled legs shipped before `cutoff`, and give each later leg its probability of a failure."""
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     legs = assembler.transform(materialize(leg_features(context, measured)))

@@ -62,9 +62,9 @@ def risk_threshold_sweep(fact: DataFrame, thresholds: Sequence[int] = SWEEP_THRE
 
 
 def drift_limit_sweep(
-    totals: DataFrame, legs: DataFrame, limits: Sequence[float] = SWEEP_DRIFT_LIMITS, rules: Rules = DEFAULT_RULES
+    totals: DataFrame, context: DataFrame, limits: Sequence[float] = SWEEP_DRIFT_LIMITS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """How the legs of `device_leg_totals` would be judged under each drift limit.
+    """How all legs of `context` would be judged, from their `device_leg_totals`, under each drift limit.
 
     A strict limit distrusts sound devices and leaves their legs unscoreable; a lax one lets biased devices raise
     false alarms.
@@ -73,7 +73,7 @@ def drift_limit_sweep(
     devices = judge_devices(totals).select("device_id", F.array(*verdicts).alias("verdicts"))
     return (
         lookup(totals, devices, "device_id")
-        .join(legs.select("leg_id", "has_cold_chain_break"), "leg_id")
+        .join(context.select("leg_id", "has_cold_chain_break"), "leg_id", "right")
         .select("*", F.posexplode(F.lit(list(map(float, limits)))).alias("limit_no", "drift_limit_c"))
         .withColumn("is_drift_flagged", F.expr("verdicts[limit_no] IS TRUE"))
         .groupBy("leg_id", "has_cold_chain_break", "drift_limit_c")

@@ -14,7 +14,7 @@ TRAINING_CUTOFF = date(2024, 4, 1)
 def learn_break_detector(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each leg's probability of a cooling failure, as an alternative to the fixed minutes threshold."""
     models = Models.at(spark, source)
-    return break_detector.learn_break_detector(models.leg_context, models.measured.rows(), cutoff)
+    return break_detector.learn_break_detector(models.leg_context, models.measured, cutoff)
 
 
 def learn_dispatch_risk(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

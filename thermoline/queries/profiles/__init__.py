@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.operators import cleaning, drift, estimates, events, profiling, scoring, validation
+from thermoline.operators import cleaning, drift, estimates, events, leg_chains, profiling, scoring, validation
 from thermoline.plans.models import Models
 from thermoline.sources.raw import Sources
 
@@ -81,7 +81,13 @@ def risk_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
 def drift_limit_sweep(spark: SparkSession, source: str) -> DataFrame:
     """How the drift limit trades unscoreable legs against false alarms."""
     models = Models.at(spark, source)
-    return validation.drift_limit_sweep(models.device_leg_totals, models.raw["shipment_legs"])
+    return validation.drift_limit_sweep(models.device_leg_totals, models.leg_context)
+
+
+def audit_leg_chains(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each shipment's legs form one unbroken journey, and the time that no leg covers or several do."""
+    raw = Sources(spark, source)
+    return leg_chains.audit_leg_chains(raw["shipments"], raw["shipment_legs"], raw["routes"])
 
 
 def missed_breaks(spark: SparkSession, source: str) -> DataFrame:

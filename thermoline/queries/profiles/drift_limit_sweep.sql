@@ -8,6 +8,8 @@ tried AS (
     SELECT leg_id, if(deviation_c > 0, greatest(minutes, 0), 0) AS exposure, ifnull(bias, 0) AS bias,
            unnest([0.5, 1, 1.5, 2, 3, 4])::DOUBLE AS drift_limit_c
     FROM {scored_readings} LEFT JOIN biases USING (device_id)
+    -- Every leg is judged, with or without readings.
+    UNION ALL SELECT leg_id, NULL, NULL, unnest([0.5, 1, 1.5, 2, 3, 4])::DOUBLE FROM {leg_context}
 ),
 judged AS (
     SELECT drift_limit_c, leg_id, sum(exposure) FILTER (bias < drift_limit_c * 1e6) > 30 AS at_risk
