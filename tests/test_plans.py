@@ -5,9 +5,13 @@ import re
 import pytest
 
 from tests.support import executed_plan
-from thermoline import Models
-from thermoline.operators import scoring
+from thermoline import Models, Sources
+from thermoline.operators import drift, scoring
+from thermoline.operators.check_suite import run_checks
+from thermoline.plans.models import SAME_ROWS
+from thermoline.plans.quality import MODEL_CHECKS
 from thermoline.queries import catalog
+from thermoline.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -24,8 +28,28 @@ def test_scoring_reads_and_shuffles_the_readings_once(spark, source):
     assert "PushedFilters: [IsNotNull(leg_id)]" in scan.splitlines()[0]
 
 
-def test_intervals_and_drift_verdicts_share_one_scan_of_the_readings(spark, source):
-    assert executed_plan(catalog()["reading_intervals"](spark, source)).count("FileScan parquet [reading_id") == 1
+def test_hot_legs_cost_the_other_readings_no_second_scan_or_shuffle(spark, awkward, at_scale, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    intervals = Models.at(spark, awkward).intervals
+    assert intervals.hot and None not in intervals.hot.values
+    plan = executed_plan(intervals.rows())
+    assert plan.count("/sensor_readings.parquet") == 1
+    assert plan.split("/sensor_readings.parquet")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["flag_readings", "reading_intervals", "range_deviation", "reading_disposition"])
+def test_verdicts_are_attached_without_cleaning_or_moving_the_readings_again(spark, data_dir, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(drift, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    attaching = executed_plan(catalog()[name](spark, str(data_dir / "sf0.001")))
+    assert "Exchange hashpartitioning" not in attaching
+    assert "".join([*plans, attaching]).count("Window [lag(reading_ts") == 1
+
+
+def test_the_silver_checks_shuffle_each_reading_id_once(spark, source):
+    silver = [check for check in MODEL_CHECKS if check.column == "reading_id" and check.name == "unique"]
+    report = run_checks(silver, {"flag_readings": Sources(spark, source)["sensor_readings"]}, SAME_ROWS)
+    assert report.count() == 3 and "stack(1," in executed_plan(report)
 
 
 def test_the_worst_legs_are_picked_before_the_shuffle(spark, source):

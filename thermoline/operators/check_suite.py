@@ -1,13 +1,14 @@
 """Running many data checks as one job."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.text import sql_string
+from thermoline.operators.checks import check_not_null, check_relationship, check_unique
 from thermoline.operators.relational import Tables, union_all
 
 
@@ -36,13 +37,18 @@ class Check:
         return f"{self.column} IS NOT NULL"
 
 
-def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
+def run_checks(checks: Sequence[Check], tables: Tables, same_rows: Mapping[str, str] | None = None) -> DataFrame:
     """One row per check with its `failures`: values for 'unique' and 'accepted_values', otherwise rows.
 
     Each table is read once for all of its column checks. It contributes its suspect values, and its keys where it is
     a parent; counting these per check and value settles every check without a join. Equal values are combined before
     the shuffle, so a hot one costs nothing.
+
+    `same_rows` maps a table to one that has the same rows with more columns. Its checks run there, and checks that
+    thereby become equal run once.
     """
+    labels = _distinct_checks(checks, same_rows or {})
+    checks = list(labels)
     per_value = (
         _evidence(checks, tables)
         .groupBy("check_no", "value")
@@ -62,20 +68,45 @@ def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
         END AS failures""",
     ).filter("failures > 0")
     every_check = failures.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0L")
-    labels = ", ".join(
-        f"named_struct('check_name', {sql_string(check.name)}, 'table_name', {sql_string(check.table)}, "
-        f"'column_name', {sql_string(check.column)})"
-        for check in checks
-    )
     return (
         failures.union(every_check)
         .groupBy("check_no")
         .agg(F.expr("sum(failures) AS failures"))
-        .selectExpr(f"array({labels})[check_no] AS label", "failures")
-        .selectExpr("label.*", "failures", "failures = 0 AS passed")
+        .selectExpr(f"inline(array({', '.join(labels.values())})[check_no])", "failures", "failures = 0 AS passed")
     )
 
 
+def list_violations(checks: Sequence[Check], tables: Tables, same_rows: Mapping[str, str] | None = None) -> DataFrame:
+    """One row for each failure that `run_checks` counts for 'unique', 'not_null' and 'relationship' checks.
+
+    `row_id` is the row's first column, or the repeated value, which occurs `n_rows` times.
+    """
+
+    def violations(check: Check) -> DataFrame:
+        rows, value = tables[check.table], f"string({check.column}) AS bad_value"
+        if check.name == "unique":
+            return check_unique(rows, check.column).selectExpr(f"string({check.column}) AS row_id", value, "n_rows")
+        if check.name == "not_null":
+            found = check_not_null(rows, check.column)
+        else:
+            found = check_relationship(rows, check.column, tables[check.parent], tables[check.parent].columns[0])
+        return found.selectExpr(f"string({rows.columns[0]}) AS row_id", value, "1L AS n_rows")
+
+    labels = _distinct_checks(checks, same_rows or {})
+    return union_all(violations(check).selectExpr(f"inline({names})", "*") for check, names in labels.items())
+
+
+def _distinct_checks(checks: Sequence[Check], same_rows: Mapping[str, str]) -> dict[Check, str]:
+    """Each check that has to run, with SQL for the array of the names under which it is reported."""
+    labels = defaultdict(list)
+    for check in checks:
+        labels[replace(check, table=same_rows.get(check.table, check.table))].append(
+            f"named_struct('check_name', {sql_string(check.name)}, 'table_name', {sql_string(check.table)}, "
+            f"'column_name', {sql_string(check.column)})"
+        )
+    return {check: f"array({', '.join(names)})" for check, names in labels.items()}
+
+
 def _evidence(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Rows of `check_no, value, is_parent`."""
     frames, entries = [], defaultdict(list)

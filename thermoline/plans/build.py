@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from thermoline.operators.profiling import profile_volumes
 from thermoline.operators.relational import Tables, literal_rows, union_all
-from thermoline.plans.models import LAYERS, Models
+from thermoline.plans.models import LAYERS, SAME_ROWS, Models
 from thermoline.plans.quality import quality_report
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.session import concurrently
@@ -76,19 +76,37 @@ def publish_tables(
 
 
 def attach(
-    spark: SparkSession, source: str, destination: str, target: Target = Target(), rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    target: Target = Target(),
+    rules: Rules = DEFAULT_RULES,
+    statement: str | None = None,
 ) -> None:
-    """Give the models of an earlier build their SQL names in this session, without building anything again."""
-    _name_layers(Models.at(spark, source, rules), layer_store(spark, destination, "gold", target), target)
+    """Give the models of an earlier build their SQL names in this session, or only those that a `statement` mentions.
+
+    Planning a silver model reads its source, so a statement on other models should not pay for that.
+    """
+    models, gold = Models.at(spark, source, rules), layer_store(spark, destination, "gold", target)
+    for layer, names in LAYERS.items():
+        wanted = [name for name in names if not statement or target.sql_name(layer, name).lower() in statement.lower()]
+        find = gold.read if layer == "gold" else models.named
+        publish_views({name: find(name) for name in wanted}, layer, target)
 
 
 def describe_published(spark: SparkSession, layers: list[str], target: Target = Target()) -> DataFrame:
-    """The kind and size of each model of `layers`, measured through its SQL name."""
-    models = {target.sql_name(layer, model): (layer, model) for layer in layers for model in LAYERS[layer]}
-    sizes = profile_volumes({name: spark.table(name) for name in models}).collect()
+    """The kind and size of each model of `layers`, measured through its SQL name. The same rows are counted once."""
+    layer_of = {model: layer for layer in layers for model in LAYERS[layer]}
+    named = {model: spark.table(target.sql_name(layer, model)) for model, layer in layer_of.items()}
+    sizes = profile_volumes({model: rows for model, rows in named.items() if model not in SAME_ROWS})
+    n_rows = {size.table_name: size.n_rows for size in sizes.collect()}
+    kinds = {"bronze": "view", "silver": "view", "gold": "table"}
     return literal_rows(
         spark,
-        [(*models[name], "table" if models[name][0] == "gold" else "view", *size) for name, *size in sizes],
+        [
+            (layer, model, kinds[layer], n_rows[SAME_ROWS.get(model, model)], len(named[model].columns))
+            for model, layer in layer_of.items()
+        ],
         "layer string, model string, kind string, n_rows bigint, n_columns bigint",
     )
 

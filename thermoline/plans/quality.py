@@ -7,7 +7,7 @@ from thermoline.operators.check_suite import Check, run_checks
 from thermoline.operators.cleaning import leg_timelines
 from thermoline.operators.events import EVENT_TYPES
 from thermoline.operators.relational import Tables
-from thermoline.plans.models import FACT, LAYERS
+from thermoline.plans.models import FACT, LAYERS, SAME_ROWS
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.schemas import RAW_TABLES, key_of
 
@@ -98,4 +98,4 @@ def assertions(rules: Rules = DEFAULT_RULES) -> list[Check]:
 def quality_report(tables: Tables, rules: Rules = DEFAULT_RULES, layer: str | None = None) -> DataFrame:
     """Run every check, or those of one layer, on the models given by name."""
     suite = [*RAW_CHECKS, *MODEL_CHECKS, *assertions(rules)]
-    return run_checks([check for check in suite if layer is None or check.table in LAYERS[layer]], tables)
+    return run_checks([check for check in suite if layer is None or check.table in LAYERS[layer]], tables, SAME_ROWS)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.operators import checks
-from thermoline.operators.check_suite import Check
+from thermoline.operators.check_suite import Check, list_violations
 from thermoline.operators.relational import union_all
 from thermoline.plans.build import rebuild
-from thermoline.plans.models import Models
-from thermoline.plans.quality import RAW_CHECKS
+from thermoline.plans.models import FACT, SAME_ROWS, Models
+from thermoline.plans.quality import MODEL_CHECKS, RAW_CHECKS
 from thermoline.plans.quarantine import quarantine
 from thermoline.schemas import key_of
 from thermoline.sources.raw import Sources
-from thermoline.sources.scratch import scratch_path
+from thermoline.sources.scratch import materialize, scratch_path
 from thermoline.sources.store import TableStore
 
 
@@ -20,6 +20,15 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
     return rebuild(TableStore(spark, scratch_path(spark, "checked")), Sources(spark, source).verified())
 
 
+def list_model_violations(spark: SparkSession, source: str) -> DataFrame:
+    """The rows and keys behind the failures of the 31 column checks on the silver and gold models."""
+    models = Models(Sources(spark, source).verified())
+    with models.cleaning_once():
+        gold = models.layer("gold") | {FACT: materialize(models.shipment_conditions)}
+        tables = models.layer("bronze") | models.layer("silver") | gold
+        return materialize(list_violations(MODEL_CHECKS, tables, SAME_ROWS))
+
+
 def quarantine_raw_rows(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Set aside the raw rows that would fail a build, with all that depends on them, and list them."""
     return quarantine(spark, Sources(spark, source).verified(), destination or scratch_path(spark, "quarantine"))

@@ -1,35 +1,11 @@
-WITH cleaned AS MATERIALIZED {flag_readings},
-drift AS MATERIALIZED {device_drift},
-fact AS MATERIALIZED {shipment_conditions},
-model_keys (table_name, column_name, id) AS (
-    SELECT unnest(['dedup_readings', 'normalize_units', 'flag_readings']), 'reading_id', reading_id FROM cleaned
-    UNION ALL SELECT 'device_drift', 'device_id', device_id FROM drift
-    UNION ALL SELECT 'sequence_events', 'event_id', event_id FROM {sequence_events}
-    UNION ALL SELECT 'dim_product', 'product_id', product_id FROM {dim_product}
-    UNION ALL SELECT 'dim_route', 'route_id', route_id FROM {dim_route}
-    UNION ALL SELECT 'dim_carrier', 'carrier_id', carrier_id FROM {dim_carrier}
-    UNION ALL SELECT 'dim_date', 'date_day', date_day::VARCHAR FROM {dim_date}
-    UNION ALL SELECT 'shipment_conditions', 'leg_id', leg_id FROM fact
-),
--- Checks that the definitions of the models rule out have no branch here, so they must count no failure.
-violations (check_name, table_name, column_name) AS (
+-- Assertions that the definitions of the models rule out have no branch here, so they must count no failure.
+WITH violations (check_name, table_name, column_name) AS (
     SELECT 'unique', table_name, column_name FROM {check_unique}
     UNION ALL SELECT 'not_null', table_name, column_name FROM {check_not_null}
     UNION ALL SELECT 'accepted_values', table_name, column_name FROM {check_accepted_values}
     UNION ALL SELECT 'relationship', table_name, column_name FROM {check_relationship}
-    UNION ALL SELECT 'unique', table_name, column_name FROM model_keys
-              GROUP BY table_name, column_name, id HAVING count(id) > 1
-    UNION ALL SELECT 'not_null', table_name, column_name FROM model_keys WHERE id IS NULL
-    UNION ALL SELECT 'not_null', 'normalize_units', 'temperature_value_c' FROM cleaned WHERE temperature_value_c IS NULL
-    UNION ALL SELECT 'not_null', 'device_drift', 'is_drift_flagged' FROM drift WHERE is_drift_flagged IS NULL
-    UNION ALL SELECT 'not_null', 'shipment_conditions', 'has_cold_chain_break' FROM fact
-              WHERE has_cold_chain_break IS NULL
-    UNION ALL SELECT 'relationship', 'shipment_conditions', 'product_id'
-              FROM fact ANTI JOIN {dim_product} USING (product_id)
-    UNION ALL SELECT 'relationship', 'shipment_conditions', 'route_id' FROM fact ANTI JOIN {dim_route} USING (route_id)
-    UNION ALL SELECT 'relationship', 'shipment_conditions', 'carrier_id'
-              FROM fact ANTI JOIN {dim_carrier} USING (carrier_id) WHERE carrier_id IS NOT NULL
-    UNION ALL SELECT 'metadata_resolution', 'shipment_conditions', NULL FROM fact
+    UNION ALL SELECT check_name, table_name, column_name FROM {list_model_violations}
+    UNION ALL SELECT 'metadata_resolution', 'shipment_conditions', NULL FROM {leg_context}
               WHERE carrier_id IS NULL OR has_missing_metadata <> list_contains([product_id, route_id], 'UNKNOWN')
 ),
 suite (table_name, id, required, listed, links, assertions) AS (
