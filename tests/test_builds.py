@@ -1,5 +1,7 @@
 """What builds leave behind: after success, after failed checks, and after being stopped."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, at, clean_tables, frame, record, rows_of, write_source
@@ -10,7 +12,7 @@ from thermoline.plans.build import CHECK_RESULTS, Target, layer_store
 from thermoline.plans.dashboard import refresh_dashboard
 from thermoline.plans.models import FACT
 from thermoline.plans.quarantine import quarantine, quarantined
-from thermoline.queries import sql_definition
+from thermoline.queries import catalog, sql_definition
 
 
 class Stopped(Exception):
@@ -54,6 +56,27 @@ def test_a_build_refuses_a_source_with_a_missing_column(spark, clean, tmp_path):
         rows.drop("ship_date").write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(MissingColumnsError, match="ship_date"):
         build.build_star_schema(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    with pytest.raises(MissingColumnsError, match="ship_date"):
+        catalog()["risk_distribution"](spark, str(tmp_path))
+
+
+def test_opening_a_source_leaves_the_callers_settings_alone(spark, clean):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    Sources(own, clean)
+    assert own.conf.get("spark.sql.adaptive.skewJoin.enabled") == "false"
+
+
+def test_catalog_names_follow_the_latest_build_of_their_own_target(spark, clean, awkward, tmp_path):
+    publish = partial(catalog()["publish_catalog"], spark, destination=str(tmp_path))
+    publish(clean, target="staging", base="team")
+    publish(clean)
+    described, other = publish(awkward), spark.newSession()
+    assert_matches_sql(other.table("gold.shipment_conditions"), awkward, sql_definition(FACT))
+    assert other.table("team_gold.shipment_conditions").count() == 2
+    assert described.count() == 41
+    lowest = described.filter("column_name = 'safe_temp_min_c'")
+    assert rows_of(lowest) == [("gold", "dim_product", "safe_temp_min_c", 3, "double", 6, 4)]
 
 
 @pytest.mark.parametrize("is_stopped", [False, True])

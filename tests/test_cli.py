@@ -35,6 +35,10 @@ def test_another_session_can_query_a_build_in_sql(spark, run, clean, tmp_path, c
                    WHERE spoilage_risk_flag"""
     assert main(["sql", clean, str(tmp_path), statement, *target], spark.newSession()) == 0
     assert " M2|" in capsys.readouterr().out
+    other, everything = spark.newSession(), "SELECT id FROM range(500) JOIN team_gold_dim_carrier"
+    assert main(["sql", clean, str(tmp_path), everything, *target, "--output", str(tmp_path / "all")], other) == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 500
+    assert not other.catalog.tableExists("team_silver_flag_readings")
 
 
 def test_the_daily_run_reads_a_landing_folder(spark, run, clean, tmp_path, capsys):

@@ -41,7 +41,8 @@ def with_hot_groups(request, spark, awkward):
 
 def test_only_estimates_iterations_and_learned_models_lack_a_definition():
     iterative = {"robust_device_drift", "device_bias_cross_calibration", "safest_route_chains"}
-    undefined = QUERIES.keys() - set(DEFINED) - iterative
+    with_own_tests = {"absorb_schema_drift", "publish_catalog"}
+    undefined = QUERIES.keys() - set(DEFINED) - iterative - with_own_tests
     assert all(name.startswith(("approx_", "learn_", "cluster_")) for name in undefined)
 
 
@@ -79,6 +80,7 @@ def test_on_empty_tables(on_empty_tables, name):
         "check_reading_spacing",
         "quarantine_raw_rows",
         "profile_dropouts",
+        "audit_leg_chains",
         "event_lifecycle_audit",
         "device_double_booking",
         "reconcile_carrier_readings",

@@ -1,10 +1,14 @@
-"""The stored fact table follows late readings and flipped drift verdicts."""
+"""The stored fact table follows late readings, flipped drift verdicts, and changed legs and rules."""
+
+from datetime import date
 
 import pytest
 
-from tests.support import at, clean_tables, frame, leg, reading, rows_of, write_source
-from thermoline import Sources, TableStore
-from thermoline.plans.incremental import READING_HISTORY, extend_history, refresh_fact
+from tests.awkward_data import awkward_tables
+from tests.support import assert_same_rows, at, clean_tables, frame, leg, reading, rows_of, write_source
+from thermoline import Models, Rules, Sources, TableStore
+from thermoline.operators import relational
+from thermoline.plans.incremental import READING_HISTORY, Scores, extend_history
 from thermoline.plans.models import FACT
 
 
@@ -15,10 +19,10 @@ def store(spark, tmp_path):
 
 def test_a_flipped_verdict_rescores_legs_without_new_readings(spark, store, tmp_path):
     tables = clean_tables() | {"shipment_legs": [leg("L1"), leg("L2"), leg("L3")]}
-    raw = Sources(spark, write_source(tmp_path, tables))
+    scores = Scores(Sources(spark, write_source(tmp_path, tables)))
 
     def verdicts_after(*readings):
-        refresh_fact(store, extend_history(store, frame(spark, "sensor_readings", readings)), raw)
+        scores.refresh(store, extend_history(store, frame(spark, "sensor_readings", readings)))
         return [flag for (flag,) in rows_of(store.read(FACT).orderBy("leg_id").select("spoilage_risk_flag"))]
 
     assert verdicts_after(reading("a", "L1", "D", at(), 9.0), reading("b", "L2", "D", at(), 5.0)) == [True, False, None]
@@ -28,6 +32,21 @@ def test_a_flipped_verdict_rescores_legs_without_new_readings(spark, store, tmp_
     assert verdicts_after(reading("d", "L3", "D", at(), 5.0)) == [True, False, False]
 
 
+def test_after_legs_or_rules_change_a_refresh_equals_a_rebuild(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_LISTED_KEYS", 5)
+    given = awkward_tables()
+    shipments, legs = given["shipments"], given["shipment_legs"]
+    changed = given | {
+        "shipments": [shipments[0] | {"product_id": "P2", "ship_date": date(2023, 1, 1)}, *shipments[2:]],
+        "shipment_legs": [legs[0] | {"leg_end_ts": at(5000)}, *legs[4:], leg("L91", "S5"), leg("no readings", "S5")],
+    }
+    before, after = (Sources(spark, write_source(tmp_path / str(no), each)) for no, each in enumerate((given, changed)))
+    Scores(before).refresh(store, extend_history(store, before["sensor_readings"]))
+    for rules in (Rules(), Rules(risk_threshold_minutes=5, drift_limit_c=0.5)):
+        Scores(after, rules).refresh(store, frame(spark, "sensor_readings", []))
+        assert_same_rows(rows_of(store.read(FACT)), rows_of(Models(after, rules).shipment_conditions))
+
+
 def test_a_batch_delivered_twice_is_taken_once_with_its_own_copies(spark, store):
     batch = frame(spark, "sensor_readings", [reading("a", "L1", "D", None)] * 2 + [reading("b", "L1", "D", at())])
     assert [extend_history(store, batch).count() for _ in range(2)] == [3, 3]

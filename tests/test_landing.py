@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, record, rows_of
 from thermoline import Sources, TableStore
-from thermoline.plans.landing import REJECTED_LINES, copy_missing_tables, merge_batch
+from thermoline.plans.landing import REJECTED_LINES, copy_missing_tables, load_lines, merge_batch, new_files
 from thermoline.queries.ingest import load_landing_readings
 from thermoline.sources.landing import read_landing_files, validate_lines
 
@@ -75,6 +75,35 @@ def test_merging_corrects_shipments_keeps_readings_and_ignores_an_old_batch(spar
     assert_same_rows(rows_of(readings), [("M1", "L1"), ("M2", "L2"), ("M3", "L1")])
 
 
+def test_lines_out_of_order_and_corrections_are_applied_once(spark, clean, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    copy_missing_tables(store, Sources(spark, clean).verified(["shipments"]))
+
+    def merge(*entries):
+        lines = [record("landing_lines", line_id, "shipments", "one.csv", no, text) for line_id, no, text in entries]
+        actions = merge_batch(store, frame(spark, "landing_lines", lines), ["shipments"])
+        return dict(rows_of(actions.select("row_id", "action")))
+
+    assert merge((4, 4, "S4,P4,,,")) == {"S4": "inserted"}
+    assert merge((2, 2, "S2,P2,,,"), (3, 3, "S4,outdated,,,")) == {"S2": "inserted", "S4": "unchanged"}
+    assert merge((9, 4, "S4,corrected,,,"), (8, 2, "S2,P2,,,")) == {"S4": "updated"}
+    assert merge((4, 4, "S4,P4,,,"), (9, 4, "S4,corrected,,,")) == {}
+    products = dict(rows_of(store.read("shipments").select("shipment_id", "product_id")))
+    assert products == {"S1": "P1", "S2": "P2", "S4": "corrected"}
+    assert merge((12, 4, "S4,P4,,,")) == {"S4": "updated"}
+
+
+def test_only_new_and_changed_files_are_read_again(spark, tmp_path):
+    store, day = TableStore(spark, str(tmp_path / "store")), tmp_path / "landing" / "a day"
+    day.mkdir(parents=True)
+    for name in ("shipments-1.csv", "shipments-2.csv"):
+        (day / name).write_text("S1,,,,\n")
+    load_lines(store, new_files(store, str(day.parent)))
+    assert new_files(store, str(day.parent)).isEmpty()
+    (day / "shipments-1.csv").write_text("S1,P1,,,\n")
+    assert rows_of(new_files(store, str(day.parent)).select("line_id", "line_text")) == [(3, "S1,P1,,,")]
+
+
 def test_lines_of_files_are_numbered_in_order_even_if_a_file_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
     files = {"2024-06-01/shipments-000.csv": "shipments", "2024-06-02/shipment_legs.csv": "shipment_legs"}
@@ -84,4 +113,4 @@ def test_lines_of_files_are_numbered_in_order_even_if_a_file_is_split(spark, tmp
         (tmp_path / name).write_text("".join(f"{text}\n" for text in texts))
     lines = [(table, name, no, text) for name, table in files.items() for no, text in enumerate(texts, start=1)]
     expected = [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
-    assert_same_rows(rows_of(read_landing_files(spark, str(tmp_path))), expected)
+    assert_same_rows(rows_of(read_landing_files(spark, str(tmp_path)).drop("file_version")), expected)

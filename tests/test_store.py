@@ -1,6 +1,6 @@
 """Published tables change together or not at all, and scratch space goes when its work is done."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,8 +12,7 @@ from tests.support import assert_same_rows, executed_plan, rows_of
 from thermoline import TableStore
 from thermoline.operators.relational import literal_rows
 from thermoline.session import concurrently
-from thermoline.sources import store as store_module
-from thermoline.sources.day_logs import on_days_of
+from thermoline.sources.partitioned import Partitioned
 from thermoline.sources.scratch import materialize, scratch_path, scratch_scope
 
 
@@ -54,34 +53,32 @@ def test_a_writer_that_was_overtaken_cannot_publish(reopen):
         slow.publish()
 
 
-@pytest.mark.parametrize("pending", [1, 16])
-def test_upserts_replace_and_withdraw_by_key(reopen, pairs, monkeypatch, pending):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", pending)
-    store = reopen()
-    store.upsert("t", pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 1), (None, 1)), ["key"])
-    store.upsert("t", pairs(("a", 3), (None, 3), (None, 4)), ["key"], withdraw=pairs(("b", 0), ("c", 0)))
-    store.upsert("t", pairs(("b", 5)), ["key"])
+def test_upserts_replace_and_withdraw_by_key(reopen, pairs):
+    store, table = reopen(), Partitioned("t", "key", ("key",))
+    store.replace("t", pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 1), (None, 1)))
+    table.upsert(store, pairs(("a", 3), (None, 3), (None, 4)), withdraw=pairs(("b", 0), ("c", 0)))
+    table.upsert(store, pairs(("b", 5)))
     store.publish()
     assert_same_rows(rows_of(reopen().read("t")), [("a", 3), ("b", 5), ("d", 1), (None, 3), (None, 4)])
-
-
-def test_many_appends_leave_few_folders(reopen, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
-    for value in range(13):
-        store = reopen()
-        store.append("t", pairs(("a", value)), sort_by="value")
-        store.publish()
-    assert_same_rows(rows_of(store.read("t")), [("a", value) for value in range(13)])
-    assert len({Path(file).parent for file in store.read("t").inputFiles()}) == 3
-
-
-def test_a_log_is_searched_only_on_the_days_of_the_batch(spark, reopen, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    days = [("a", date(2024, 1, 1)), ("b", date(2024, 1, 2)), ("c", date(2024, 1, 3)), ("d", None)]
-    log = reopen().append("log", literal_rows(spark, days, "key string, day date"), sort_by="day")
-    found = on_days_of(log, literal_rows(spark, days[1:], "key string, day date"))
-    assert_same_rows(rows_of(found), days[1:])
-    assert "PushedFilters: [Or(In(day" in executed_plan(found)
+    assert "Join" not in executed_plan(reopen().read("t"))
+
+
+def test_twenty_small_batches_leave_the_rest_of_a_long_history_alone(spark, reopen):
+    def dated(*days):
+        return literal_rows(spark, [(no, date(2024, 1, 1) + timedelta(day)) for no, day in days], "no int, day date")
+
+    store, table = reopen(), Partitioned("t", "day", ("no",))
+    table.append(store, dated(*((-day, day) for day in range(1, 180))))
+    before = store.partitions("t")
+    for no in range(20):
+        (table.append_unseen if no < 18 else table.upsert)(store, dated((no, 179), (0, 179)))
+    after = store.partitions("t")
+    (touched,) = (part for part in after if after[part] != before[part])
+    assert len(after) > 20 and len(after[touched]) == 1
+    assert_same_rows(rows_of(store.read("t").select("no")), [(no,) for no in range(-179, 20)])
+    assert len(table.around(store, dated((0, 179))).inputFiles()) == 1
+    assert before[touched][0] in store.superseded_folders()
+    assert not any(path.startswith(tuple(store.superseded_folders())) for (path,) in after.values())
 
 
 def test_a_split_gives_every_table_its_rows_and_columns(reopen, pairs):

@@ -9,13 +9,16 @@ from tests.support import (
     assert_matches_sql,
     at,
     clean_tables,
+    leg,
     reading,
+    record,
     rows_of,
     session_settings,
     side_by_side,
     write_source,
 )
 from thermoline import TableStore
+from thermoline.plans.models import FACT
 from thermoline.queries import catalog, sql_definition, streams
 from thermoline.streaming import jobs
 from thermoline.streaming.readings import DEDUP_READINGS, LANDED_READINGS, UNTIMED_READINGS
@@ -89,6 +92,21 @@ def test_a_late_reading_displaces_one_from_the_next_day(deliver):
     assert [row.reading_id for row in kept] == ["original"]
 
 
+@pytest.mark.parametrize("job, table", [(jobs.dedup_readings, DEDUP_READINGS), (jobs.shipment_conditions, FACT)])
+def test_a_small_batch_writes_only_its_own_week(spark, tmp_path, destination, job, table):
+    weeks = {f"W{week}": at(week * 7 * 1440) for week in range(10)}
+    history = {
+        "shipments": [record("shipments", key, "P1", "R1", "C1", start.date()) for key, start in weeks.items()],
+        "shipment_legs": [leg(key, key) for key in weeks],
+        "sensor_readings": [reading(key, key, "D1", start) for key, start in weeks.items()],
+    }
+    source = write_source(tmp_path / "long", clean_tables() | history)
+    before = job(spark, source).catch_up(destination).partitions(table)
+    add_file(source, "sensor_readings", [reading("displacing", "W0", "D1", at(seconds=-5), 6.0)])
+    after = job(spark, source).catch_up(destination).partitions(table)
+    assert len(after) == 10 and sum(after[part] != before[part] for part in after) == 1
+
+
 def test_a_late_reading_unites_two_sessions(deliver):
     apart = [reading("a", "L1", "D1", at(0)), reading("c", "L1", "D1", at(40))]
     assert len(deliver(streams.stream_signal_sessions, *apart)) == 2

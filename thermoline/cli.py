@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoline.operators.staging import stage
 from thermoline.plans import build, csv_load, daily, incremental
 from thermoline.plans.dashboard import refresh_dashboard
+from thermoline.plans.landing import new_files
 from thermoline.plans.models import FACT_SOURCES
 from thermoline.plans.quarantine import quarantine
 from thermoline.queries import catalog
+from thermoline.queries.builds import publish_catalog
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.session import create_session
-from thermoline.sources.csv_files import export_csv
-from thermoline.sources.landing import read_landing_files
+from thermoline.sources.csv_files import export_csv, superseded_exports
 from thermoline.sources.raw import Sources
 from thermoline.sources.store import TableStore
 from thermoline.streaming.jobs import JOBS
@@ -26,12 +27,14 @@ Options = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run the command in `argv`, show the start of its report, and return the exit status."""
+    """Run the command in `argv`, write its report or show the start of it, and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(argv)
     result = options.run(spark or create_session(options.master), options)
     outcome = result if isinstance(result, build.Outcome) else build.Outcome(result, failed_checks=0)
-    if outcome.report is not None:
+    if options.output:
+        outcome.report.write.parquet(options.output)
+    elif outcome.report is not None:
         outcome.report.show(_ROWS_SHOWN, truncate=60)
     return 1 if outcome.failed_checks else 0
 
@@ -65,10 +68,15 @@ def _check(spark: SparkSession, options: Options) -> build.Outcome:
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run a statement on the models of an earlier build, named like gold_dim_route."""
-    build.attach(spark, options.source, options.destination, _target(options))
+    build.attach(spark, options.source, options.destination, _target(options), statement=options.statement)
     return spark.sql(options.statement)
 
 
+def _catalog(spark: SparkSession, options: Options) -> DataFrame:
+    """Replace the gold tables, and give them lasting catalog names such as gold.shipment_conditions."""
+    return publish_catalog(spark, options.source, options.destination, options.target, options.base)
+
+
 def _publish(spark: SparkSession, options: Options) -> build.Outcome:
     """Build the gold tables, and publish them only if every check passes."""
     return build.publish_if_clean(spark, options.source, options.destination, _rules(options))
@@ -77,7 +85,7 @@ def _publish(spark: SparkSession, options: Options) -> build.Outcome:
 def _daily(spark: SparkSession, options: Options) -> DataFrame:
     """Merge a landed batch, rebuild everything and summarise the changes."""
     if options.landing:
-        lines = read_landing_files(spark, options.landing)
+        lines = new_files(TableStore(spark, options.destination), options.landing)
     else:
         lines = Sources(spark, options.source)["landing_lines"]
     summary = daily.run_daily_batch(spark, options.source, lines, options.destination, _rules(options))
@@ -85,11 +93,11 @@ def _daily(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Update a stored fact table with the readings that it has not seen."""
+    """Update a stored fact table with the readings that it has not seen, and with changed legs or rules."""
     raw, store = Sources(spark, options.source).verified(FACT_SOURCES), TableStore(spark, options.destination)
     if options.readings:
         raw["sensor_readings"] = stage(spark.read.parquet(options.readings), "sensor_readings")
-    incremental.refresh_fact(store, incremental.extend_history(store, raw["sensor_readings"]), raw, _rules(options))
+    incremental.Scores(raw, _rules(options)).refresh(store, incremental.extend_history(store, raw["sensor_readings"]))
     store.publish()
 
 
@@ -107,18 +115,14 @@ def _stream(spark: SparkSession, options: Options) -> None:
         job.catch_up(options.destination)
 
 
-def _query(spark: SparkSession, options: Options) -> DataFrame | None:
+def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query."""
-    result = catalog()[options.name](spark, options.source)
-    if not options.output:
-        return result
-    result.write.parquet(options.output)
-    return None
+    return catalog()[options.name](spark, options.source)
 
 
 def _superseded(spark: SparkSession, options: Options) -> None:
-    """Print the folders of a store that its current tables no longer use."""
-    for folder in TableStore(spark, options.source).superseded_folders():
+    """Print the folders that a store, or the destination of exports, no longer uses."""
+    for folder in TableStore(spark, options.source).superseded_folders() + superseded_exports(spark, options.source):
         print(folder)
 
 
@@ -137,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, stores: bool = True, scores: bool = False, target: str = "") -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, output=None)
         sub.add_argument("source", help="folder to read")
         if stores:
             sub.add_argument("destination", help="folder of the stored tables")
@@ -154,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_quarantine)
     command(_build, scores=True, target=build.MAIN_TARGET)
     command(_check, stores=False, scores=True, target="ci")
-    command(_sql, target=build.MAIN_TARGET).add_argument("statement")
+    sql = command(_sql, target=build.MAIN_TARGET)
+    sql.add_argument("statement")
+    command(_catalog, target=build.MAIN_TARGET)
     command(_publish, scores=True)
     command(_daily, scores=True).add_argument("--landing", help="folder of <day>/<table>.csv files")
     command(_refresh, scores=True).add_argument("--readings", help="Parquet path of the new readings")
@@ -164,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="interval between batches, such as '1 minute'")
     query = command(_query, stores=False)
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="new Parquet folder for the whole result")
+    for sub in (sql, query):
+        sub.add_argument("--output", help="new Parquet folder for the whole result")
     command(_superseded, stores=False)
     return parser

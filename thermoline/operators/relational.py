@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 Tables = Mapping[str, DataFrame]
 
+MAX_LISTED_KEYS = 500
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
@@ -26,6 +28,18 @@ def lookup(rows: DataFrame, aggregate: DataFrame, key: str | list[str], how: str
     return rows.join(aggregate.hint("rebalance"), key, how)
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null `key` occurs in `wanted`.
+
+    A few keys become a filter, with which Parquet's statistics skip most of a sorted table. Any more are joined.
+    """
+    wanted = wanted.select(key).dropna().distinct()
+    keys = [value for (value,) in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(keys) > MAX_LISTED_KEYS:
+        return lookup(rows, wanted, key, "left_semi").select(*rows.columns)
+    return rows.filter(F.col(key).isin(keys))
+
+
 def matching(
     rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left_semi", condition: str = "true"
 ) -> DataFrame:

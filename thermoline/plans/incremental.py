@@ -1,30 +1,38 @@
 """Keeping drift verdicts and the fact table current as readings arrive, in any order.
 
 A late reading can displace an earlier one or shorten its interval, so the legs that a batch touches are measured again
-from all of their readings. It can also flip its device's verdict; that device's other legs are then rescored from
-their stored totals, without their readings. The other raw tables are taken to be at rest.
+from all of their readings. The difference that this makes is added to their devices' totals. If a verdict flips, that
+device's other legs are rescored from their stored totals, without their readings.
+
+What scoring needs from the other raw tables is stored per leg. If those tables or the rules have changed since, the
+legs for which that makes a difference are measured again too, so the result always equals a full rebuild.
 
 These steps only change a `TableStore`; the caller publishes it.
 """
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.operators import drift, scoring
-from thermoline.operators.relational import Tables, lookup, matching
-from thermoline.plans.models import FACT, Models
+from thermoline.operators import cleaning, drift, scoring
+from thermoline.operators.relational import Tables, having_keys, lookup, matching, union_all
+from thermoline.plans.models import FACT
 from thermoline.rules import DEFAULT_RULES, Rules
-from thermoline.sources.day_logs import on_days_of
+from thermoline.sources.files import version_of
+from thermoline.sources.partitioned import Partitioned
 from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
 
 READING_HISTORY = "reading_history"
-LEG_DAYS = "leg_days"
-DEVICE_LEG_TOTALS = "device_leg_totals"
+LEG_INPUTS = "leg_inputs"
 DEVICE_DRIFT = "device_drift"
 
+_HISTORY = Partitioned(READING_HISTORY, "day", ("leg_id",))
+_LEG_DAYS = Partitioned("leg_days", "day", ("leg_id",))
+_TOTALS = Partitioned("device_leg_totals", "ship_date", ("leg_id",))
+_VERDICTS = Partitioned(DEVICE_DRIFT, "device_id", ("device_id",))
+_FACT = Partitioned(FACT, "ship_date", ("leg_id",))
+_EVIDENCE = ("legs_observed", "offset_readings", "offset_millionths")
+
 
 def extend_history(store: TableStore, readings: DataFrame, skip_known: bool = True) -> DataFrame:
     """Add `readings` to the history, and return all readings of the legs that they touch.
@@ -32,52 +40,90 @@ def extend_history(store: TableStore, readings: DataFrame, skip_known: bool = Tr
     `skip_known` leaves out ids that an earlier batch brought, so that delivering a batch twice changes nothing. A
     caller that never repeats a batch turns it off, and a copy then counts wherever it arrives.
     """
-    readings = readings.filter("leg_id IS NOT NULL").withColumn("day", F.to_date("reading_ts"))
+    readings = readings.filter("leg_id IS NOT NULL")
     earlier = readings.limit(0)
     if READING_HISTORY in store:
-        legs = materialize(readings.select("leg_id").distinct())
-        days = store.read(LEG_DAYS).join(legs, "leg_id", "left_semi")
-        earlier = materialize(on_days_of(store.read(READING_HISTORY), days).join(legs, "leg_id", "left_semi"))
+        earlier = _history_of(store, readings)
         if skip_known:
             readings = lookup(readings, earlier.select("reading_id").distinct(), "reading_id", "left_anti")
-    added = store.append(READING_HISTORY, readings, sort_by="day")
-    store.append(LEG_DAYS, added.select("leg_id", "day").distinct())
-    return added.unionByName(earlier).drop("day")
-
-
-def batch_models(readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> Models:
-    """The models over just these readings and their legs, so that a small batch shuffles no large table."""
-    legs = materialize(lookup(raw["shipment_legs"], readings.select("leg_id").distinct(), "leg_id", "left_semi"))
-    return Models(ChainMap({"sensor_readings": readings, "shipment_legs": legs}, raw), rules)
-
-
-def refresh_drift(store: TableStore, readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measure the legs of `readings`, as `extend_history` gives them, and upsert the verdicts on their devices.
-
-    Returns the legs whose score may have changed.
-    """
-    intervals = batch_models(readings, raw, rules).intervals.rows()
-    touched = store.upsert(DEVICE_LEG_TOTALS, scoring.device_leg_totals(intervals), ["leg_id"])
-    if DEVICE_DRIFT not in store:
-        store.replace(DEVICE_DRIFT, drift.device_drift(touched, rules))
-        return touched.select("leg_id").distinct()
-    totals, before = store.read(DEVICE_LEG_TOTALS), store.read(DEVICE_DRIFT)
-    evidence = matching(totals, touched.select("device_id").distinct(), ["device_id"])
-    verdicts = store.upsert(DEVICE_DRIFT, drift.device_drift(evidence, rules), ["device_id"])
-    now = verdicts.selectExpr("device_id", "is_drift_flagged IS TRUE AS is_now_flagged")
-    flipped = drift.flag_drifted(now, before).filter("is_drift_flagged <> is_now_flagged")
-    rescored = lookup(totals, flipped, "device_id", "left_semi")
-    return touched.select("leg_id").union(rescored.select("leg_id")).distinct()
-
-
-def refresh_fact(store: TableStore, readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """`refresh_drift`, then upsert the affected legs of the fact table. The first call scores every leg."""
-    affected = refresh_drift(store, readings, raw, rules)
-    legs, totals = raw["shipment_legs"], store.read(DEVICE_LEG_TOTALS)
-    if FACT in store:
-        affected = materialize(affected)
-        legs = materialize(legs.join(affected, "leg_id", "left_semi"))
-        totals = totals.join(affected, "leg_id", "left_semi")
-    context = scoring.leg_context(legs, raw["shipments"])
-    excursions = scoring.leg_excursions(totals, store.read(DEVICE_DRIFT))
-    store.upsert(FACT, scoring.shipment_conditions(context, excursions, raw["carriers"], rules), ["leg_id"])
+    added = _HISTORY.append(store, readings.withColumn("day", F.to_date("reading_ts")))
+    _LEG_DAYS.append(store, added.select("leg_id", "day").distinct())
+    return added.drop("day").unionByName(earlier)
+
+
+class Scores:
+    """Refreshes stored verdicts and, if `with_fact`, the fact table, against the tables `raw` as they are now."""
+
+    def __init__(self, raw: Tables, rules: Rules = DEFAULT_RULES, with_fact: bool = True):
+        self._rules, self._with_fact = rules, with_fact
+        ranged = scoring.ranged_legs(raw["shipment_legs"], raw["shipments"], raw["products"])
+        inputs = scoring.leg_emissions(ranged, raw["carriers"]) if with_fact else ranged
+        self._inputs = inputs.withColumn("rules", F.lit(repr(rules)))
+        self._version = f"{version_of(inputs)} {rules}"
+
+    def refresh(self, store: TableStore, readings: DataFrame) -> None:
+        """Take in `readings`, as `extend_history` gives them. The first call scores every leg."""
+        legs, former_legs, readings = self._outdated_legs(store, readings)
+        intervals = scoring.reading_intervals(
+            cleaning.drop_duplicates(cleaning.leg_timelines(readings), self._rules),
+            legs.select(*scoring.RANGE_COLUMNS, "ship_date"),
+        )
+        totals = scoring.device_leg_totals(intervals.rows(), F.expr("max(ship_date) AS ship_date"))
+        if _TOTALS.name not in store:
+            totals = _TOTALS.upsert(store, totals)
+            verdicts = _VERDICTS.upsert(store, self._judge(_evidence(totals, 1)))
+            if self._with_fact:
+                _FACT.upsert(store, self._score(legs, totals, verdicts))
+            return
+
+        former_totals = having_keys(_TOTALS.around(store, former_legs), former_legs, "leg_id")
+        totals = _TOTALS.upsert(store, totals, withdraw=former_legs)
+        flipped = self._revise_verdicts(store, _evidence(totals, 1).union(_evidence(former_totals, -1)))
+        if self._with_fact:
+            if not flipped.isEmpty():
+                served = having_keys(store.read(_TOTALS.name), flipped, "device_id").select("leg_id")
+                legs = materialize(having_keys(store.read(LEG_INPUTS), served.union(legs.select("leg_id")), "leg_id"))
+                totals = having_keys(_TOTALS.around(store, legs), legs, "leg_id")
+            _FACT.upsert(store, self._score(legs, totals, _VERDICTS.around(store, totals)), withdraw=former_legs)
+
+    def _outdated_legs(self, store: TableStore, readings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The legs to measure, as they are now and as they were stored, and all of their readings."""
+        if store.notes.get(LEG_INPUTS) == self._version:
+            legs = materialize(having_keys(store.read(LEG_INPUTS), readings, "leg_id"))
+            return legs, legs, readings
+        before = store.read(LEG_INPUTS) if LEG_INPUTS in store else None
+        now = store.replace(LEG_INPUTS, self._inputs.sortWithinPartitions("leg_id"))
+        store.notes[LEG_INPUTS] = self._version
+        if before is None:
+            return now, now, readings
+        changes = (now.exceptAll(before), before.exceptAll(now), readings)
+        ids = materialize(union_all(rows.select("leg_id") for rows in changes).distinct())
+        legs, former_legs = (materialize(having_keys(version, ids, "leg_id")) for version in (now, before))
+        return legs, former_legs, _history_of(store, ids)
+
+    def _revise_verdicts(self, store: TableStore, changes: DataFrame) -> DataFrame:
+        """Add `changes` to the stored evidence, and return the devices whose verdict that flips."""
+        devices = changes.select("device_id").distinct()
+        before = materialize(matching(_VERDICTS.around(store, changes), devices, ["device_id"]))
+        after = _VERDICTS.upsert(store, self._judge(changes.union(before.select(*changes.columns))), withdraw=before)
+        flagged = before.union(after).filter("is_drift_flagged")
+        return flagged.groupBy("device_id").count().filter("count = 1")
+
+    def _judge(self, evidence: DataFrame) -> DataFrame:
+        totals = evidence.groupBy("device_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in _EVIDENCE))
+        return totals.filter("legs_observed > 0").withColumns(drift.drift_verdict(self._rules))
+
+    def _score(self, legs: DataFrame, totals: DataFrame, verdicts: DataFrame) -> DataFrame:
+        return scoring.score_legs(legs, scoring.leg_excursions(totals, verdicts), self._rules)
+
+
+def _history_of(store: TableStore, legs: DataFrame) -> DataFrame:
+    """All stored readings of some legs. A narrow table tells the periods in which they lie."""
+    days = having_keys(store.read(_LEG_DAYS.name), legs, "leg_id")
+    return materialize(having_keys(_HISTORY.around(store, days), legs, "leg_id").drop("day"))
+
+
+def _evidence(totals: DataFrame, sign: int) -> DataFrame:
+    """What totals per leg and device add to, or take from, the evidence on their devices."""
+    counted = totals.filter("has_listed_product").withColumn("legs_observed", F.lit(1))
+    return counted.selectExpr("device_id", *(f"{sign} * {name} AS {name}" for name in _EVIDENCE))

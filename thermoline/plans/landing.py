@@ -3,21 +3,38 @@
 These steps only change a `TableStore`. The caller publishes it, so a batch is applied whole or not at all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.operators.relational import Tables, lookup, union_all
+from thermoline.operators.relational import Tables, having_keys, lookup, union_all
 from thermoline.schemas import SCHEMAS, key_of
-from thermoline.session import for_each
-from thermoline.sources.landing import LANDING_TABLES, LINE_COLUMNS, validate_lines, with_typed_fields
+from thermoline.session import concurrently, for_each
+from thermoline.sources.landing import (
+    LANDING_TABLES,
+    LINE_COLUMNS,
+    read_landing_files,
+    validate_lines,
+    with_typed_fields,
+)
+from thermoline.sources.partitioned import Partitioned
 from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
 
 REJECTED_LINES = "rejected_lines"
+LOADED_LINES = "loaded_lines"
 LOADED_FILES = "loaded_files"
 
 # Shipments and legs get corrected; a reading or a scan, once received, stays as it is.
-CORRECTABLE_TABLES = ("shipments", "shipment_legs")
+CORRECTABLE = {
+    "shipments": Partitioned("shipments", "ship_date", ("shipment_id",)),
+    "shipment_legs": Partitioned("shipment_legs", "leg_start_ts", ("leg_id",)),
+}
+
+_PLACE = ("source_table", "file_name", "line_no")
+_DIGEST = "unhex(md5(nvl(line_text, ''))) AS digest"
+_NO_VERSION = "string(NULL) AS file_version"
 
 
 def landed(table: str) -> str:
@@ -25,13 +42,24 @@ def landed(table: str) -> str:
     return f"landed_{table}"
 
 
+def new_files(store: TableStore, folder: str) -> DataFrame:
+    """The lines of those files of a landing folder that are new, or have changed since the store loaded them."""
+    return read_landing_files(store.spark, folder, store.read(LOADED_FILES) if LOADED_FILES in store else None)
+
+
 def unloaded_lines(store: TableStore, lines: DataFrame) -> DataFrame:
-    """The lines beyond those that earlier batches took from the same files."""
-    if LOADED_FILES not in store:
+    """The lines that no earlier batch has brought, in whatever order they arrive.
+
+    A line is known by its file, its number and its text. An earlier text counts as new again only if it has been
+    corrected since, and now comes back under a greater id.
+    """
+    if LOADED_LINES not in store:
         return lines
-    progress = store.read(LOADED_FILES).groupBy("source_table", "file_name").agg(F.expr("max(line_no) AS loaded_to"))
-    fresh = lookup(lines, progress, ["source_table", "file_name"]).filter("(line_no <= loaded_to) IS NOT TRUE")
-    return fresh.select(*lines.columns)
+    versions = having_keys(store.read(LOADED_LINES), lines, "file_name").groupBy(*_PLACE)
+    versions = versions.agg(F.expr("sort_array(collect_set(struct(line_id, digest)), false) AS versions"))
+    is_known = "exists(versions, old -> old.digest = digest AND (old.line_id >= line_id OR old = versions[0]))"
+    compared = lookup(lines.selectExpr("*", _DIGEST), versions, list(_PLACE))
+    return compared.filter(f"{is_known} IS NOT TRUE").select(*lines.columns)
 
 
 def load_lines(store: TableStore, lines: DataFrame) -> dict[str, DataFrame]:
@@ -39,30 +67,41 @@ def load_lines(store: TableStore, lines: DataFrame) -> dict[str, DataFrame]:
 
     Returns what each of these tables received.
     """
-    parsed = with_typed_fields(validate_lines(unloaded_lines(store, lines)))
-    columns = {landed(table): [*LINE_COLUMNS, "status", *SCHEMAS[table].names] for table in LANDING_TABLES}
+    parsed = with_typed_fields(validate_lines(unloaded_lines(store, lines))).selectExpr("*", _DIGEST)
+    line = [*LINE_COLUMNS, "digest"]
+    columns = {landed(table): [*line, "status", *SCHEMAS[table].names] for table in LANDING_TABLES}
     received = store.split(
         parsed.withColumn("line_text", F.expr("IF(status = 'accepted', NULL, line_text)")),
         F.expr(f"IF(status = 'accepted', '{landed('')}' || source_table, '{REJECTED_LINES}')"),
-        columns | {REJECTED_LINES: [*LINE_COLUMNS, "status", "line_text"]},
+        columns | {REJECTED_LINES: [*line, "status", "line_text"]},
         append=True,
     )
-    store.append(LOADED_FILES, lines.groupBy("source_table", "file_name").agg(F.expr("max(line_no) AS line_no")))
+    files = lines.groupBy("file_name", "file_version" if "file_version" in lines.columns else F.expr(_NO_VERSION))
+    concurrently(
+        store.spark,
+        lambda: store.append(LOADED_LINES, union_all(rows.select(line) for rows in received.values())),
+        lambda: store.append(LOADED_FILES, files.agg(F.expr("max(line_id) AS last_line_id"))),
+    )
     return received
 
 
 def copy_missing_tables(store: TableStore, raw: Tables) -> None:
     """Give the store its own copy of each table that it lacks. The source tables are never changed."""
-    store.replace_all({name: raw[name] for name in raw if name not in store})
+
+    def copy(name: str) -> DataFrame:
+        return CORRECTABLE[name].append(store, raw[name]) if name in CORRECTABLE else store.replace(name, raw[name])
+
+    for_each(store.spark, [name for name in raw if name not in store], copy)
 
 
-def merge_batch(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Load `lines` and apply the latest version of each record to the store's raw tables.
+def merge_batch(store: TableStore, lines: DataFrame, tables: Sequence[str] = LANDING_TABLES) -> DataFrame:
+    """Load `lines` and apply the latest version of each record to the store's raw `tables`.
 
-    Returns one row per record with its winning line, its number of versions and the action taken.
+    The greatest line id wins, also over that of an earlier batch. Returns one row per record with its winning line of
+    this batch, its number of versions and the action taken.
     """
     received = load_lines(store, lines)
-    merged = for_each(store.spark, LANDING_TABLES, lambda table: _merge_table(store, table, received[landed(table)]))
+    merged = for_each(store.spark, tables, lambda table: _merge_table(store, table, received[landed(table)]))
     return union_all(merged.values())
 
 
@@ -71,18 +110,19 @@ def _merge_table(store: TableStore, table: str, accepted: DataFrame) -> DataFram
     winners = accepted.groupBy(key).agg(
         F.expr(f"max_by({record}, line_id) AS new"), F.expr("max(line_id) AS line_id"), F.expr("count(*) AS versions")
     )
-    if table in CORRECTABLE_TABLES:
-        stored = store.read(table).selectExpr(key, f"{record} AS old")
-        action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'updated' END"
+    stored = having_keys(store.read(table), accepted, key)
+    if table in CORRECTABLE:
+        ever_landed = having_keys(store.read(landed(table)), accepted, key)
+        latest = ever_landed.groupBy(key).agg(F.expr("max(line_id) AS latest_line_id"))
+        known = stored.selectExpr(key, f"{record} AS old").join(latest, key)
+        is_current = "old <=> new OR line_id < latest_line_id"
     else:
-        stored = store.read(table).select(key).distinct().withColumn("old", F.lit(True))
-        action = "IF(old IS NULL, 'inserted', 'unchanged')"
-    # With a small batch this filters the stored table as it is scanned, and nothing large is shuffled.
-    known = stored.join(accepted.select(key).distinct(), key, "left_semi")
-    decided = materialize(winners.join(known, key, "left").withColumn("action", F.expr(action)).drop("old"))
+        known, is_current = stored.selectExpr(key, "true AS old").distinct(), "true"
+    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {is_current} THEN 'unchanged' ELSE 'updated' END"
+    decided = materialize(winners.join(known, key, "left").withColumn("action", F.expr(action)))
     changes = decided.filter("action <> 'unchanged'").select("new.*")
-    if table in CORRECTABLE_TABLES:
-        store.upsert(table, changes, [key])
+    if table in CORRECTABLE:
+        CORRECTABLE[table].upsert(store, changes, withdraw=decided.filter("action = 'updated'").select("old.*"))
     else:
         store.append(table, changes)
     return decided.selectExpr(f"'{table}' AS source_table", f"{key} AS row_id", "line_id", "versions", "action")

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.functions.times import arrived_before
-from thermoline.plans import build, daily, incremental
+from thermoline.plans import build, catalog, daily, incremental, restatements
 from thermoline.plans.dashboard import refresh_dashboard
 from thermoline.plans.models import FACT, FACT_SOURCES, Models
 from thermoline.plans.quarantine import quarantine
 from thermoline.sources.raw import Sources
-from thermoline.sources.scratch import scratch_path
+from thermoline.sources.scratch import scratch_path, scratch_scope
 from thermoline.sources.store import TableStore
 
 
@@ -34,6 +34,15 @@ def publish_tables(spark: SparkSession, source: str, destination: str | None = N
     return build.describe_published(spark, ["gold"])
 
 
+def publish_catalog(
+    spark: SparkSession, source: str, destination: str | None = None, target: str = "dev", base: str | None = None
+) -> DataFrame:
+    """Replace the gold tables under lasting names such as `gold.shipment_conditions`, and list their columns."""
+    destination, where = destination or scratch_path(spark, "warehouse"), build.Target(target, base)
+    build.publish_tables(spark, source, destination, where)
+    return catalog.describe_gold(spark, catalog.register_gold(spark, destination, where))
+
+
 def isolated_check_build(spark: SparkSession, source: str, base: str = "ci_pr_7") -> DataFrame:
     """Try a build in throwaway namespaces, and give the verdict of its checks for each layer."""
     return build.check_in_isolation(spark, source, build.Target("ci", base)).report
@@ -55,6 +64,16 @@ def daily_batch_run(spark: SparkSession, source: str, destination: str | None =
     return daily.run_daily_batch(spark, source, lines, destination or scratch_path(spark, "daily"))
 
 
+def explain_restatements(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Store and return which fact rows the landed batch adds, removes or restates, in which columns, and why."""
+    sources, store = Sources(spark, source), TableStore(spark, destination or scratch_path(spark, "changes"))
+    with scratch_scope(spark):
+        changes = restatements.explain_restatements(sources.verified(FACT_SOURCES), sources["landing_lines"])
+        stored = store.replace(restatements.RESTATEMENTS, changes)
+    store.publish()
+    return stored
+
+
 def refresh_dashboard_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Rebuild the gold tables and the reports on them, and return the risk of every route, carrier and product."""
     destination = destination or scratch_path(spark, "warehouse")
@@ -68,12 +87,12 @@ def incremental_fact_refresh(
     """Store the fact table as it stood at `cutoff`, update it with the later arrivals, and show what changed."""
     raw = Sources(spark, source).verified(FACT_SOURCES)
     store = TableStore(spark, destination or scratch_path(spark, "incremental"))
-    readings, is_early = raw["sensor_readings"], arrived_before(cutoff)
+    scores, readings, is_early = incremental.Scores(raw), raw["sensor_readings"], arrived_before(cutoff)
     if FACT not in store:
-        incremental.refresh_fact(store, incremental.extend_history(store, readings.filter(is_early)), raw)
+        scores.refresh(store, incremental.extend_history(store, readings.filter(is_early)))
         store.snapshot(FACT, "first_fact")
         store.publish()
-    incremental.refresh_fact(store, incremental.extend_history(store, readings.filter(~is_early)), raw)
+    scores.refresh(store, incremental.extend_history(store, readings.filter(~is_early)))
     store.publish()
     before = store.read("first_fact").selectExpr("leg_id", "spoilage_risk_flag AS previous_risk_flag")
     compared = store.read(FACT).join(before, "leg_id", "left")

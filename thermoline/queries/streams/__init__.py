@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoline.operators.drift import VERDICT_COLUMNS
 from thermoline.plans.incremental import DEVICE_DRIFT
 from thermoline.plans.models import FACT
 from thermoline.streaming import jobs, readings, shipments
@@ -19,7 +20,7 @@ def stream_dedup_readings(spark: SparkSession, source: str, destination: str | N
 
 def stream_device_drift(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Every device's current drift verdict."""
-    return jobs.device_drift(spark, source).catch_up(destination).read(DEVICE_DRIFT)
+    return jobs.device_drift(spark, source).catch_up(destination).read(DEVICE_DRIFT).select(*VERDICT_COLUMNS)
 
 
 def stream_shipment_conditions(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

@@ -1,6 +1,17 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_of(rows: DataFrame) -> str:
+    """A text that changes whenever the files behind `rows` do. Rows that come from no file are always new."""
+    if not (paths := list(map(unquote, rows.inputFiles()))):
+        return uuid4().hex
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
 class Folder:
@@ -14,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same from any working folder."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 

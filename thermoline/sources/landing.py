@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from thermoline.functions.csv_text import csv_fields, spells
 from thermoline.functions.text import sql_string
 from thermoline.operators.ordered_groups import OrderedGroups
+from thermoline.operators.relational import literal_rows
 from thermoline.schemas import SCHEMAS, STRING
 from thermoline.sources.scratch import materialize
 
@@ -18,27 +20,39 @@ LANDING_TABLES = ("shipments", "shipment_legs", "sensor_readings", "shipment_eve
 LINE_COLUMNS = ("line_id", "source_table", "file_name", "line_no")
 
 
-def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of `<folder>/<day>/<table>[-<suffix>].csv` in the shape of the `landing_lines` table.
+def read_landing_files(spark: SparkSession, folder: str, loaded: DataFrame | None = None) -> DataFrame:
+    """The lines of `<folder>/<day>/<table>[-<suffix>].csv` in the shape of `landing_lines`, with a `file_version`.
 
-    Lines are numbered through all files in name order, so a later day holds the later version of a record.
+    Ids run through the files in name order, so a later day holds the later version of a record. Files that `loaded`
+    lists by `file_name` and `file_version` are not opened again, and ids go on from its highest `last_line_id`.
     """
+    identity = [
+        "substring_index(_metadata.file_path, '/', -2) AS file_name",
+        "_metadata.file_size || '@' || unix_micros(_metadata.file_modification_time) AS file_version",
+    ]
+    file, last_id = ["file_name", "file_version"], 0
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*.csv").selectExpr("_metadata.file_path", *identity)
+    if loaded is not None:
+        files, last_id = files.join(loaded, file, "left_anti"), loaded.agg(F.max("last_line_id")).first()[0] or 0
+    text = spark.read.text(f"{folder}/*/*.csv")
     lines = materialize(
-        spark.read.text(f"{folder}/*/*.csv").selectExpr(
-            "substring_index(_metadata.file_path, '/', -2) AS file_name",
+        text.filter(F.col("_metadata.file_path").isin([new.file_path for new in files.collect()])).selectExpr(
+            *identity,
             "regexp_extract(_metadata.file_name, '^[^-.]*', 0) AS source_table",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS position",
             "value AS line_text",
-            "0 AS batch",
         )
     )
+    sizes = sorted(lines.groupBy("file_name").count().collect())
+    first_ids = zip((name for name, _ in sizes), accumulate((count for _, count in sizes), initial=last_id))
     return (
-        OrderedGroups.of(lines, "batch", ["file_name", "block", "position"])
-        .with_running(line_id=("sum", "1"))
-        .with_running(within=["file_name"], line_no=("sum", "1"))
+        OrderedGroups.of(lines, "file_name", ["block", "position"])
+        .with_running(line_no=("sum", "1"))
+        .join(literal_rows(spark, list(first_ids), "file_name string, ids_before bigint"))
         .rows()
-        .select(*LINE_COLUMNS, "line_text")
+        .withColumn("line_id", F.expr("ids_before + line_no"))
+        .select(*LINE_COLUMNS, "line_text", "file_version")
     )
 
 

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder leaves readers with half a table if the job stops, and cannot change two tables at once.
 So every write goes to a new folder, and a small release file then names the folders that make up each table:
 
-    <root>/data/<table>/<id>/part-*.parquet
+    <root>/data/<table>/<id>[/part=<partition>]/part-*.parquet
     <root>/_releases/<number>.json
 
 Readers follow the highest release. Nothing is deleted here; `superseded_folders` serves a retention policy.
@@ -11,32 +11,20 @@ Readers follow the highest release. Nothing is deleted here; `superseded_folders
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermoline.operators.relational import Tables, matching, union_all
+from thermoline.operators.relational import Tables
 from thermoline.session import for_each
 from thermoline.sources.files import Folder
 
-# This many small writes are merged into one, which keeps the cost of reading a table flat.
-FOLDERS_PER_MERGE = 16
-
-
-@dataclass
-class _Table:
-    """`folders` hold rows, oldest first. `replaced_keys` names, for an upserted folder, the keys that it takes over."""
-
-    schema: dict
-    folders: list[str]
-    appends: int = 0
-    key: list[str] = field(default_factory=list)
-    replaced_keys: dict[str, str] = field(default_factory=dict)
+# The column that tells a row's partition, and the partition of rows that were written without one.
+PART = "part"
+UNPARTITIONED = "all"
 
 
 class TableStore:
@@ -50,52 +38,34 @@ class TableStore:
         self._root = Folder(spark, root)
         self._release = self._latest_release()
         published = json.loads(self._root.read_text(_release_file(self._release))) if self._release else {}
-        self._tables = {name: _Table(**table) for name, table in published.get("tables", {}).items()}
+        self._tables: dict[str, dict] = published.get("tables", {})
         self.notes: dict = published.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def partitions(self, name: str) -> dict[str, list[str]]:
+        """The paths of each of the table's partitions."""
         if name not in self:
             raise KeyError(f"{self._root.path} holds no table {name}.")
-        table = self._tables[name]
-        schema = T.StructType.fromJson(table.schema)
-        if not table.replaced_keys:
-            return self._scan(schema, table.folders)
-        rows, replaced = [], []
-        for age, folder in enumerate(table.folders):
-            rows.append(self._scan(schema, [folder]).withColumn("_written", F.lit(age)))
-            if folder in table.replaced_keys:
-                keys = self._scan(schema, [table.replaced_keys[folder]])
-                replaced.append(keys.select(*table.key, F.lit(age).alias("_replaced")))
-        latest = union_all(replaced).groupBy(*table.key).agg(F.expr("max(_replaced) AS _replaced"))
-        return matching(union_all(rows), latest, table.key, "left_anti", "_replaced > _written").drop("_written")
+        return {part: [self._root / one for one in folders] for part, folders in self._tables[name]["parts"].items()}
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's current rows, or those of some partitions, as a plain Parquet scan."""
+        chosen = [paths for part, paths in self.partitions(name).items() if partitions is None or part in partitions]
+        return self._scan(T.StructType.fromJson(self._tables[name]["schema"]), sum(chosen, []))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
-        return self.read(name)
+        return self.append(name, rows, replacing=self.partitions(name) if name in self else ())
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         """`replace` several tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def append(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
-        """Add `rows` to the table, in files sorted by a column if one is named, and return them as stored.
-
-        Every 16th append merges the last 16 folders, every 256th the last 16 of those, and so on. A table thus has few
-        folders however long a stream runs, and no row is rewritten more than a few times.
-        """
-        stored = self._add(name, rows, sort_by)
-        table = self._tables[name]
-        appends = table.appends = table.appends + 1
-        while appends % FOLDERS_PER_MERGE == 0 and not table.replaced_keys:
-            newest = self._scan(stored.schema, table.folders[-FOLDERS_PER_MERGE:])
-            table.folders[-FOLDERS_PER_MERGE:] = [self._write(name, newest, sort_by)]
-            appends //= FOLDERS_PER_MERGE
-        return stored
+    def append(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+        """Add `rows`, partitioned by `PART` if they have it, in place of some partitions. Returns them as stored."""
+        return self._record(name, rows.drop(PART).schema, self._write(name, rows), replacing)
 
     def split(
         self, rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]], append: bool = False
@@ -104,37 +74,13 @@ class TableStore:
 
         Returns what each table received.
         """
-        folder = f"data/split/{uuid4().hex}"
-        rows.withColumn("table", target).write.partitionBy("table").parquet(self._root / folder)
-        received = {}
+        folders, received = self._write("split", rows.withColumn(PART, target)), {}
         for name, kept in columns.items():
-            schema = T.StructType([rows.schema[column] for column in kept])
-            folders = [part for part in [f"{folder}/table={name}"] if self._root.has(part)]
-            if not append or name not in self:
-                self._tables[name] = _Table(schema.jsonValue(), [])
-            self._tables[name].folders.extend(folders)
-            received[name] = self._scan(schema, folders)
+            own = {UNPARTITIONED: folders[name]} if name in folders else {}
+            replacing = self.partitions(name) if name in self and not append else ()
+            received[name] = self._record(name, T.StructType([rows.schema[column] for column in kept]), own, replacing)
         return received
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], withdraw: DataFrame | None = None) -> DataFrame:
-        """Let `rows` take the place of all stored rows with the same `key`, and return them as stored.
-
-        Stored rows whose key is in `withdraw` go too, with or without a successor. Only the change is written,
-        until enough have piled up to rewrite the table.
-        """
-        if name not in self:
-            return self.replace(name, rows)
-        if len(self._tables[name].replaced_keys) >= FOLDERS_PER_MERGE:
-            self.replace(name, self.read(name))
-        stored = self._add(name, rows)
-        table = self._tables[name]
-        keys_folder = table.folders[-1]
-        if withdraw is not None:
-            keys_folder = self._write(name, withdraw.select(*key).union(stored.select(*key)).distinct())
-        table.key = list(key)
-        table.replaced_keys[table.folders[-1]] = keys_folder
-        return stored
-
     def snapshot(self, name: str, as_name: str) -> None:
         """Keep a table's present rows under another name. No data is copied."""
         self._tables[as_name] = deepcopy(self._tables[name])
@@ -142,33 +88,38 @@ class TableStore:
     def publish(self, **notes) -> None:
         """Show all changes at once. `notes` are stored with them and kept for later releases."""
         self.notes |= notes
-        release = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "notes": self.notes}
-        self._root.create_text(_release_file(self._release + 1), json.dumps(release), f"_releases/{uuid4().hex}.draft")
+        release = json.dumps({"tables": self._tables, "notes": self.notes})
+        self._root.create_text(_release_file(self._release + 1), release, f"_releases/{uuid4().hex}.draft")
         self._release += 1
 
     def superseded_folders(self) -> list[str]:
         """The data folders that no table uses any more. They can be removed once no job is writing or reading them."""
-        in_use = {
-            "/".join(folder.split("/")[:3])
-            for table in self._tables.values()
-            for folder in (*table.folders, *table.replaced_keys.values())
-        }
-        return [self._root / folder for folder in self._root.find("data/*/*") if folder not in in_use]
-
-    def _add(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
-        folder = self._write(name, rows, sort_by)
-        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), [])).folders.append(folder)
-        return self._scan(rows.schema, [folder])
-
-    def _write(self, name: str, rows: DataFrame, sort_by: str | None = None) -> str:
-        folder = f"data/{name}/{uuid4().hex}"
-        (rows.sortWithinPartitions(sort_by) if sort_by else rows).write.parquet(self._root / folder)
-        return folder
-
-    def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
-        if not folders:
+        in_use = {path for name in self._tables for paths in self.partitions(name).values() for path in paths}
+        writes_in_use = {path.rsplit(f"/{PART}=", 1)[0] for path in in_use}
+        writes = {self._root / folder for folder in self._root.find("data/*/*")}
+        parts = {self._root / folder for folder in self._root.find(f"data/*/*/{PART}=*")}
+        unused_parts = {path for path in parts - in_use if path.rsplit("/", 1)[0] in writes_in_use}
+        return sorted(writes - writes_in_use | unused_parts)
+
+    def _write(self, label: str, rows: DataFrame) -> dict[str, str]:
+        folder = f"data/{label}/{uuid4().hex}"
+        if PART not in rows.columns:
+            rows.write.parquet(self._root / folder)
+            return {UNPARTITIONED: folder}
+        rows.write.partitionBy(PART).parquet(self._root / folder)
+        return {found.rsplit("=", 1)[1]: found for found in self._root.find(f"{folder}/{PART}=*")}
+
+    def _record(self, name: str, schema: T.StructType, added: dict[str, str], replacing: Collection[str]) -> DataFrame:
+        before = self._tables[name]["parts"] if name in self else {}
+        parts = {part: folders for part, folders in before.items() if part not in replacing}
+        parts |= {part: [*parts.get(part, []), folder] for part, folder in added.items()}
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts}
+        return self._scan(schema, [self._root / folder for folder in added.values()])
+
+    def _scan(self, schema: T.StructType, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._root / folder for folder in folders))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _latest_release(self) -> int:
         """Releases count from 1 without gaps, so the last one is found without listing them all; 0 if none."""

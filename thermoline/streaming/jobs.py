@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoline.plans.incremental import Scores
 from thermoline.plans.models import Models
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.raw import Sources
@@ -24,13 +25,13 @@ def dedup_readings(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULE
 
 def device_drift(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep the drift verdicts."""
-    step = partial(readings.track_drift, raw=Sources(spark, source), rules=rules)
+    step = partial(readings.track_scores, scores=Scores(Sources(spark, source), rules, with_fact=False))
     return StreamJob(_readings(spark, source), step)
 
 
 def shipment_conditions(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep the drift verdicts and the fact table."""
-    step = partial(readings.track_fact, raw=Sources(spark, source), rules=rules)
+    step = partial(readings.track_scores, scores=Scores(Sources(spark, source), rules))
     return StreamJob(_readings(spark, source), step)
 
 

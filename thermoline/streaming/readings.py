@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.times import clock_hour
-from thermoline.operators.cleaning import echo_reach, leg_timelines, mark_duplicates, normalize_units
+from thermoline.operators.cleaning import dedup_readings, echo_reach, leg_timelines, mark_duplicates, normalize_units
 from thermoline.operators.excursions import excursion_readings, spoilage_alerts
 from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.relational import Tables, matching
+from thermoline.operators.relational import Tables, having_keys, matching
 from thermoline.operators.scoring import range_deviation
-from thermoline.plans.incremental import batch_models, extend_history, refresh_drift, refresh_fact
+from thermoline.plans.incremental import Scores, extend_history
+from thermoline.plans.models import Models
 from thermoline.rules import DEFAULT_RULES, Rules
-from thermoline.sources.day_logs import append_unseen, on_days_of
+from thermoline.sources.partitioned import Partitioned
 from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
 from thermoline.streaming.totals import add_to_totals
@@ -28,16 +29,23 @@ SIGNAL_GAP_MINUTES = 20
 
 _LOGGER = ["leg_id", "device_id"]
 
+SEEN = Partitioned(SEEN_READINGS, "day", ("reading_id",))
+_LANDED = Partitioned(LANDED_READINGS, "ingest_date", ("reading_id",))
+_UNTIMED = Partitioned(UNTIMED_READINGS, "ingested_at", ("reading_id",))
+_DEDUPLICATED = Partitioned(DEDUP_READINGS, "reading_ts", ("reading_id",))
+_SESSIONS = Partitioned(SIGNAL_SESSIONS, "last_reading_ts", (*_LOGGER, "first_reading_ts"))
+_HOURS = Partitioned(HOURLY_CONDITIONS, "hour_start", ("product_id", "hour_start"))
+_ALERTS = Partitioned(SPOILAGE_ALERTS, "trigger_ts", ("leg_id",))
+
 
 def first_arrivals(store: TableStore, readings: DataFrame) -> DataFrame:
     """Remember `readings` under the `day` on which they were taken, and return those that no batch held before."""
-    return append_unseen(store, SEEN_READINGS, readings.withColumn("day", F.to_date("reading_ts")), "reading_id")
+    return SEEN.append_unseen(store, readings.withColumn("day", F.to_date("reading_ts")))
 
 
 def land_readings(store: TableStore, batch: DataFrame) -> None:
     """Append each reading once, with its Celsius value and `ingest_date`."""
-    readings = normalize_units(batch).withColumn("ingest_date", F.to_date("ingested_at"))
-    append_unseen(store, LANDED_READINGS, readings, "reading_id", day="ingest_date")
+    _LANDED.append_unseen(store, normalize_units(batch).withColumn("ingest_date", F.to_date("ingested_at")))
 
 
 def keep_deduplicated(store: TableStore, batch: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -46,22 +54,20 @@ def keep_deduplicated(store: TableStore, batch: DataFrame, rules: Rules = DEFAUL
     New readings are judged together with the stored ones around them. A reading that is a duplicate among some of
     the readings is one among all, so nothing withdrawn ever has to come back.
     """
-    store.append(UNTIMED_READINGS, batch.filter("reading_ts IS NULL"))
-    earlier = store.read(SEEN_READINGS) if SEEN_READINGS in store else None
-    readings = first_arrivals(store, batch.filter("reading_ts IS NOT NULL")).withColumn("is_new", F.lit(True))
-    if earlier is not None:
-        reach = echo_reach(rules)
-        days = f"explode(sequence(to_date(reading_ts - {reach}), to_date(reading_ts + {reach}))) AS day"
-        around = readings.selectExpr(*_LOGGER, days).distinct()
-        neighbours = matching(on_days_of(earlier, around), around, around.columns)
-        readings = materialize(readings.unionByName(neighbours.withColumn("is_new", F.lit(False))))
-    marked = mark_duplicates(leg_timelines(readings), rules).rows()
-    store.upsert(
-        DEDUP_READINGS,
-        marked.filter("is_new AND NOT is_duplicate").select(*batch.columns),
-        ["reading_id"],
-        withdraw=marked.filter("is_duplicate AND NOT is_new"),
-    )
+    _UNTIMED.append(store, batch.filter("reading_ts IS NULL"))
+    timed = batch.filter("reading_ts IS NOT NULL")
+    if SEEN_READINGS not in store:
+        _DEDUPLICATED.append(store, dedup_readings(first_arrivals(store, timed), rules).select(*batch.columns))
+        return
+    reach = echo_reach(rules)
+    days = f"explode(sequence(to_date(reading_ts - {reach}), to_date(reading_ts + {reach}))) AS day"
+    around = timed.selectExpr(*_LOGGER, days).distinct()
+    neighbours = matching(SEEN.around(store, around), around, around.columns).withColumn("is_new", F.lit(False))
+    readings = materialize(first_arrivals(store, timed).withColumn("is_new", F.lit(True)).unionByName(neighbours))
+    changes = materialize(mark_duplicates(leg_timelines(readings), rules).rows().filter("is_new <> is_duplicate"))
+    added, displaced = changes.filter("is_new").select(*batch.columns), changes.filter("is_duplicate")
+    _DEDUPLICATED.remove(store, displaced)
+    _DEDUPLICATED.append(store, added)
 
 
 def track_signal_sessions(store: TableStore, batch: DataFrame, gap_minutes: int = SIGNAL_GAP_MINUTES) -> None:
@@ -73,9 +79,11 @@ def track_signal_sessions(store: TableStore, batch: DataFrame, gap_minutes: int
     stretches = new.selectExpr(
         *_LOGGER, "reading_ts AS first_reading_ts", "reading_ts AS last_reading_ts", "1L AS readings", "reading_id"
     )
+    stored = None
     if SIGNAL_SESSIONS in store:
-        stored = matching(store.read(SIGNAL_SESSIONS), new.select(*_LOGGER).distinct(), _LOGGER)
-        stretches = materialize(stretches.unionByName(stored, allowMissingColumns=True))
+        reached = new.selectExpr(f"reading_ts - INTERVAL {gap_minutes} MINUTES AS last_reading_ts")
+        stored = materialize(matching(_SESSIONS.since(store, reached), new.select(*_LOGGER).distinct(), _LOGGER))
+        stretches = stretches.unionByName(stored, allowMissingColumns=True)
     continues = f"first_reading_ts - covered_until <= INTERVAL {gap_minutes} MINUTES"
     sessions = (
         OrderedGroups.of(stretches, "leg_id", ["first_reading_ts", "reading_id"])
@@ -89,13 +97,13 @@ def track_signal_sessions(store: TableStore, batch: DataFrame, gap_minutes: int
             F.expr("sum(readings) AS readings"),
         )
     )
-    store.upsert(SIGNAL_SESSIONS, sessions.drop("session_no"), _LOGGER)
+    _SESSIONS.upsert(store, sessions.drop("session_no"), withdraw=stored)
 
 
 def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) -> None:
     """Keep the count, range and mean of the Celsius readings per product and hour, and how many were out of range."""
     new = first_arrivals(store, celsius_readings(batch))
-    ranges = batch_models(new, raw).leg_ranges
+    ranges = _batch_models(new, raw).leg_ranges
     # Without the hint a well-compressed batch would be broadcast, and joined in the few tasks that read the legs.
     parts = (
         range_deviation(new.join(ranges.hint("merge"), "leg_id"))
@@ -110,9 +118,8 @@ def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) ->
     )
     add_to_totals(
         store,
-        HOURLY_CONDITIONS,
+        _HOURS,
         parts,
-        ["product_id", "hour_start"],
         readings="sum(readings)",
         min_c="min(min_c)",
         mean_c="sum(mean_c * readings) / sum(readings)",
@@ -121,26 +128,29 @@ def track_hourly_conditions(store: TableStore, batch: DataFrame, raw: Tables) ->
     )
 
 
-def track_drift(store: TableStore, batch: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """Keep every device's drift verdict."""
-    refresh_drift(store, extend_history(store, batch, skip_known=False), raw, rules)
-
-
-def track_fact(store: TableStore, batch: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """Keep the drift verdicts and the fact table, rescoring a device's earlier legs when its verdict flips."""
-    refresh_fact(store, extend_history(store, batch, skip_known=False), raw, rules)
+def track_scores(store: TableStore, batch: DataFrame, scores: Scores) -> None:
+    """Keep the drift verdicts and any fact table, rescoring a device's earlier legs when its verdict flips."""
+    scores.refresh(store, extend_history(store, batch, skip_known=False))
 
 
 def raise_spoilage_alerts(
     store: TableStore, batch: DataFrame, raw: Tables, drift: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Keep one alert per leg at risk under the given `drift` verdicts. A late reading may move or withdraw it."""
-    touched = batch_models(extend_history(store, batch, skip_known=False), raw, rules)
-    alerts = spoilage_alerts(excursion_readings(touched.intervals, drift), rules)
-    store.upsert(SPOILAGE_ALERTS, alerts, ["leg_id"], withdraw=batch)
+    readings = extend_history(store, batch, skip_known=False)
+    alerts = spoilage_alerts(excursion_readings(_batch_models(readings, raw, rules).intervals, drift), rules)
+    _ALERTS.upsert(store, alerts, withdraw=readings.selectExpr("leg_id", "reading_ts AS trigger_ts"))
 
 
 def celsius_readings(readings: DataFrame) -> DataFrame:
     """Id, leg, time and Celsius value of the readings that have all four."""
     complete = readings.dropna(subset=["leg_id", "reading_ts", "temperature_value"])
     return normalize_units(complete).select("reading_id", "leg_id", "reading_ts", "temperature_value_c")
+
+
+def _batch_models(readings: DataFrame, raw: Tables, rules: Rules = DEFAULT_RULES) -> Models:
+    """The models over just these readings, their legs and their shipments, so that a batch shuffles no large table."""
+    legs = materialize(having_keys(raw["shipment_legs"], readings, "leg_id"))
+    shipments = having_keys(raw["shipments"], legs, "shipment_id")
+    tables = {"sensor_readings": readings, "shipment_legs": legs, "shipments": shipments, "products": raw["products"]}
+    return Models(tables, rules)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoline.schemas import SCHEMAS
-from thermoline.session import tune_session
 from thermoline.sources.files import Folder
+from thermoline.sources.raw import Sources
 from thermoline.sources.scratch import scratch_path, scratch_scope
 from thermoline.sources.store import TableStore
 
@@ -17,10 +17,12 @@ FILES_PER_BATCH_SETTING = "spark.thermoline.stream.maxFilesPerBatch"
 
 
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The Parquet files of `<root>/<table>.parquet` as they appear, with the table's declared schema."""
+    """The Parquet files of `<root>/<table>.parquet` as they appear. Those there already must have its columns."""
     if not Folder(spark, root).has(f"{table}.parquet"):
         raise FileNotFoundError(f"{root} has no {table}.parquet in which files could arrive.")
-    tune_session(spark)
+    sources = Sources(spark, root)
+    if Folder(spark, root).size(f"{table}.parquet"):
+        sources.verified([table])
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

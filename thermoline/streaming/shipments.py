@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from thermoline.functions.times import EPOCH, MICROSECONDS_PER_HOUR, elapsed
 from thermoline.operators.events import EVENT_TYPES
 from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.relational import lookup
-from thermoline.sources.day_logs import append_unseen, on_days_of
+from thermoline.operators.relational import having_keys, lookup
+from thermoline.sources.partitioned import Partitioned
 from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
-from thermoline.streaming.readings import SEEN_READINGS, celsius_readings, first_arrivals
+from thermoline.streaming.readings import SEEN, celsius_readings, first_arrivals
 from thermoline.streaming.totals import add_to_totals
 
 SEEN_EVENTS = "seen_events"
@@ -19,6 +19,10 @@ DELIVERY_CONDITIONS = "delivery_conditions"
 
 _DELIVERY = ["event_id", "shipment_id", "leg_id", "event_ts"]
 
+_SCANS = Partitioned(SEEN_EVENTS, "day", ("event_id",))
+_STATUS = Partitioned(SHIPMENT_STATUS, "first_event_ts", ("shipment_id",))
+_DELIVERIES = Partitioned(DELIVERY_CONDITIONS, "event_ts", ("event_id",))
+
 
 def track_shipment_status(store: TableStore, batch: DataFrame) -> None:
     """Keep each shipment's latest scan by event time, with `status_event_id`, its scan count and first time."""
@@ -35,9 +39,8 @@ def track_shipment_status(store: TableStore, batch: DataFrame) -> None:
     latest = "max(struct(status_ts, status_event_id, status, leg_id))"
     add_to_totals(
         store,
-        SHIPMENT_STATUS,
+        _STATUS,
         parts,
-        ["shipment_id"],
         status=f"{latest}.status",
         status_ts=f"{latest}.status_ts",
         leg_id=f"{latest}.leg_id",
@@ -57,17 +60,15 @@ def track_delivery_conditions(store: TableStore, batch: DataFrame) -> None:
 
     Either side may come first, so a batch settles its own deliveries and the earlier ones on the legs that it reads.
     """
-    earlier = store.read(SEEN_EVENTS) if SEEN_EVENTS in store else None
+    is_first = SEEN_EVENTS not in store
     scans = batch.filter("event_type = 'delivered'").dropna(subset=["leg_id", "event_ts"])
     deliveries = _first_scans(store, scans.select(*_DELIVERY))
     readings = first_arrivals(store, celsius_readings(batch))
-    if earlier is not None:
-        in_reach = on_days_of(earlier, _days_between(readings, "reading_ts", "reading_ts + INTERVAL 1 HOUR"))
-        revisited = lookup(in_reach, readings.select("leg_id").distinct(), "leg_id", "left_semi")
-        deliveries = materialize(deliveries.unionByName(revisited))
-        days = _days_between(deliveries, "event_ts - INTERVAL 1 HOUR", "event_ts")
-        readings = on_days_of(store.read(SEEN_READINGS), days)
-    store.upsert(DELIVERY_CONDITIONS, last_hour_conditions(deliveries, readings), ["event_id"])
+    if not is_first:
+        in_reach = _SCANS.around(store, _days_between(readings, "reading_ts", "reading_ts + INTERVAL 1 HOUR"))
+        deliveries = materialize(deliveries.unionByName(having_keys(in_reach, readings, "leg_id")).distinct())
+        readings = SEEN.around(store, _days_between(deliveries, "event_ts - INTERVAL 1 HOUR", "event_ts"))
+    _DELIVERIES.upsert(store, last_hour_conditions(deliveries, readings))
 
 
 def last_hour_conditions(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def last_hour_conditions(deliveries: DataFrame, readings: DataFrame) -> DataFram
 
 
 def _first_scans(store: TableStore, events: DataFrame) -> DataFrame:
-    return append_unseen(store, SEEN_EVENTS, events.withColumn("day", F.to_date("event_ts")), "event_id")
+    return _SCANS.append_unseen(store, events.withColumn("day", F.to_date("event_ts")))
 
 
 def _days_between(rows: DataFrame, start: str, end: str) -> DataFrame:

@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoline.operators.relational import having_keys
+from thermoline.sources.partitioned import Partitioned
 from thermoline.sources.scratch import materialize
 from thermoline.sources.store import TableStore
 
 
-def add_to_totals(store: TableStore, name: str, parts: DataFrame, key: list[str], **combine: str) -> None:
-    """Fold `parts`, which have the table's columns, into its rows with the same non-null `key`.
+def add_to_totals(store: TableStore, table: Partitioned, parts: DataFrame, **combine: str) -> None:
+    """Fold `parts`, which have the table's columns, into its rows with the same non-null key.
 
     `combine` gives an aggregate for every other column. It must suit single parts and earlier totals alike.
     """
+    key = list(table.key)
 
     def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*map(F.expr, combine.values())).toDF(*key, *combine)
+        return rows.groupBy(key).agg(*map(F.expr, combine.values())).toDF(*key, *combine)
 
-    totals = fold(parts)
-    if name in store:
+    totals, earlier = fold(parts), None
+    if table.name in store:
         totals = materialize(totals)
-        totals = fold(totals.unionByName(store.read(name).join(totals.select(*key), key, "left_semi")))
-    store.upsert(name, totals, key)
+        near = table.around(store, totals) if table.by in key else having_keys(store.read(table.name), totals, key[0])
+        earlier = materialize(near.join(totals, key, "left_semi"))
+        totals = fold(totals.unionByName(earlier))
+    table.upsert(store, totals, withdraw=earlier)
