@@ -73,7 +73,8 @@ class Mix:
         self._queued = store(join_groups(lined_up, queues, ["queue"], "draw").withColumn("served", served))
 
         epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch")
-        offered = self._queued.filter("size > 0 AND target > 0").select("*", epochs)
+        # A queue closes once it has served its target, so every source ends within one document of that.
+        offered = self._queued.select("*", epochs).filter("size > 0 AND epoch * source_size + served - size < target")
         timed = offered.selectExpr(
             *_DOCUMENT, "source", "size", "epoch", "(epoch * source_size + served) / target AS finish_time"
         )
