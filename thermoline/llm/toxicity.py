@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.llm.arrays import slices
@@ -87,9 +87,12 @@ def _feature_counts(examples: DataFrame) -> np.ndarray:
 
 def _within_bytes(examples: DataFrame, limit: int) -> DataFrame:
     """For each class, whole examples in a stable random order while they fit into `limit` bytes."""
-    keyed = examples.withColumns({"key": F.sha2("text", 256), "bytes": F.octet_length("text")})
-    sizes = keyed.filter(F.col("bytes") <= limit)
-    running = sizes.select("key", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("key")).alias("total"))
+    keyed = examples.withColumns({"key": F.xxhash64("text"), "bytes": F.octet_length("text")})
+    fitting = keyed.filter(F.col("bytes") <= limit)
+    totals, is_chosen = [0, 0], {}
     # There are no more examples than sampled labels.
-    fitting = F.broadcast(running.filter(F.col("total") <= limit))
-    return keyed.join(fitting, "key", "left_semi").select("text", "toxic")
+    for key, toxic, size in sorted(fitting.select("key", "toxic", "bytes").collect()):
+        totals[toxic] += size
+        if totals[toxic] <= limit:
+            is_chosen[toxic] = f"toxic = {toxic} AND key <= {key}"
+    return fitting.filter(" OR ".join(is_chosen.values()) or "false").select("text", "toxic")
