@@ -7,7 +7,7 @@ from thermoline.functions.exact import MILLION, mean_reaches, millionths
 from thermoline.functions.temperature import from_scale
 from thermoline.functions.text import trimmed_lower, trimmed_upper
 from thermoline.functions.times import from_epoch_millis
-from thermoline.operators.cleaning import dedup_readings, normalize_units
+from thermoline.operators.cleaning import drop_duplicates, leg_timelines, normalize_units
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.relational import lookup
 from thermoline.rules import DEFAULT_RULES, Rules
@@ -63,9 +63,9 @@ def reconcile_carrier_readings(conformed: DataFrame, readings: DataFrame, rules:
     timeline along which the latest reading is carried forward, so no candidate pairs are formed.
     """
     records = materialize(conformed.filter("status = 'accepted'").select("leg_id", "reading_ts", "temperature_value_c"))
-    covered = materialize(lookup(readings, records.select("leg_id").distinct(), "leg_id", "left_semi"))
+    covered = leg_timelines(readings.filter("leg_id IS NOT NULL")).join(records.select("leg_id").distinct())
     both = materialize(
-        normalize_units(dedup_readings(covered, rules))
+        normalize_units(drop_duplicates(covered, rules).rows())
         .dropna(subset=["reading_ts", "temperature_value"])
         .selectExpr(*records.columns, "reading_id", "false AS is_record")
         .unionByName(records.selectExpr("*", "true AS is_record"), allowMissingColumns=True)
