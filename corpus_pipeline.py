@@ -5,8 +5,11 @@ last return their input's columns unchanged, whatever these are. Nulls, empty te
 of the stage's operator, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoline import create_session
 from thermoline.llm.exact_dedup import drop_exact_duplicates
 from thermoline.llm.frames import store
 from thermoline.llm.near_dedup import drop_near_duplicates
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(create_session(), options.source).write.parquet(options.output)
