@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their results or their own columns, and one that needs quoting.
-CLASHING = "kept score size count words spans ids copies queue draw document content keeper rank target a.b".split()
+CLASHING = "kept score size count words spans ids copies queue draw document content row rank target a.b".split()
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "\x00", "İK\u212a ΣΑΣ é\u00a0e\u0301 \u3000😀 日本語", "x" * 70_000]
 
 

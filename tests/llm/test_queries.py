@@ -67,7 +67,8 @@ def toxicity_scores(source, rows):
 def nearest_embeddings(source, rows):
     truth = """SELECT q.vec_id, c.vec_id FROM embeddings q, embeddings c
                WHERE q.vec_id % 100 = 0 AND c.vec_id <> q.vec_id
-               QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY list_distance(q.embedding, c.embedding)) <= 10"""
+               QUALIFY row_number() OVER (PARTITION BY q.vec_id
+                                          ORDER BY list_distance(q.embedding, c.embedding)) <= 10"""
     pairs = set(sql(source, truth))
     assert len(rows) == len(pairs) and sum((row[0], row[2]) in pairs for row in rows) >= 0.9 * len(pairs)
 

@@ -12,9 +12,10 @@ from tests.support import assert_same_rows, executed_plan, rows_of
 from thermoline.llm.secret_scan import corpus_samples, find_secrets, train_randomness
 from thermoline.operators.relational import literal_rows
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 HEX, RANDOM = "0f1e2d3c4b5a69788796a5b4", "q7ZxV2kPw9RtY4mJc8LbN3vH"
-PIECES = ["token", "API_KEY", "apikey", "to\u212aen", "=", ": ", "'", " ", "😀", "AKIA", "ABCD1234", HEX[:12], "abc", "\n"]
+PIECES = ["token", "API_KEY", "apikey", "to\u212aen", "=", ": ", "'", " ", "😀"]
+PIECES += ["AKIA", "ABCD1234", HEX[:12], "abc", "\n"]
 
 
 def fixed_spans(value):

@@ -14,7 +14,7 @@ WINDOW = 6
 def corpus():
     chance, passage = random.Random(0), prose(1, 60)
     texts = [
-        *(f"{text(seed, 9)} {' '.join(passage[seed % 7 : 60 - seed % 11])}\n{text(-seed, 3)}" for seed in range(10, 50)),
+        *(f"{text(no, 9)} {' '.join(passage[no % 7 : 60 - no % 11])}\n{text(-no, 3)}" for no in range(10, 50)),
         # Two words make a graph full of branches and cycles.
         *(" ".join(chance.choices("ab", k=chance.randint(4, 14))) for _ in range(40)),
         *(f"{text(2, length)} {text(seed, 3)}" for seed, length in ((60, 20), (61, WINDOW), (62, WINDOW - 1))),

@@ -68,7 +68,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: chance.normal(size=w.shape) for name, w in bigru.initial_weights(3, 2, chance).items()}
-    inputs, present, d_logits = chance.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 5, 3, 1], chance.normal(size=4)
+    inputs, d_logits = chance.normal(size=(5, 3, 4)), chance.normal(size=4)
+    present = np.arange(5)[:, None] < [5, 5, 3, 1]
     gradients, d_inputs = bigru.backward(weights, bigru.forward(weights, inputs, present)[1], d_logits)
     for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
         for at in np.ndindex(values.shape):

@@ -54,11 +54,9 @@ def drop_exact_duplicates(documents: DataFrame, keep: Keep = "smallest") -> Data
     Of rows that agree in id and text, exactly one stays. Each distinct text is shuffled once.
     """
     text, doc_id = F.coalesce("text", F.lit("")), F.col("doc_id").cast("long")
-    preference = F.struct(
-        doc_id.isNull(),
-        {"smallest": doc_id, "largest": F.bitwise_not(doc_id)}[keep],
-        F.col("text").isNull(),
-        F.to_json(F.struct("*").dropFields("text")),
-    )
+    # The text travels as the group's key, so the row only keeps whether it was null.
+    row = F.struct("*").withField("text", F.substring("text", 1, 0))
+    rank = {"smallest": doc_id, "largest": F.bitwise_not(doc_id)}[keep]
     groups = documents.groupBy(sha256_prefix(text).alias("content_hash"), text.alias("content"))
-    return groups.agg(F.min_by(F.struct("*"), preference).alias("keeper")).select("keeper.*")
+    keepers = groups.agg(F.min_by(row, F.struct(doc_id.isNull(), rank, F.to_json(row))).alias("row"))
+    return keepers.select(F.col("row").withField("text", F.concat("row.text", "content")).alias("row")).select("row.*")

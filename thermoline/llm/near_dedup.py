@@ -120,9 +120,9 @@ def _open_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity, bl
     """
     members = store(members.join(_able_to_link(texts.join(members, "doc_id", "left_semi"), similarity), "doc_id"))
     parts = members.groupBy("leader", "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"]
-    circles = parts.groupBy("leader").agg(largest.alias("core"), F.sum("count").alias("n_rows"), F.count("*").alias("n"))
-    members = join_groups(members, store(circles.filter("n > 1")), ["leader"], "doc_id")
+    core = F.max(F.struct("count", "component_id"))["component_id"].alias("core")
+    circles = parts.groupBy("leader").agg(core, F.sum("count").alias("n_rows"), F.count("*").alias("components"))
+    members = join_groups(members, store(circles.filter("components > 1")), ["leader"], "doc_id")
     members = store(members.selectExpr("core", "doc_id", "n_shingles", "component_id <> core AS is_stray").distinct())
 
     cores = members.groupBy("core").agg(
