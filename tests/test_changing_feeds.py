@@ -104,6 +104,7 @@ def test_the_sample_feeds_come_out_near_their_safe_ranges(spark, data_dir):
     sql = "SELECT leg_id, safe_temp_min_c, safe_temp_max_c FROM {leg_context} JOIN products USING (product_id)"
     ranges = {key: bounds for key, *bounds in sql_rows(source, sql) if None not in bounds}
     rows = absorb_schema_drift(spark, str(source)).collect()
-    accepted = [(ranges[r.leg_id], r.temperature_value_c) for r in rows if r.status == "accepted" and r.leg_id in ranges]
+    ranged = [row for row in rows if row.leg_id in ranges]
+    accepted = [(ranges[row.leg_id], row.temperature_value_c) for row in ranged if row.status == "accepted"]
     assert len(accepted) > 0.75 * len(rows)
     assert sum(low - 5 <= value <= high + 5 for (low, high), value in accepted) > 0.95 * len(accepted)

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, record, rows_of
 from thermoline import Sources, TableStore
 from thermoline.operators.relational import literal_rows
 from thermoline.plans.csv_load import ingest_csv, ingest_csv_detecting_types
@@ -103,7 +103,7 @@ def test_records_are_read_alike_in_small_files_and_in_split_ones(spark, tmp_path
 
 
 def test_a_second_export_takes_over_only_once_it_is_complete(spark, clean, tmp_path):
-    names = literal_rows(spark, [("P1", "a\rb", 1.0, None), ("P2", "c\r\n", None, None)], RAW_SCHEMAS["products"].toDDL())
+    names = frame(spark, "products", [record("products", "P1", "a\rb", 1.0), record("products", "P2", "c\r\n")])
     first = export_csv(spark, Sources(spark, clean).verified(["products"]), str(tmp_path))
     with pytest.raises((Py4JJavaError, PySparkException)):
         export_csv(spark, {"products": names, "routes": names.selectExpr("string(1 / 0)")}, str(tmp_path))
