@@ -125,6 +125,7 @@ class Models:
 
     @cached_property
     def flag_readings(self) -> DataFrame:
+        """Stores the measured readings, so that they are cleaned once for both the verdicts and the result."""
         measured = scoring.measure_readings(self.deduped, self.leg_ranges, "left").rows()
         return drift.with_own_verdicts(measured, self.normalize_units.columns, self.rules)
 

@@ -1,7 +1,6 @@
 """What a landed batch does to the fact table, and why."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from thermoline.operators.relational import Tables, having_keys
 from thermoline.plans.landing import copy_missing_tables, merge_batch

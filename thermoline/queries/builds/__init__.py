@@ -37,8 +37,13 @@ def publish_tables(spark: SparkSession, source: str, destination: str | None = N
 def publish_catalog(
     spark: SparkSession, source: str, destination: str | None = None, target: str = "dev", base: str | None = None
 ) -> DataFrame:
-    """Replace the gold tables under lasting names such as `gold.shipment_conditions`, and list their columns."""
-    destination, where = destination or scratch_path(spark, "warehouse"), build.Target(target, base)
+    """Replace the gold tables under lasting names such as `gold.shipment_conditions`, and list their columns.
+
+    Without a destination the files last as long as the catalog: in the warehouse, or else in scratch space.
+    """
+    is_lasting, where = spark.conf.get("spark.sql.catalogImplementation") != "in-memory", build.Target(target, base)
+    if not destination:
+        destination = spark.conf.get("spark.sql.warehouse.dir") if is_lasting else scratch_path(spark, "warehouse")
     build.publish_tables(spark, source, destination, where)
     return catalog.describe_gold(spark, catalog.register_gold(spark, destination, where))
 

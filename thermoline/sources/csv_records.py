@@ -28,7 +28,7 @@ def read_records(spark: SparkSession, path: str, header: list[str] | None = None
         "monotonically_increasing_id() AS position",
         "value AS line",
     )
-    files = _survey(lines)
+    files = _describe_files(lines)
     if not files:
         raise MalformedCsvError(f"{path} has no header.")
     header = header or files[0].names
@@ -46,8 +46,8 @@ def read_records(spark: SparkSession, path: str, header: list[str] | None = None
     return header, records.filter(~F.col("record").isin("", *{file.header for file in files}))
 
 
-def _survey(lines: DataFrame) -> list[Row]:
-    """One row per file, as many as Spark lists on the driver anyway: its header, and its lines with an open quote."""
+def _describe_files(lines: DataFrame) -> list[Row]:
+    """One row per file, as many as Spark has to list anyway: its header, and its lines with an open quote."""
     files = lines.filter(r"line NOT IN ('', '\r')").groupBy("file")
     return (
         files.agg(
