@@ -32,8 +32,8 @@ def encode_documents(
 ) -> DataFrame:
     """One row per input row: `doc_id` and `ids`, as the `tokenizers` library encodes the text without special tokens.
 
-    With `decode`, a column `decoded` holds the ids decoded again, from the same pass. `tokenizer_path` is a JSON file
-    that the driver can read. The broadcast table holds at most `max_shared_bytes` of text; neither that nor
+    With `decode`, a column `decoded` holds the ids decoded again, from the same pass. `tokenizer_path` is a local JSON
+    file; tasks get a copy. The broadcast table holds at most `max_shared_bytes` of text; neither that nor
     `chunk_bytes` changes a result.
 
     A null or empty text has no ids, a long one is encoded whole, and invalid UTF-8 is read as U+FFFD. The id is only
@@ -79,7 +79,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _read_definition(path: str) -> str:
-    """Fails on the driver, before any job, if the tokenizer is unsuitable."""
+    """Fails before any job runs if the tokenizer is unsuitable."""
     definition = Path(path).read_text(encoding="utf-8")
     WordwiseTokenizer(definition)
     return definition

@@ -30,7 +30,7 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int6
 class Search:
     """The search goes deep enough to find `recall` of the true neighbours of up to `calibration_queries` queries.
 
-    The codebooks are fitted on the driver, on at most `max_fit_rows` vectors, and aim at `cell_rows` rows a cell.
+    The codebooks are fitted locally, on at most `max_fit_rows` vectors, and aim at `cell_rows` rows a cell.
     `max_centroids` bounds them, and with them the table of cell sizes that is collected. A task holds about
     `shard_rows` vectors and `block_queries` queries at a time.
     """

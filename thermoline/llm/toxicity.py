@@ -24,7 +24,7 @@ def train_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1. Only their texts are inputs.
 
     A stable sample of at most `max_labels` labels is broadcast, and Spark counts the features of their documents. The
-    network is then fitted on the driver, on whole documents of at most `max_fit_bytes` in all, half for each class.
+    network is then fitted locally, on whole documents of at most `max_fit_bytes` in all, half for each class.
 
     Labels with a null id or value are ignored. A repeated id or text counts once, as toxic if any of its labels says
     so. Without words in both classes, the model gives every text with words the share of toxic labels, or 0.
