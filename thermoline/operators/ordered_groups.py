@@ -107,6 +107,9 @@ class OrderedGroups:
 
     def join(self, table: DataFrame, how: str = "inner") -> OrderedGroups:
         """Attach a table with one row per key, by an inner or a left join, without moving the rows again."""
+        if self.hot:
+            # Both kinds of groups need the table, and a loop of joins would double its plan each time.
+            table = materialize(table)
 
         def join_slices(rows: DataFrame) -> DataFrame:
             per_slice = table.filter(self.hot.is_hot).join(self.slices, self.key)
