@@ -52,6 +52,12 @@ def test_exactly_the_repeated_windows_go(spark, key_bits):
     assert_same_rows(rows_of(found.drop("removed")), by_brute_force(rows))
 
 
+def test_different_texts_under_one_id_each_lose_what_an_earlier_document_holds(spark):
+    earlier, namesakes = [(1, text(1, 20))], [(2, f"{lead} {text(1, 20)}") for lead in ("a", "b", "c d")]
+    found = remove_repeated_spans(documents(spark, earlier).union(documents(spark, namesakes).coalesce(1)), WINDOW)
+    assert_same_rows(rows_of(found.drop("removed")), by_brute_force(earlier + namesakes))
+
+
 def test_a_long_passage_is_reported_as_one_span(spark):
     rows = [(1, text(1, 80)), (2, f"before it {text(1, 80)} after")]
     found = remove_repeated_spans(documents(spark, rows)).orderBy("doc_id").select("removed", "text")

@@ -77,14 +77,16 @@ def _pack(window: int, key_bits: int, buckets: int, batches: Iterable[pa.RecordB
         text, index = owners(offsets), np.arange(len(hashes))
         ids, positions = batch["doc_id"].to_numpy()[text], index - offsets[text]
 
-        new = np.flatnonzero(firsts == index)
+        # Another text under the same id is no source, so an edge that stands elsewhere in it is sent as well.
+        is_namesake = (text[firsts] != text) & (ids[firsts] == ids) & (positions[firsts] != positions)
+        new = np.flatnonzero((firsts == index) | is_namesake)
         bucket = (hashes[new] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         new = new[np.argsort(bucket, kind="stable")]
         used, counts = np.unique(bucket, return_counts=True)
         keys = hashes[new] >> (64 - key_bits)
         edges = np.rec.fromarrays([keys & 0xFFFFFFFF, keys >> 32, positions[new], ids[new]], _EDGE)
 
-        known = np.flatnonzero(text[firsts] != text)
+        known = np.flatnonzero(ids[firsts] != ids)
         repeats = _repeats(ids, positions, known, firsts[known])
         shares = np.linspace(0, len(repeats), len(used) + 1).astype(np.int64)
         columns = [used.astype(np.int64), _to_binary(edges, offsets_of(counts)), _to_binary(repeats, shares)]
