@@ -18,7 +18,8 @@ from thermoline.llm.chunks import Chunks
 from thermoline.llm.tokenizer import WordwiseTokenizer
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [*"     \n\t'!?1aaseΣİé", "\u0301", "\u00a0", "\u0085", "\u2003", "'ll", "<|endoftext|>", "日本", "😀", "\x1f"]
+PIECES = [*"     \n\t'!?.1aaseBΣİéÉ", "\u0301", "\u00a0", "\u0085", "\u2003", "\x1f"]
+PIECES += ["'ll", "<|endoftext|>", "日本", "😀"]
 
 
 def path_of(name):
@@ -46,6 +47,11 @@ def test_joins_are_repaired_in_hostile_text(name, mean_bytes):
     assert_chunks_agree(name, texts, mean_bytes)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_latin_character_encodes_alike_anywhere_in_a_word(name):
+    assert_chunks_agree(name, [f"x {c} {c}a a{c} a{c}{c}É, {c}." for c in map(chr, range(0x250))], 64)
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.sampled_from(FILES), st.lists(st.lists(st.text(max_size=6), max_size=150).map(" ".join), max_size=4))
 def test_any_texts_encode_alike(name, texts):

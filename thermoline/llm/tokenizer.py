@@ -1,5 +1,6 @@
 """A BPE tokenizer for use inside a task, which encodes each distinct word once."""
 
+import re
 from array import array
 
 import numpy as np
@@ -14,18 +15,24 @@ MAX_REMEMBERED_BYTES = 96 << 20
 # What Python spends on one remembered word besides its bytes.
 _ENTRY_BYTES = 130
 # Text with the constructs at which pre-tokenizers differ.
-_PROBE = "It's  a (test),\n\n  of 1234 words   é ́ΣΑΣ  \t'll !? ?\r\n 日本 語 \n"
+_PROBE = "It's  a (test),\n\n  of 1234 words, MixedCasÉ.   é ́ΣΑΣ  \t'll!? ?\r\n 日本 語 \n"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 texts that no token crosses: where a text starts or ends, and before a space after a word.
+    """The places in UTF-8 texts that no token crosses: their ends, and where a space or a stop follows a word.
 
-    Only a space after a printable ASCII character or a letter of two bytes counts, which rules out Unicode white space.
+    A space counts only after printable ASCII or a two-byte character from U+00C0 on, which rules out Unicode white
+    space. A stop, such as a comma, counts only after an ASCII letter.
     """
     ends_word = (data > 0x20) & (data < 0x7F)
     ends_word[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = ends_word[:-1] & (data[1:] == 0x20)
+    stops = np.flatnonzero(_IS_STOP[data[1:]])
+    is_edge[stops + 1] = _IS_LETTER[data[stops]]
     is_edge[offsets] = True
     return np.flatnonzero(is_edge)
 
@@ -45,9 +52,15 @@ class WordwiseTokenizer:
         self._known_bytes = 0
         last_id = max(self._library.get_vocab().values())
         self._tokens = pa.array(list(map(self._library.id_to_token, range(last_id + 1))))
-        expected = self._library.encode(_PROBE, add_special_tokens=False).ids
+
         added = self._library.get_added_tokens_decoder().values()
-        spans_words = any(token.rstrip or " " in token.content.lstrip() for token in added)
+        self._spelling = {} if any(token.content.strip().isalpha() for token in added) else self._plain_spelling()
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain = re.compile(f" [{letters}]+" if letters else "").fullmatch
+
+        contents = pa.array([token.content for token in added], pa.string())
+        spans_words = len(word_edges(*unpack_bytes(contents))) > len(added) + 1 or any(token.rstrip for token in added)
+        expected = self._library.encode(_PROBE, add_special_tokens=False).ids
         if spans_words or self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
             raise ValueError("This tokenizer does not encode words independently of each other.")
 
@@ -71,11 +84,32 @@ class WordwiseTokenizer:
         """The ids of each distinct word, packed into bytes."""
         if self._known_bytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        words = words.to_numpy(zero_copy_only=False)
+        words, merge = words.to_numpy(zero_copy_only=False).tolist(), self._library.model.tokenize
         packed = list(map(self._known.get, words))
         for index in [index for index, ids in enumerate(packed) if ids is None]:
-            word = words[index]
-            ids = self._library.encode(word.decode(), add_special_tokens=False).ids
-            packed[index] = self._known[word] = array("i", ids).tobytes()
+            word = words[index].decode()
+            if self._is_plain(word):
+                ids = [token.id for token in merge(word.translate(self._spelling))]
+            else:
+                ids = self._library.encode(word, add_special_tokens=False).ids
+            packed[index] = self._known[words[index]] = array("i", ids).tobytes()
             self._known_bytes += len(word) + 4 * len(ids) + _ENTRY_BYTES
         return pa.array(packed, pa.large_binary())
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """What a leading space and each Latin letter have become when a word reaches the merges.
+
+        Words of just these can skip normalising and pre-tokenizing, which is most of the library's work.
+        """
+
+        def prepared(word: str) -> str | None:
+            normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+            word = normalizer.normalize_str(word) if normalizer else word
+            pieces = splitter.pre_tokenize_str(word) if splitter else []
+            return pieces[0][0] if len(pieces) == 1 and pieces[0][0].endswith("a") else None
+
+        start = prepared(" a")
+        if not start or not prepared(" AaAAa"):
+            return {}
+        spelled = {ord(letter): prepared(f" a{letter}a") for letter in _LATIN_LETTERS}
+        return {ord(" "): start[:-1]} | {code: word[len(start) : -1] for code, word in spelled.items() if word}
