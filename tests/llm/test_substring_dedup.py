@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, text, words_of
 from tests.support import assert_same_rows, rows_of
+from thermoline.llm import substring_dedup
 from thermoline.llm.substring_dedup import remove_repeated_spans
 
 WINDOW = 6
@@ -52,6 +53,15 @@ def test_exactly_the_repeated_windows_go(spark, key_bits):
     assert_same_rows(rows_of(found.drop("removed")), by_brute_force(rows))
 
 
+@pytest.mark.parametrize("key_bits", [48, 8], ids=["strong hash", "colliding hash"])
+def test_a_bucket_that_is_streamed_in_pieces_gives_the_same_result(spark, configure, monkeypatch, key_bits):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr(substring_dedup, "_EDGES_AT_ONCE", 5)
+    rows = corpus()
+    found = remove_repeated_spans(documents(spark, rows), WINDOW, key_bits)
+    assert_same_rows(rows_of(found.drop("removed")), by_brute_force(rows))
+
+
 def test_different_texts_under_one_id_each_lose_what_an_earlier_document_holds(spark):
     earlier, namesakes = [(1, text(1, 20))], [(2, f"{lead} {text(1, 20)}") for lead in ("a", "b", "c d")]
     found = remove_repeated_spans(documents(spark, earlier).union(documents(spark, namesakes).coalesce(1)), WINDOW)

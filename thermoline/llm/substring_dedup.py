@@ -30,6 +30,7 @@ from thermoline.llm.words import Words
 _EDGE = np.dtype([("key_low", "<u4"), ("key_high", "<u2"), ("position", "<i4"), ("doc_id", ">i8")])
 _REPEAT = np.dtype([("doc_id", "i8"), ("position", "i4"), ("source_id", "i8"), ("shift", "i4")])
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_EDGES_AT_ONCE = 1 << 20
 _SPANS_PER_ROW = 4096
 _SPAN = ["doc_id", "start", "stop"]
 _SOURCE_SPAN = ["source_id", "source_start", "source_stop"]
@@ -93,8 +94,22 @@ def _pack(window: int, key_bits: int, buckets: int, batches: Iterable[pa.RecordB
         yield pa.record_batch(columns, ["bucket", "edges", "repeats"])
 
 
-def _find_sources(bucket: pa.Table) -> pa.Table:
-    edges = _from_binary(bucket["edges"], _EDGE)
+def _find_sources(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams a bucket and holds on to each edge's earliest occurrence alone, however often an edge occurs."""
+    held, n_held, limit = [], 0, _EDGES_AT_ONCE
+    for batch in bucket:
+        yield _to_batch(_from_binary(batch["repeats"], _REPEAT))
+        held.append(_from_binary(batch["edges"], _EDGE))
+        n_held += len(held[-1])
+        if n_held > limit:
+            earliest, repeats = _split_repeats(np.concatenate(held))
+            held, n_held, limit = [earliest], len(earliest), len(earliest) + _EDGES_AT_ONCE
+            yield _to_batch(repeats)
+    yield _to_batch(_split_repeats(np.concatenate(held))[1])
+
+
+def _split_repeats(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest occurrence of each edge, and the others as repeats of it."""
     keys = edges["key_high"].astype(np.uint64) << 32 | edges["key_low"]
     order = np.argsort(keys)
     is_new = run_starts(keys[order])
@@ -103,10 +118,8 @@ def _find_sources(bucket: pa.Table) -> pa.Table:
 
     order = np.lexsort((positions, ids, keys))
     is_source = run_starts(keys[order])
-    sources = order[is_source][np.cumsum(is_source) - 1]
-    found = _repeats(ids, positions, order[~is_source], sources[~is_source])
-    repeats = np.concatenate([found, _from_binary(bucket["repeats"], _REPEAT)])
-    return pa.table({name: np.ascontiguousarray(repeats[name]) for name in _REPEAT.names})
+    later, sources = order[~is_source], order[is_source][np.cumsum(is_source) - 1][~is_source]
+    return np.delete(edges, shared[later]), _repeats(ids, positions, later, sources)
 
 
 def _compact(edges: DataFrame, window: int) -> DataFrame:
@@ -235,5 +248,9 @@ def _to_binary(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pack_bytes(np.asarray(records).view(np.uint8), offsets * records.itemsize).cast(pa.binary())
 
 
-def _from_binary(values: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
-    return unpack_bytes(values.combine_chunks())[0].view(record)
+def _from_binary(values: pa.Array, record: np.dtype) -> np.ndarray:
+    return unpack_bytes(values)[0].view(record)
+
+
+def _to_batch(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
