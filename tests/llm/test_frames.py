@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
@@ -11,10 +12,13 @@ from thermoline.llm.frames import bounded_sample, join_groups, running_totals, s
 from thermoline.operators.relational import literal_rows
 
 
-def test_a_key_with_a_third_of_the_rows_is_joined_by_all_tasks(spark, configure):
+@pytest.mark.parametrize("sizes_apart", [False, True])
+def test_a_key_with_a_third_of_the_rows_is_joined_by_all_tasks(spark, configure, sizes_apart):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
-    joined = join_groups(rows, store(rows.groupBy("key").agg(F.count("*").alias("n_rows"))), ["key"], "id")
+    counted = store(rows.groupBy("key").agg(F.count("*").alias("n_rows")))
+    groups, sizes = (counted.drop("n_rows"), counted) if sizes_apart else (counted, None)
+    joined = join_groups(rows, groups, ["key"], "id", sizes)
     loads = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 30_000 and max(loads) < 6000
 

@@ -43,16 +43,18 @@ def bucket_of(buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: Column | str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Inner-join `rows` to stored `groups`, which has one row per key and the key's number of rows as `n_rows`.
 
     The rows of the largest groups are dealt into slices by their `spread_by` column, and the group's row is repeated
     for each slice. Only the keys of those groups are broadcast: at most `MAX_HOT_KEYS`, so that any other key holds
-    less than one row in `MAX_HOT_KEYS`.
+    less than one row in `MAX_HOT_KEYS`. If `groups` lacks `n_rows`, `sizes` gives it by key.
     """
-    key = list(key)
+    key, sizes = list(key), groups if sizes is None else sizes
     slices = F.least(F.ceil(F.col("n_rows") / MIN_SLICE_ROWS), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    largest = groups.filter(F.col("n_rows") > MIN_SLICE_ROWS).orderBy(F.desc("n_rows"), *key).limit(MAX_HOT_KEYS)
+    largest = sizes.filter(F.col("n_rows") > MIN_SLICE_ROWS).orderBy(F.desc("n_rows"), *key).limit(MAX_HOT_KEYS)
     hot = F.broadcast(largest.select(*key, slices.alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_slice", bucket_of(slices, spread_by))

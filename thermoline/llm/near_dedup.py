@@ -109,8 +109,10 @@ def _confirmed_links(blocks: DataFrame, texts: DataFrame, similarity: Similarity
         roots = ids[similarity.smallest_linked(sets)]
         return pa.table({"doc_id": ids[ids != roots], "other_id": roots[ids != roots]})
 
-    grouped = blocks.join(texts, "doc_id").groupBy(*blocks.drop("doc_id").columns)
-    return grouped.applyInArrow(forest, "doc_id long, other_id long")
+    # A leader is in every block of its circle, so the copies of its text are made by many tasks.
+    names, uses = blocks.drop("doc_id").columns, blocks.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    filled = join_groups(blocks, texts, ["doc_id"], F.xxhash64(*names), sizes=uses)
+    return filled.groupBy(names).applyInArrow(forest, "doc_id long, other_id long")
 
 
 def _open_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
