@@ -40,6 +40,13 @@ def test_recall_is_high_and_scores_are_exact_with_a_flood_of_one_vector(spark):
     assert hits >= 0.93 * 3000
 
 
+def test_copies_of_one_vector_all_get_the_first_other_copies(spark):
+    rows = embeddings(spark, [*((no, [1, 2]) for no in range(5000)), (-1, [1, 3])])
+    found = nearest_neighbours(rows, rows.filter("vec_id IN (-1, 0, 2, 4999)"), k=2).drop("score")
+    firsts = {-1: [0, 1], 0: [1, 2], 2: [0, 1], 4999: [0, 1]}
+    assert_same_rows(rows_of(found), [(query, *hit) for query, ids in firsts.items() for hit in enumerate(ids, 1)])
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1, 0]), (2, [4, 4]), (3, [1, 5]), (3, [1, 5]), (3, [9, 9])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]

@@ -4,6 +4,9 @@ Every vector is assigned to a cell, and the cells are laid end to end and cut in
 crowded cell spreads over several. A query walks the cells nearest first until they hold enough candidates, and is sent
 to their shards. There a block of queries reranks its candidates by exact distance. How many candidates are enough is
 measured on a sample of the queries, against brute force.
+
+Exact copies of a vector tie, and ties go to the smaller id. So only the first k + 1 copies are ever reranked, which
+changes no result and keeps a flood of copies from being compared with itself.
 """
 
 import math
@@ -67,29 +70,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
 
     sample = _matrix(bounded_sample(rows, "vec_id", search.max_fit_rows, search.seed).toArrow())
     centroids = min(math.isqrt(n_rows // search.cell_rows) + 1, search.max_centroids)
-    shards = _Shards(rows, MultiIndex.fit(sample, centroids, search.seed), search)
+    shards = _Shards(rows, MultiIndex.fit(sample, centroids, search.seed), k, search)
 
     # Rows of the index stand in where there are too few queries to measure on.
     tried = store(bounded_sample(queries, "vec_id", search.calibration_queries, search.seed))
     filler = bounded_sample(rows, "vec_id", search.calibration_queries - tried.count(), search.seed + 1)
     tried = store(tried.union(filler.join(tried, "vec_id", "left_anti")))
-    candidates = max(shards.candidates_for_recall(tried, k), k + 1)
-    return shards.nearest(queries, k, candidates).select("query_id", "rank", "vec_id", "score")
+    candidates = max(shards.candidates_for_recall(tried), k + 1)
+    return shards.nearest(queries, candidates).select("query_id", "rank", "vec_id", "score")
 
 
 class _Shards:
-    """All rows with their cell and their shard."""
+    """The cell and the shard of every row that can be among a query's `k` nearest."""
 
-    def __init__(self, rows: DataFrame, index: MultiIndex, search: Search):
+    def __init__(self, rows: DataFrame, index: MultiIndex, k: int, search: Search):
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.append_column("cell", pa.array(index.cells(_matrix(batch))))
 
-        assigned = store(rows.mapInArrow(assign, f"{rows.schema.toDDL()}, cell long"))
+        assigned = rows.mapInArrow(assign, f"{rows.schema.toDDL()}, cell long")
+        # Spark applies this limit within each task before it shuffles. One of the copies may be the query itself.
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        assigned = store(assigned.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"))
         counts = assigned.groupBy("cell").count().toArrow()
         sizes = np.zeros(index.n_cells, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        self._index, self._search, self._sizes = index, search, sizes
+        self._index, self._k, self._search, self._sizes = index, k, search, sizes
 
         starts = pa.array(offsets_of(sizes)[counts["cell"].to_numpy()])
         layout = F.broadcast(rows.sparkSession.createDataFrame(counts.append_column("start", starts)))
@@ -97,9 +103,9 @@ class _Shards:
         shard = F.floor(place / search.shard_rows).alias("shard")
         self._rows = assigned.join(layout, "cell").select(*assigned.columns, shard)
 
-    def nearest(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
+    def nearest(self, queries: DataFrame, candidates: int) -> DataFrame:
         """The `k` best of each query's first `candidates` rows."""
-        route = partial(_route, self._index, self._sizes, candidates, self._search.shard_rows)
+        k, route = self._k, partial(_route, self._index, self._sizes, candidates, self._search.shard_rows)
         visits = store(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shard long, cells array<long>"))
         loads = store(visits.groupBy("shard").agg(F.count("*").alias("n_rows")))
         n_blocks = F.ceil(F.col("n_rows") / self._search.block_queries)
@@ -110,9 +116,9 @@ class _Shards:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return hits.withColumn("rank", rank).filter(F.col("rank") <= k)
 
-    def candidates_for_recall(self, queries: DataFrame, k: int) -> int:
+    def candidates_for_recall(self, queries: DataFrame) -> int:
         """Searches all rows for a bounded set of queries, and sees how deep their true neighbours lie."""
-        truth = self.nearest(queries, k, int(self._sizes.sum()))
+        truth = self.nearest(queries, int(self._sizes.sum()))
         cells = dict(truth.groupBy("query_id").agg(F.collect_list("cell")).collect())
         table, depths = queries.toArrow(), [0]
         for query_id, query in zip(table["vec_id"].to_pylist(), _matrix(table)):
