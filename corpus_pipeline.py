@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoline import create_session
 from thermoline.llm.exact_dedup import drop_exact_duplicates
-from thermoline.llm.frames import store
 from thermoline.llm.near_dedup import drop_near_duplicates
 from thermoline.llm.queries import read_table, standard_encoding, standard_mix, toxicity_model
 from thermoline.llm.toxicity import drop_toxic
+from thermoline.sources.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    """Applies the stages to the folder's documents.
+
+    Each result is written as Parquet to the shared checkpoint folder and read again by the next stage. A stage's
+    working tables are removed as soon as its result is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
