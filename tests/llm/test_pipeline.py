@@ -2,9 +2,22 @@
 
 from collections import Counter
 
+import pytest
+
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import documents, text
 from tests.llm.test_toxicity import example, labels
+from tests.support import rows_of, side_by_side
+
+# A null and an empty text, a very long one in a repeated row, a null id, and two ids with the same text.
+ODD_ROWS = [(1, None), (2, ""), *[(3, text(3, 30_000))] * 2, (None, text(4, 40)), (5, text(5, 40)), (6, text(5, 40))]
+SURVIVORS = {
+    "toxicity": [1, 2, 3, 3, None, 5, 6],
+    "exact_dedup": [1, 3, None, 5],
+    "near_dedup": [1, 2, 3, None, 5],
+    "mixing": [3, 3, None, 5, 6],
+    "bpe": [1, 2, 3, 3, None, 5, 6],
+}
 
 
 def write_corpus(spark, folder, rows, marks):
@@ -28,3 +41,22 @@ def test_toxic_texts_and_copies_go_and_the_rest_is_mixed_and_encoded(spark, tmp_
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def stage_results(request, spark, tmp_path_factory):
+    source = write_corpus(spark, tmp_path_factory.mktemp("odd"), ODD_ROWS, [(5, 0), (6, None), (None, 1)])
+
+    def apply(name):
+        result = dict(STAGES)[name](spark, documents(spark, ODD_ROWS), source)
+        return result.dtypes, rows_of(result)
+
+    return side_by_side(request, apply)
+
+
+@pytest.mark.parametrize("name", SURVIVORS)
+def test_each_stage_alone_gives_odd_rows_their_stated_fate(spark, stage_results, name):
+    columns, rows = stage_results[name].result()
+    given, found, expected = documents(spark, ODD_ROWS), Counter(row[0] for row in rows), Counter(SURVIVORS[name])
+    assert expected <= found <= (expected + expected if name == "mixing" else expected)
+    assert name == "bpe" or columns == given.dtypes and set(rows) <= set(rows_of(given))
