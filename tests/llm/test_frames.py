@@ -3,12 +3,14 @@
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from thermoline.llm.arrays import SLICE_BYTES
 from thermoline.llm.components import connected_components
-from thermoline.llm.frames import bounded_sample, join_groups, running_totals, store
+from thermoline.llm.frames import bounded_sample, in_small_batches, join_groups, running_totals, store
 from thermoline.operators.relational import literal_rows
 
 
@@ -36,6 +38,15 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     assert first == second and len(first) == 50
 
 
+@pytest.mark.parametrize("chosen", [None, 100_000], ids=["by default", "as the session says"])
+def test_texts_reach_python_in_small_batches(spark, configure, chosen):
+    if chosen:
+        configure({"spark.sql.execution.arrow.maxBytesPerBatch": str(chosen)})
+    texts = in_small_batches(spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 5000) AS text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [one.nbytes]}) for one in batches), "n long")
+    assert max(rows_of(sizes))[0] == pytest.approx(chosen or SLICE_BYTES, abs=6000)
+
+
 def test_components_of_a_long_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(100, 160), 60)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(-5, 40)), (500, 500)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.arrays import slices
 from thermoline.llm.chunks import Chunks
-from thermoline.llm.frames import texts_of
+from thermoline.llm.frames import in_small_batches, texts_of
 from thermoline.llm.tokenizer import WordwiseTokenizer
 from thermoline.llm.words import hash_each
 
@@ -40,16 +40,16 @@ def encode_documents(
     carried along, so it may be null or repeated. Other columns are ignored, and no rows give no rows.
     """
     definition = _read_definition(tokenizer_path)
-    texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
+    texts = in_small_batches(texts_of(documents)).withColumn("text", F.make_valid_utf8("text"))
     shared = _shared_chunks(texts, definition, chunk_bytes, max_shared_bytes)
+    known, known_ids = shared["chunk"].combine_chunks().cast(pa.large_binary()), shared["ids"].combine_chunks()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordwiseTokenizer(definition)
-        known, known_ids = (column.combine_chunks() for column in shared.columns)
         for batch in slices(batches):
             chunks = Chunks(batch["text"], chunk_bytes)
             coded = chunks.contents.dictionary_encode()
-            row = pc.index_in(coded.dictionary, known.cast(pa.large_binary()))
+            row = pc.index_in(coded.dictionary, known)
             is_new = row.is_null()
             parts = [known_ids.take(row.drop_null()), tokenizer.encode(coded.dictionary.filter(is_new))]
             place = np.argsort(np.argsort(is_new.to_numpy(zero_copy_only=False), kind="stable"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thermoline.llm.arrays import SLICE_BYTES
 from thermoline.operators.relational import literal_rows
 from thermoline.sources.scratch import materialize
 
@@ -12,6 +13,7 @@ MAX_HOT_KEYS = 10_000
 MIN_SLICE_ROWS = 32
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -34,6 +36,17 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Has Spark hand texts to Python one slice at a time, unless the session says otherwise.
+
+    The JVM and the worker each hold a batch several times over and keep that memory, so with the default size of a
+    batch the buffers outweigh the work.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    return rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

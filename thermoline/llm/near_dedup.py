@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.arrays import offsets_of, pack_lists, slices
 from thermoline.llm.components import connected_components
-from thermoline.llm.frames import bucket_of, join_groups, store, texts_of
+from thermoline.llm.frames import bucket_of, in_small_batches, join_groups, store, texts_of
 from thermoline.llm.minmax_hash import Similarity
 
 # A longer document takes up several places in a block, which bounds the block's bytes as well as its rows.
@@ -37,7 +37,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(),
     kept. Rows that share an id are one document with the links of all its texts. Other columns are ignored, and no
     rows give no rows.
     """
-    texts = texts_of(documents)
+    texts = in_small_batches(texts_of(documents))
     schema = "doc_id long, n_shingles long, set_key binary, buckets array<long>"
     sketches = store(texts.mapInArrow(partial(_sketch, similarity), schema))
     linkable = sketches.filter("doc_id IS NOT NULL AND n_shingles > 0")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.llm.arrays import offsets_of, owners, pack_bytes, run_starts, slices, unpack_bytes
-from thermoline.llm.frames import join_groups, shuffle_partitions, store, texts_of
+from thermoline.llm.frames import in_small_batches, join_groups, shuffle_partitions, store, texts_of
 from thermoline.llm.words import Words
 
 # Edges travel as packed records, one row per slice of texts and bucket. Ids are big-endian so that their leading zeros
@@ -49,7 +49,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 50, key_bits: int
     """
     if window < 1 or not 1 <= key_bits <= 48:
         raise ValueError("The window must be positive, and key_bits must lie between 1 and 48.")
-    texts = texts_of(documents)
+    texts = in_small_batches(texts_of(documents))
     named = texts.dropna(subset="doc_id")
     paths = store(_compact(store(_repeated_edges(named, window, key_bits)), window))
     spans = _verify(paths, named, window)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from thermoline.llm.arrays import pack_bytes, pack_lists, unpack_bytes
 
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 
 # What Python spends on one remembered word besides its bytes.
 _ENTRY_BYTES = 130

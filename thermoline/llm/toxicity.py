@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.llm.arrays import slices
-from thermoline.llm.frames import bounded_sample, store, texts_of
+from thermoline.llm.frames import bounded_sample, in_small_batches, store, texts_of
 from thermoline.llm.toxicity_model import FEATURE_BITS, Network, Tokens, ToxicityModel
 
 THRESHOLD = 0.3
@@ -31,7 +31,7 @@ def train_toxicity(
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna().filter("toxic IN (0, 1)")
     sample = bounded_sample(known, "doc_id", max_labels, network.seed)
-    labelled = texts_of(documents).join(F.broadcast(sample), "doc_id")
+    labelled = in_small_batches(texts_of(documents)).join(F.broadcast(sample), "doc_id")
     examples = store(labelled.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("toxic").alias("toxic")))
     model = ToxicityModel(network, examples.agg(F.avg("toxic")).first()[0] or 0.0)
     if 0 < model.base_rate < 1:
@@ -52,7 +52,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
         for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.score(batch["text"])})
 
-    texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
+    texts = in_small_batches(texts_of(documents)).withColumn("text", F.make_valid_utf8("text"))
     scored = texts.mapInArrow(score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -65,7 +65,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
         parts = slices(pa.table({"text": texts}).to_batches())
         return pa.array(np.concatenate([[], *(model.score(part["text"]) for part in parts)]))
 
-    return documents.filter(score(F.make_valid_utf8(F.coalesce("text", F.lit("")))) < threshold)
+    return in_small_batches(documents).filter(score(F.make_valid_utf8(F.coalesce("text", F.lit("")))) < threshold)
 
 
 def _feature_counts(examples: DataFrame) -> np.ndarray:
