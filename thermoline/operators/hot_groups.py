@@ -22,6 +22,9 @@ from thermoline.sources.scratch import materialize
 HOT_ROWS_SETTING = "spark.thermoline.hotGroup.minRows"
 HOT_SHARE_SETTING = "spark.thermoline.hotGroup.minShare"
 _DEFAULT_HOT_ROWS = 100_000
+# The rows that one task sorts on average. More rows get more tasks, whatever the session's number of partitions.
+TASK_ROWS_SETTING = "spark.thermoline.task.maxRows"
+_DEFAULT_TASK_ROWS = 400_000
 _INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP = 200
@@ -37,8 +40,8 @@ _BEFORE_ALL_TIMES = -1e15
 SLICE = "_slice"
 
 
-def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int | None]:
-    """The hot groups, if any; and the number of tasks that the rows are worth, if that is less than the usual.
+def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int]:
+    """The hot groups, if any; and a number of tasks that the rows are worth and that keeps each task's sorts small.
 
     Fewer than 1 / share groups can exceed a share of the rows, which bounds what is collected.
     """
@@ -63,9 +66,10 @@ def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int | None]:
     hot_rows = sum(sizes.values())
     slices = min(_MAX_SLICES, math.ceil(_SLICES_PER_TASK * hot_rows / task_size))
     hot = HotGroups(key, frozenset(sizes), hot_rows, slices) if sizes else None
+    needed = math.ceil(total / int(settings.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    worthwhile = min(usual_tasks, math.ceil(total / _MIN_ROWS_PER_TASK))
     # Spark would shuffle a single partition again for a join.
-    tasks = max(2, math.ceil(total / _MIN_ROWS_PER_TASK))
-    return hot, (tasks if tasks < usual_tasks else None)
+    return hot, max(2, needed, worthwhile)
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,8 @@ class OrderedGroups:
         """Shuffle the rows by group, or slice, unless that has been done. Windows and joins begin with this."""
         if self.is_spread:
             return self
-        # Adaptive execution does not merge the small partitions of a cached frame, so few rows ask for few tasks.
+        # Left to itself, adaptive execution merges partitions by their compressed size into tasks of millions of rows,
+        # which each window then holds in a sort of its own. Nor does it merge the small partitions of a cached frame.
         tasks = [self.n_tasks] if self.n_tasks else []
         return replace(self, is_spread=True)._map(
             lambda rows: rows.repartition(*tasks, self.key), lambda rows: rows.repartition(*tasks, self.key, SLICE)
