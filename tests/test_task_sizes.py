@@ -12,6 +12,7 @@ TASK_ROWS = 100
 QUERIES = [
     "check_reading_spacing",
     "excursion_episodes",
+    "stream_spoilage_alerts",
 ]
 
 
