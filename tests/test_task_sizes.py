@@ -13,6 +13,7 @@ QUERIES = [
     "check_reading_spacing",
     "excursion_episodes",
     "stream_spoilage_alerts",
+    "reading_intervals",
 ]
 
 
