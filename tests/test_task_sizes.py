@@ -14,6 +14,7 @@ QUERIES = [
     "excursion_episodes",
     "stream_spoilage_alerts",
     "reading_intervals",
+    "profile_dropouts",
 ]
 
 
