@@ -13,6 +13,7 @@ from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import documents, table, text, with_odd_rows
 from tests.support import assert_same_rows, rows_of
+from thermoline.llm.arrays import releasing_memory
 from thermoline.llm.bpe import decode_documents, encode_documents
 from thermoline.llm.chunks import Chunks
 from thermoline.llm.tokenizer import WordwiseTokenizer
@@ -94,3 +95,20 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_is_refused():
 
 def test_no_rows_give_no_rows(spark):
     assert encode_documents(documents(spark, []), path_of(FILES[0])).isEmpty()
+
+
+def test_a_task_leaves_its_worker_no_freed_memory_to_carry():
+    def resident_mb():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    survivors = []
+
+    def task(batches):
+        # The few blocks that stay keep the allocator from shrinking its heap on its own.
+        blocks = [b"x" * (50_000 + no) for no in range(4000)]
+        survivors.extend(blocks[99::100])
+        yield from batches
+
+    batches, before = [pa.record_batch({"text": ["kept"]})], resident_mb()
+    assert list(releasing_memory(task)(batches)) == batches
+    assert resident_mb() - before < 50

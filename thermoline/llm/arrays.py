@@ -1,6 +1,8 @@
 """Moving between Arrow and numpy inside tasks. Ragged data is a flat array plus the offsets of its rows."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +11,26 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
+_Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and the C library each keep theirs, and cannot use the other's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(task: _Task) -> _Task:
+    """Workers are reused, so this keeps what a task has freed from adding to what its neighbours in time need."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from task(batches)
+        release_memory()
+
+    return run
+
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about `limit` bytes of `text`, which bounds working memory. No text is cut."""

@@ -14,13 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.llm.arrays import slices
+from thermoline.llm.arrays import release_memory, releasing_memory, slices
 from thermoline.llm.chunks import Chunks
 from thermoline.llm.frames import in_small_batches, texts_of
 from thermoline.llm.tokenizer import WordwiseTokenizer
 from thermoline.llm.words import hash_each
 
 _ROWS_DECODED_AT_ONCE = 256
+# Encoding holds several 64-bit indexes per token, next to the tokenizer itself.
+_BYTES_ENCODED_AT_ONCE = 512 << 10
 
 
 def encode_documents(
@@ -44,9 +46,11 @@ def encode_documents(
     shared = _shared_chunks(texts, definition, chunk_bytes, max_shared_bytes)
     known, known_ids = shared["chunk"].combine_chunks().cast(pa.large_binary()), shared["ids"].combine_chunks()
 
+    @releasing_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordwiseTokenizer(definition)
-        for batch in slices(batches):
+        for batch in slices(batches, _BYTES_ENCODED_AT_ONCE):
+            release_memory()
             chunks = Chunks(batch["text"], chunk_bytes)
             coded = chunks.contents.dictionary_encode()
             row = pc.index_in(coded.dictionary, known)
@@ -68,6 +72,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = _read_definition(tokenizer_path)
 
+    @releasing_memory
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordwiseTokenizer(definition)
         for batch in batches:
@@ -88,6 +93,7 @@ def _read_definition(path: str) -> str:
 def _shared_chunks(texts: DataFrame, definition: str, chunk_bytes: int, max_bytes: int) -> pa.Table:
     """(`chunk`, `ids`) for the most often repeated chunks that fit into `max_bytes`."""
 
+    @releasing_memory
     def census(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             contents = Chunks(batch["text"], chunk_bytes).contents
@@ -98,12 +104,14 @@ def _shared_chunks(texts: DataFrame, definition: str, chunk_bytes: int, max_byte
     best = ranked.limit(max_bytes // chunk_bytes).toArrow()
     keys = best["key"].filter(np.cumsum(best["bytes"].to_numpy()) <= max_bytes).combine_chunks()
 
+    @releasing_memory
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             contents = Chunks(batch["text"], chunk_bytes).contents.unique()
             is_wanted = pc.is_in(hash_each(contents).view(np.int64), keys)
             yield pa.record_batch({"chunk": contents.filter(is_wanted).cast(pa.binary())})
 
+    @releasing_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in batches:

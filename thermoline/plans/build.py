@@ -113,7 +113,8 @@ def describe_published(spark: SparkSession, layers: list[str], target: Target =
 
 def rebuild(store: TableStore, raw: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the gold tables and the check results of `raw` to a store, unpublished, and return the latter."""
-    models = Models(raw, rules)
+    # Holding the cleaned readings keeps Spark from pruning this column, which no check and no gold table reads.
+    models = Models({**raw, "sensor_readings": raw["sensor_readings"].drop("ingested_at")}, rules)
     with scratch_scope(store.spark), models.cleaning_once():
         return _write_and_check(store, models)
 
@@ -185,7 +186,7 @@ def _write_and_check(store: TableStore, models: Models) -> DataFrame:
     spark, bronze = store.spark, models.layer("bronze")
 
     def check(layer: str, tables: Tables) -> DataFrame:
-        return materialize(quality_report(tables, models.rules, layer))
+        return materialize(quality_report(tables, models.rules, layer, models.deduped if layer == "silver" else None))
 
     def check_derived_layers() -> list[DataFrame]:
         gold = models.layer("gold")

@@ -6,6 +6,7 @@ from thermoline.operators import checks
 from thermoline.operators.check_suite import Check, run_checks
 from thermoline.operators.cleaning import leg_timelines
 from thermoline.operators.events import EVENT_TYPES
+from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.relational import Tables
 from thermoline.plans.models import FACT, LAYERS, SAME_ROWS
 from thermoline.rules import DEFAULT_RULES, Rules
@@ -67,11 +68,11 @@ MODEL_CHECKS = (
 )
 
 
-def assertions(rules: Rules = DEFAULT_RULES) -> list[Check]:
+def assertions(rules: Rules = DEFAULT_RULES, deduped: OrderedGroups | None = None) -> list[Check]:
     """Checks that the cleaning and scoring steps did their work."""
 
     def reading_spacing(tables: Tables) -> DataFrame:
-        timelines = leg_timelines(tables["dedup_readings"], sized_by=tables["sensor_readings"])
+        timelines = deduped or leg_timelines(tables["dedup_readings"], sized_by=tables["sensor_readings"])
         return checks.check_reading_spacing(timelines, rules)
 
     def unit_conversion(tables: Tables) -> DataFrame:
@@ -95,7 +96,12 @@ def assertions(rules: Rules = DEFAULT_RULES) -> list[Check]:
     ]
 
 
-def quality_report(tables: Tables, rules: Rules = DEFAULT_RULES, layer: str | None = None) -> DataFrame:
-    """Run every check, or those of one layer, on the models given by name."""
-    suite = [*RAW_CHECKS, *MODEL_CHECKS, *assertions(rules)]
+def quality_report(
+    tables: Tables, rules: Rules = DEFAULT_RULES, layer: str | None = None, deduped: OrderedGroups | None = None
+) -> DataFrame:
+    """Run every check, or those of one layer, on the models given by name.
+
+    `deduped` may give the timelines whose rows are 'dedup_readings', which saves shuffling these by leg again.
+    """
+    suite = [*RAW_CHECKS, *MODEL_CHECKS, *assertions(rules, deduped)]
     return run_checks([check for check in suite if layer is None or check.table in LAYERS[layer]], tables, SAME_ROWS)

@@ -13,6 +13,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both count compressed bytes. Ids take ten times that in an aggregate or a sort, which spill at the default sizes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The JVM only interprets larger methods, such as the one generated for typing landed lines.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -26,6 +26,10 @@ from thermoline.sources.files import Folder
 PART = "part"
 UNPARTITIONED = "all"
 
+# Stored tables last, so they get a denser codec than Spark's default unless the session names one.
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+_DEFAULT_CODEC = "zstd"
+
 
 class TableStore:
     """The tables under `root` as last published, plus the changes made through this object since.
@@ -103,10 +107,11 @@ class TableStore:
 
     def _write(self, label: str, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{label}/{uuid4().hex}"
+        writer = rows.write.option("compression", self.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC))
         if PART not in rows.columns:
-            rows.write.parquet(self._root / folder)
+            writer.parquet(self._root / folder)
             return {UNPARTITIONED: folder}
-        rows.write.partitionBy(PART).parquet(self._root / folder)
+        writer.partitionBy(PART).parquet(self._root / folder)
         return {found.rsplit("=", 1)[1]: found for found in self._root.find(f"{folder}/{PART}=*")}
 
     def _record(self, name: str, schema: T.StructType, added: dict[str, str], replacing: Collection[str]) -> DataFrame:
