@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, clean_tables, leg, reading, rows_of, write_source
-from thermoline.operators.hot_groups import HOT_ROWS_SETTING, size_up
+from thermoline.operators.hot_groups import HOT_ROWS_SETTING, HOT_SHARE_SETTING, size_up
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.queries import catalog, sql_definition
 
@@ -31,6 +31,18 @@ def many_legs(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("many_legs"), clean_tables() | tables)
 
 
+@pytest.fixture(scope="module")
+def long_leg(tmp_path_factory):
+    """A leg of 500 readings, which is less than half of all, beside 120 legs of five."""
+    readings = [
+        reading(f"M{no}-{step}", f"L{no}", f"D{no}", at(2 * step), (0.0, 10.0, 5.0)[step % 3])
+        for no in range(121)
+        for step in range(5 if no else 500)
+    ]
+    tables = {"shipment_legs": [leg(f"L{no}") for no in range(121)], "sensor_readings": readings}
+    return write_source(tmp_path_factory.mktemp("long_leg"), clean_tables() | tables)
+
+
 def test_tasks_grow_with_the_rows_beyond_the_sessions_partitions(spark):
     tasks = [size_up(spark.range(rows).selectExpr("id div 20 AS key"), "key")[1] for rows in (8_000_000, 40_000_000)]
     assert tasks == pytest.approx([20, 100], abs=2)
@@ -50,3 +62,31 @@ def test_no_task_sorts_much_more_than_its_share(spark, many_legs, configure, mon
     monkeypatch.setattr(OrderedGroups, "spread", watched)
     assert_matches_sql(catalog()[name](spark, many_legs), many_legs, sql_definition(name))
     assert sum(loads) >= 1200 and max(loads) <= 2 * TASK_ROWS
+
+
+def test_every_group_that_overfills_a_task_is_hot_however_small_its_share(spark, configure):
+    configure({"spark.thermoline.task.maxRows": str(TASK_ROWS), HOT_ROWS_SETTING: str(TASK_ROWS)})
+    rows = spark.range(10_000).selectExpr("IF(id < 6000, id % 30, id) AS key")
+    assert size_up(rows, "key")[0].values == set(range(30))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "excursion_episodes",
+    ],
+)
+def test_a_leg_that_overfills_a_task_is_divided(spark, long_leg, configure, monkeypatch, name):
+    configure({"spark.thermoline.task.maxRows": str(TASK_ROWS), HOT_ROWS_SETTING: "10", HOT_SHARE_SETTING: "0.5"})
+    loads, spread = [], OrderedGroups.spread
+
+    def watched(groups):
+        dealt = spread(groups)
+        if not groups.is_spread:
+            for rows in (dealt.frame, dealt.sliced) if dealt.hot else (dealt.frame,):
+                loads.extend(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        return dealt
+
+    monkeypatch.setattr(OrderedGroups, "spread", watched)
+    assert_matches_sql(catalog()[name](spark, long_leg), long_leg, sql_definition(name))
+    assert sum(loads) >= 1100 and max(loads) <= 2 * TASK_ROWS

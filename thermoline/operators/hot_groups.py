@@ -18,7 +18,8 @@ from thermoline.functions.times import EPOCH, elapsed
 from thermoline.schemas import TIMESTAMP
 from thermoline.sources.scratch import materialize
 
-# A group is hot when it exceeds both this many rows and this share of all rows (by default one task's fair share).
+# A group above this many rows is hot when it also exceeds this share of all rows (by default one task's fair share)
+# or the rows of one task.
 HOT_ROWS_SETTING = "spark.thermoline.hotGroup.minRows"
 HOT_SHARE_SETTING = "spark.thermoline.hotGroup.minShare"
 _DEFAULT_HOT_ROWS = 100_000
@@ -43,30 +44,33 @@ SLICE = "_slice"
 def size_up(rows: DataFrame, key: str) -> tuple[HotGroups | None, int]:
     """The hot groups, if any; and a number of tasks that the rows are worth and that keeps each task's sorts small.
 
-    Fewer than 1 / share groups can exceed a share of the rows, which bounds what is collected.
+    A hot group fills a task or exceeds the share, so the number of tasks or 1 / share bounds what is collected.
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     usual_tasks = int(settings.get(_INITIAL_TASKS_SETTING, None) or settings.get("spark.sql.shuffle.partitions"))
     share = float(settings.get(HOT_SHARE_SETTING, None) or 1 / usual_tasks)
     fraction = min(1.0, _SAMPLED_ROWS_OF_SMALLEST_HOT_GROUP / min_rows)
-    largest = (
+    task_rows = int(settings.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    by_size = (
         rows.select(key)
         .sample(fraction, seed=0)
         .rollup(key)
         .agg(F.expr(f"count(*) / {fraction}D AS _size"), F.expr("grouping_id() = 1 AS _is_total"))
         .filter(f"_size > {min_rows} OR _is_total")
         .orderBy(F.desc("_size"))
-        .limit(math.ceil(1 / share) + 1)
-        .collect()
     )
+    listed = math.ceil(1 / share) + 1
+    largest = by_size.limit(listed).collect()
     total = sum(size for _, size, is_total in largest if is_total)
-    task_size = max(min_rows, total * share)
+    task_size = max(min_rows, min(total * share, task_rows))
+    if len(largest) == listed and largest[-1]["_size"] > task_size:
+        largest = by_size.limit(math.ceil(total / task_size) + 1).collect()
     sizes = {value: size for value, size, is_total in largest if size > task_size and not is_total}
     hot_rows = sum(sizes.values())
     slices = min(_MAX_SLICES, math.ceil(_SLICES_PER_TASK * hot_rows / task_size))
     hot = HotGroups(key, frozenset(sizes), hot_rows, slices) if sizes else None
-    needed = math.ceil(total / int(settings.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    needed = math.ceil(total / task_rows)
     worthwhile = min(usual_tasks, math.ceil(total / _MIN_ROWS_PER_TASK))
     # Spark would shuffle a single partition again for a join.
     return hot, max(2, needed, worthwhile)
