@@ -76,6 +76,7 @@ def test_every_group_that_overfills_a_task_is_hot_however_small_its_share(spark,
         "excursion_episodes",
         "stream_spoilage_alerts",
         "reading_intervals",
+        "profile_dropouts",
     ],
 )
 def test_a_leg_that_overfills_a_task_is_divided(spark, long_leg, configure, monkeypatch, name):
