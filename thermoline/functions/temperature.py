@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 def from_fahrenheit(degrees: str) -> Column:
     """Fahrenheit as Celsius, to two decimals."""
-    return F.round(F.expr(f"(({degrees}) - 32) * 5 / 9"), 2)
+    celsius = f"(double({degrees}) - 32) * 5 / 9"
+    hundredths = f"{celsius} * 100"
+    # `round` spells each double out as a decimal, which is slow and only matters near a tie or for huge values.
+    is_clear = f"abs({hundredths}) < 1e9 AND abs({hundredths} - rint({hundredths})) < 0.499D"
+    return F.expr(f"IF({is_clear}, rint({hundredths}) / 100 + 0D, round({celsius}, 2))")
 
 
 def from_scale(degrees: str, scale: str) -> Column:

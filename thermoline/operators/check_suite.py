@@ -115,7 +115,9 @@ def _evidence(checks: Sequence[Check], tables: Tables) -> DataFrame:
             columns = (f"{no} AS check_no", "string(NULL) AS value", "false AS is_parent")
             frames.append(check.violations(tables).selectExpr(*columns))
             continue
-        entries[check.table].append(f"{no}, string({check.column}), false, {check.suspect}")
+        # Only nulls fail 'not_null', so spelling out every other number and flag as text would be wasted.
+        value = "NULL" if check.name == "not_null" else check.column
+        entries[check.table].append(f"{no}, string({value}), false, {check.suspect}")
         if check.parent:
             entries[check.parent].append(f"{no}, string({tables[check.parent].columns[0]}), true, true")
     for table, stacked in entries.items():

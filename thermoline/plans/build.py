@@ -153,12 +153,25 @@ def check_in_isolation(spark: SparkSession, source: str, target: Target, rules:
 
 
 def publish_if_clean(spark: SparkSession, source: str, destination: str, rules: Rules = DEFAULT_RULES) -> Outcome:
-    """Build the gold tables out of sight, and publish all five only if every check passes.
+    """Build the gold tables out of sight, and publish all five only if every check passes."""
+    return offer_candidate(build_candidate(spark, source, destination, rules), destination)
+
+
+def build_candidate(spark: SparkSession, source: str, destination: str, rules: Rules = DEFAULT_RULES) -> TableStore:
+    """Build and check the gold tables out of sight. This publishes nothing, so several builds can run at once."""
+    candidate = layer_store(spark, destination, "gold")
+    rebuild(candidate, Sources(spark, source).verified(), rules)
+    return candidate
+
+
+def offer_candidate(candidate: TableStore, destination: str) -> Outcome:
+    """Let the five tables of a `build_candidate` replace those live by now, if it passed every check.
 
     Every attempt's check results go to the `audit` layer. The report sets the rows built beside those now live.
     """
+    spark, results = candidate.spark, candidate.read(CHECK_RESULTS)
     gold = layer_store(spark, destination, "gold")
-    results = rebuild(gold, Sources(spark, source).verified(), rules)
+    gold.adopt(candidate, [*LAYERS["gold"], CHECK_RESULTS])
     audit = layer_store(spark, destination, "audit")
     attempt = audit.notes.get("attempts", 0) + 1
     audit.append(CHECK_RESULTS, results.withColumn("attempt", F.lit(attempt)))

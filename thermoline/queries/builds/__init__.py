@@ -9,6 +9,7 @@ from thermoline.plans import build, catalog, daily, incremental, restatements
 from thermoline.plans.dashboard import refresh_dashboard
 from thermoline.plans.models import FACT, FACT_SOURCES, Models
 from thermoline.plans.quarantine import quarantine
+from thermoline.session import concurrently
 from thermoline.sources.raw import Sources
 from thermoline.sources.scratch import scratch_path, scratch_scope
 from thermoline.sources.store import TableStore
@@ -54,12 +55,19 @@ def isolated_check_build(spark: SparkSession, source: str, base: str = "ci_pr_7"
 
 
 def gated_publish(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Offer two builds for publication: first of the rows that pass the quarantine, then of all raw rows."""
+    """Offer two builds for publication: first of the rows that pass the quarantine, then of all raw rows.
+
+    The second does not depend on the first, so it is built and checked meanwhile and then waits for its turn.
+    """
     destination = destination or scratch_path(spark, "warehouse")
     kept = f"{destination}/quarantine"
-    quarantine(spark, Sources(spark, source).verified(), kept)
-    first = build.publish_if_clean(spark, kept, destination)
-    second = build.publish_if_clean(spark, source, destination)
+
+    def offer_kept_rows() -> build.Outcome:
+        quarantine(spark, Sources(spark, source).verified(), kept)
+        return build.publish_if_clean(spark, kept, destination)
+
+    first, candidate = concurrently(spark, offer_kept_rows, lambda: build.build_candidate(spark, source, destination))
+    second = build.offer_candidate(candidate, destination)
     return first.report.union(second.report)
 
 

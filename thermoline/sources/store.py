@@ -89,6 +89,12 @@ class TableStore:
         """Keep a table's present rows under another name. No data is copied."""
         self._tables[as_name] = deepcopy(self._tables[name])
 
+    def adopt(self, draft: "TableStore", names: Collection[str]) -> None:
+        """Take over some tables as another object on the same root holds them. No data is copied."""
+        if draft._root.path != self._root.path:
+            raise ValueError(f"The tables of {draft._root.path} cannot be published under {self._root.path}.")
+        self._tables |= {name: deepcopy(draft._tables[name]) for name in names}
+
     def publish(self, **notes) -> None:
         """Show all changes at once. `notes` are stored with them and kept for later releases."""
         self.notes |= notes
