@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, at, executed_plan, frame, leg, reading, rows_of, write_source
+from tests.support import assert_same_rows, at, executed_plan, frame, leg, reading, record, rows_of, write_source
 from thermoline import Sources, TableStore
+from thermoline.operators import drift
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.quarantine import with_quarantine_reason
-from thermoline.plans import build, daily
+from thermoline.plans import build, daily, landing, models
 from thermoline.plans.quality import RAW_CHECKS
+from thermoline.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -59,3 +61,27 @@ def test_stored_tables_are_compressed_densely(spark, tmp_path, configure, chosen
         configure({"spark.sql.parquet.compression.codec": chosen})
     stored = TableStore(spark, str(tmp_path)).replace("numbers", spark.range(10))
     assert {path.split(".")[-2] for path in stored.inputFiles()} == {chosen or "zstd"}
+
+
+def test_a_build_judges_the_devices_once(spark, clean, tmp_path, monkeypatch):
+    plans = []
+    for module in (build, drift, models):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    results = build.rebuild(TableStore(spark, str(tmp_path)), Sources(spark, clean).verified())
+    assert results.filter("passed").count() == 69
+    assert "".join(plans).count("Exchange hashpartitioning(device_id") == 1
+
+
+def test_merged_readings_reach_their_table_without_a_working_copy(spark, clean, tmp_path, monkeypatch):
+    copied, store = [], TableStore(spark, str(tmp_path))
+    monkeypatch.setattr(landing, "materialize", lambda rows: copied.extend(rows_of(rows)) or materialize(rows))
+    store.replace("sensor_readings", Sources(spark, clean)["sensor_readings"])
+    lines = [
+        record("landing_lines", no, "sensor_readings", "monday", no, f"{key},L1,D1,{at(15)},,{no},C")
+        for no, key in enumerate(["M1", "M3", "M3"], 1)
+    ]
+    report = landing.merge_batch(store, frame(spark, "landing_lines", lines), ["sensor_readings"])
+    assert_same_rows(rows_of(report.drop("source_table")), [("M1", 1, 1, "unchanged"), ("M3", 3, 2, "inserted")])
+    stored = store.read("sensor_readings").select("reading_id", "temperature_value")
+    assert_same_rows(rows_of(stored), [("M1", 5.0), ("M2", 50.0), ("M3", 3.0)])
+    assert copied == [("M1", True)]

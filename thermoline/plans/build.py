@@ -202,6 +202,7 @@ def _write_and_check(store: TableStore, models: Models) -> DataFrame:
         return materialize(quality_report(tables, models.rules, layer, models.deduped if layer == "silver" else None))
 
     def check_derived_layers() -> list[DataFrame]:
+        models.store_verdicts()
         gold = models.layer("gold")
         views = bronze | models.layer("silver")
         return concurrently(

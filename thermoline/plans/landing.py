@@ -117,12 +117,14 @@ def _merge_table(store: TableStore, table: str, accepted: DataFrame) -> DataFram
         known = stored.selectExpr(key, f"{record} AS old").join(latest, key)
         is_current = "old <=> new OR line_id < latest_line_id"
     else:
-        known, is_current = stored.selectExpr(key, "true AS old").distinct(), "true"
+        known, is_current = materialize(stored.selectExpr(key, "true AS old").distinct()), "true"
     action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {is_current} THEN 'unchanged' ELSE 'updated' END"
-    decided = materialize(winners.join(known, key, "left").withColumn("action", F.expr(action)))
-    changes = decided.filter("action <> 'unchanged'").select("new.*")
+    decided = winners.join(known, key, "left").withColumn("action", F.expr(action))
     if table in CORRECTABLE:
+        decided = materialize(decided)
+        changes = decided.filter("action <> 'unchanged'").select("new.*")
         CORRECTABLE[table].upsert(store, changes, withdraw=decided.filter("action = 'updated'").select("old.*"))
     else:
-        store.append(table, changes)
+        # Only this write needs the records, so they go straight to their table. The report reads just their ids.
+        store.append(table, decided.filter("action = 'inserted'").select("new.*"))
     return decided.selectExpr(f"'{table}' AS source_table", f"{key} AS row_id", "line_id", "versions", "action")
