@@ -1,12 +1,16 @@
 """More readings get more tasks, so that what one task sorts does not grow with the table."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, clean_tables, leg, reading, rows_of, write_source
+from tests.support import assert_matches_sql, at, clean_tables, executed_plan, leg, reading, rows_of, write_source
+from thermoline.operators import excursions
 from thermoline.operators.hot_groups import HOT_ROWS_SETTING, HOT_SHARE_SETTING, size_up
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.queries import catalog, sql_definition
+from thermoline.sources.scratch import materialize
 
 TASK_ROWS = 100
 QUERIES = [
@@ -93,3 +97,11 @@ def test_a_leg_that_overfills_a_task_is_divided(spark, long_leg, configure, monk
     monkeypatch.setattr(OrderedGroups, "spread", watched)
     assert_matches_sql(catalog()[name](spark, long_leg), long_leg, sql_definition(name))
     assert sum(loads) >= 1100 and max(loads) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["stream_spoilage_alerts", "excursion_episodes"])
+def test_readings_are_not_sorted_again_after_joining_their_legs(spark, many_legs, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(excursions, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    assert_matches_sql(catalog()[name](spark, many_legs), many_legs, sql_definition(name))
+    assert [len(re.findall(r"Sort \[.*reading_ts", plan)) for plan in plans] == [2]

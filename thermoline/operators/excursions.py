@@ -11,13 +11,23 @@ from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.scratch import materialize
 
 
+def with_places(timelines: OrderedGroups) -> OrderedGroups:
+    """Add `place`, which numbers each leg's timed readings from 1.
+
+    Ahead of the join to the legs this shares the sort that finds the intervals. After it, the readings are sorted
+    once more, at their widest.
+    """
+    return timelines.with_running(place=("sum", "IF(reading_ts IS NULL, 0, 1)"))
+
+
 def excursion_readings(intervals: OrderedGroups, drift: DataFrame) -> OrderedGroups:
     """The timelines of the timed, trusted readings outside the safe range, each with its `place` among all readings.
 
-    These are few, so they are picked out before the drift verdicts are looked up.
+    These are few, so they are picked out before the drift verdicts are looked up. Places that `intervals` already
+    has from `with_places` are kept.
     """
-    placed = intervals.filter("reading_ts IS NOT NULL").with_running(place=("sum", "1")).rows()
-    outside = placed.filter("deviation_c > 0").selectExpr(
+    placed = (intervals if "place" in intervals.frame.columns else with_places(intervals)).rows()
+    outside = placed.filter("reading_ts IS NOT NULL AND deviation_c > 0").selectExpr(
         "leg_id",
         "shipment_id",
         "product_id",

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.operators import cleaning, dimensions, drift, events, scoring
+from thermoline.operators import cleaning, dimensions, drift, events, excursions, scoring
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.operators.relational import Tables
 from thermoline.rules import DEFAULT_RULES, Rules
@@ -98,6 +98,11 @@ class Models:
         """`measured`, with the minutes for which each reading stands."""
         return scoring.reading_intervals(self.deduped_on_legs, self.leg_ranges)
 
+    @cached_property
+    def placed_intervals(self) -> OrderedGroups:
+        """`intervals`, with each reading's `place` on its leg taken from the same sort."""
+        return scoring.reading_intervals(excursions.with_places(self.deduped_on_legs), self.leg_ranges)
+
     @cached_property
     def device_leg_totals(self) -> DataFrame:
         return materialize(scoring.device_leg_totals(self.intervals.rows()))

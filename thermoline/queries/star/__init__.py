@@ -97,7 +97,7 @@ def risk_tiers(spark: SparkSession, source: str) -> DataFrame:
 def excursion_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each leg's time out of range as separate episodes, with start, length and peak."""
     models = Models.at(spark, source)
-    return excursions.excursion_episodes(excursions.excursion_readings(models.intervals, models.device_drift))
+    return excursions.excursion_episodes(excursions.excursion_readings(models.placed_intervals, models.device_drift))
 
 
 def reading_disposition(spark: SparkSession, source: str) -> DataFrame:

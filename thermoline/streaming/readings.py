@@ -138,7 +138,7 @@ def raise_spoilage_alerts(
 ) -> None:
     """Keep one alert per leg at risk under the given `drift` verdicts. A late reading may move or withdraw it."""
     readings = extend_history(store, batch, skip_known=False)
-    alerts = spoilage_alerts(excursion_readings(_batch_models(readings, raw, rules).intervals, drift), rules)
+    alerts = spoilage_alerts(excursion_readings(_batch_models(readings, raw, rules).placed_intervals, drift), rules)
     _ALERTS.upsert(store, alerts, withdraw=readings.selectExpr("leg_id", "reading_ts AS trigger_ts"))
 
 
