@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, clean_tables, executed_plan, leg, reading, rows_of, write_source
 from thermoline.operators import excursions
+from thermoline.operators.drift import flag_drifted
 from thermoline.operators.hot_groups import HOT_ROWS_SETTING, HOT_SHARE_SETTING, size_up
 from thermoline.operators.ordered_groups import OrderedGroups
 from thermoline.queries import catalog, sql_definition
@@ -105,3 +106,16 @@ def test_readings_are_not_sorted_again_after_joining_their_legs(spark, many_legs
     monkeypatch.setattr(excursions, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
     assert_matches_sql(catalog()[name](spark, many_legs), many_legs, sql_definition(name))
     assert [len(re.findall(r"Sort \[.*reading_ts", plan)) for plan in plans] == [2]
+
+
+@pytest.mark.parametrize(
+    ("limit", "join"), [("-1", "ShuffledHashJoin"), ("1k", "ShuffledHashJoin"), ("1MB", "BroadcastHashJoin")]
+)
+def test_a_busy_devices_readings_get_their_verdict_without_being_sorted(spark, configure, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    readings = spark.range(3000).selectExpr("id", "IF(id = 0, NULL, 'D' || least(id, 1000)) AS device_id")
+    verdicts = spark.range(10, 2000).selectExpr("'D' || id AS device_id", "id % 2 = 0 AS is_drift_flagged")
+    flagged = flag_drifted(readings, verdicts).select("id", "is_drift_flagged")
+    plan = executed_plan(flagged)
+    assert join in plan and "Sort" not in plan
+    assert sorted(rows_of(flagged)) == [(no, no >= 10 and min(no, 1000) % 2 == 0) for no in range(3000)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.exact import mean_reaches, mean_to_hundredths, millionths
+from thermoline.operators.relational import join_unsorted
 from thermoline.rules import DEFAULT_RULES, Rules
 from thermoline.sources.scratch import materialize
 
@@ -76,7 +77,7 @@ def flag_drifted(rows: DataFrame, drift: DataFrame) -> DataFrame:
     """Add the verdict on each row's device as `is_drift_flagged`, false where there is none. No row is removed."""
     # Storing the flagged ids tells the planner their size, so the rows stay where they are whenever the ids are few.
     flagged = materialize(drift.filter("is_drift_flagged").select("device_id", "is_drift_flagged"))
-    marked = rows.join(flagged, "device_id", "left")
+    marked = join_unsorted(rows, flagged, "device_id")
     return marked.selectExpr(*rows.columns, "is_drift_flagged IS TRUE AS is_drift_flagged")
 
 

@@ -1,6 +1,7 @@
 """Small relational building blocks."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermoline.sources.files import bytes_of
+
 Tables = Mapping[str, DataFrame]
 
 MAX_LISTED_KEYS = 500
@@ -28,6 +31,16 @@ def lookup(rows: DataFrame, aggregate: DataFrame, key: str | list[str], how: str
     return rows.join(aggregate.hint("rebalance"), key, how)
 
 
+def join_unsorted(rows: DataFrame, stored: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a much smaller stored table, holding none of `rows` in memory.
+
+    Beyond the limit for broadcasts Spark would sort both sides, and all rows of a hot key in one task. Here each task
+    keeps only its share of `stored`, as a hash table that the rows stream past.
+    """
+    is_broadcast = bytes_of(stored) <= _broadcast_limit(rows.sparkSession)
+    return rows.join(stored if is_broadcast else stored.hint("shuffle_hash"), key, how)
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null `key` occurs in `wanted`.
 
@@ -55,3 +68,10 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     columns = T.StructType.fromDDL(schema)
     records = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), T.ArrayType(columns))))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -14,6 +14,12 @@ def version_of(rows: DataFrame) -> str:
     return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
+def bytes_of(rows: DataFrame) -> int:
+    """The size of the files behind `rows`."""
+    places = (unquote(path).rpartition("/") for path in rows.inputFiles())
+    return sum(Folder(rows.sparkSession, folder).size(name) for folder, _, name in places)
+
+
 class Folder:
     """A folder on the cluster's storage. Names are relative to it."""
 
