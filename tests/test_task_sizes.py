@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, clean_tables, executed_plan, leg, reading, rows_of, write_source
-from thermoline.operators import excursions
+from thermoline.operators import excursions, profiling
 from thermoline.operators.drift import flag_drifted
 from thermoline.operators.hot_groups import HOT_ROWS_SETTING, HOT_SHARE_SETTING, size_up
 from thermoline.operators.ordered_groups import OrderedGroups
+from thermoline.plans.models import Models
 from thermoline.queries import catalog, sql_definition
 from thermoline.sources.scratch import materialize
 
@@ -119,3 +120,13 @@ def test_a_busy_devices_readings_get_their_verdict_without_being_sorted(spark, c
     plan = executed_plan(flagged)
     assert join in plan and "Sort" not in plan
     assert sorted(rows_of(flagged)) == [(no, no >= 10 and min(no, 1000) % 2 == 0) for no in range(3000)]
+
+
+def test_silent_legs_are_not_crowded_into_the_tasks_of_a_few_readings(spark, clean, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    start, end = F.expr(f"TIMESTAMP_NTZ '{at(0)}' AS leg_start_ts"), F.expr(f"TIMESTAMP_NTZ '{at(60)}' AS leg_end_ts")
+    legs = spark.range(8000).select(F.expr("'L' || id AS leg_id"), start, end)
+    dropouts = profiling.profile_dropouts(Models.at(spark, clean).deduped, legs)
+    tasks = rows_of(dropouts.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("missing_readings")))
+    assert sum(missing for _, _, missing in tasks) == 5 * 8000 - 2
+    assert max(size for _, size, _ in tasks) <= 1500

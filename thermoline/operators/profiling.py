@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thermoline.functions.times import elapsed
 from thermoline.operators.ordered_groups import OrderedGroups
-from thermoline.operators.relational import Tables, union_all
+from thermoline.operators.relational import Tables, lookup, union_all
 
 READING_CADENCE_MINUTES = 15
 
@@ -42,9 +42,10 @@ def profile_dropouts(
         )
     )
     slots = elapsed(f"{cadence_minutes} MINUTES", "leg_start_ts", "leg_end_ts") + 1
+    expected = legs.withColumn("expected_readings", F.when(F.expr("leg_end_ts >= leg_start_ts"), slots))
+    # A plain join would sort the legs, silent ones too, in the windows' tasks, whose number follows only the readings.
     return (
-        legs.withColumn("expected_readings", F.when(F.expr("leg_end_ts >= leg_start_ts"), slots))
-        .join(observed, "leg_id", "left")
+        lookup(expected, observed, "leg_id")
         .fillna({"observed_readings": 0})
         .selectExpr(
             "leg_id",
